@@ -20,21 +20,23 @@ from kelpie.operators.writers import write_partitioned
 from kelpie.sources.files import read_table, scan_partition
 from kelpie.workspace import new_area
 
-# The quality report's eleven metrics: the reference job's three analysis runs
-# (labels and predicates exactly as that job states them).
-QUALITY_REPORT_METRICS = (
-    M.size(),
-    M.completeness("review_id"),
-    M.distinctness("review_id"),
-    M.mean("star_rating"),
-    M.compliance("top star_rating", "star_rating >= 4.0"),
-    M.correlation("total_votes", "star_rating"),
-    M.correlation("total_votes", "helpful_votes"),
-    M.compliance("after-1996 review_year", "review_year >= 1996"),
-    M.compliance("before-2017 review_year", "review_year <= 2017"),
-    M.compliance("range1996to2017 review_year", "review_year >= 1996 and review_year <= 2017"),
-    M.compliance("values insight", "insight == 'Y' or insight == 'N'"),
-)
+def quality_report_metrics() -> list[M.Metric]:
+    """The quality report's eleven metrics: the three analysis runs of the original
+    review job, with its labels and predicates exactly as stated there."""
+    return [
+        M.size(),
+        M.completeness("review_id"),
+        M.distinctness("review_id"),
+        M.mean("star_rating"),
+        M.compliance("top star_rating", "star_rating >= 4.0"),
+        M.correlation("total_votes", "star_rating"),
+        M.correlation("total_votes", "helpful_votes"),
+        M.compliance("after-1996 review_year", "review_year >= 1996"),
+        M.compliance("before-2017 review_year", "review_year <= 2017"),
+        M.compliance("range1996to2017 review_year", "review_year >= 1996 and review_year <= 2017"),
+        M.compliance("values insight", "insight == 'Y' or insight == 'N'"),
+    ]
+
 
 REPORT_CATEGORY = "Electronics"
 
@@ -65,12 +67,12 @@ def quality_report(spark: SparkSession, folder: str, category: str = REPORT_CATE
     target = new_area(spark, "reviews-by-category")
     write_partitioned(reviews(spark, folder), target, ["product_category"])
     partition = scan_partition(spark, target, "product_category", category)
-    return M.metrics_table(partition, QUALITY_REPORT_METRICS)
+    return M.metrics_table(partition, quality_report_metrics())
 
 
 def quality_report_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven-metric report for every category at once: one grouped aggregate."""
-    out = M.metrics_table(reviews(spark, folder), QUALITY_REPORT_METRICS, by=["product_category"])
+    out = M.metrics_table(reviews(spark, folder), quality_report_metrics(), by=["product_category"])
     return out.select("product_category", "entity", "instance", "name", "value")
 
 
