@@ -18,13 +18,31 @@ from kelpie.functions.frequency import stack_columns
 INTEGRAL_TYPES = (IntegerType, LongType)
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``column_name, distinct``: exact distinct non-null values of each column.
+
+    Kept apart from other aggregates on purpose: Spark plans many distinct counts with one
+    Expand, and mixing ordinary aggregates into that Expand multiplies their inputs too.
+    """
+    columns = list(columns or df.columns)
+    wide = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)])
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("distinct")) for i, c in enumerate(columns)]
+    )
+    return wide.select(F.inline(cells))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: data_type, completeness, distinct_values, and for int and bigint
-    columns minimum, maximum, mean and population stddev (null otherwise)."""
+    columns minimum, maximum, mean and population stddev (null otherwise).
+
+    Two aggregates: ordinary ones in one pass, distinct counts in another; their results
+    have one row per column and are joined on the column name.
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, field in enumerate(df.schema.fields):
         c = F.col(field.name)
-        aggs += [F.count(c).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        aggs.append(F.count(c).alias(f"n{i}"))
         if isinstance(field.dataType, INTEGRAL_TYPES):
             aggs += [
                 F.min(c).cast("double").alias(f"lo{i}"),
@@ -39,17 +57,22 @@ def profile_columns(df: DataFrame) -> DataFrame:
         numeric = isinstance(field.dataType, INTEGRAL_TYPES)
         cells.append(
             F.struct(
+                F.lit(i).alias("position"),
                 F.lit(field.name).alias("column_name"),
                 F.lit(field.dataType.simpleString()).alias("data_type"),
                 F.try_divide(F.col(f"n{i}"), F.col("rows")).cast("double").alias("completeness"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
                 (F.col(f"lo{i}") if numeric else nulld).alias("minimum"),
                 (F.col(f"hi{i}") if numeric else nulld).alias("maximum"),
                 (F.col(f"mu{i}") if numeric else nulld).alias("mean"),
                 (F.col(f"sd{i}") if numeric else nulld).alias("stddev"),
             )
         )
-    return wide.select(F.inline(F.array(*cells)))
+    summary = wide.select(F.inline(F.array(*cells)))
+    out = summary.join(distinct_counts(df), "column_name")
+    return out.select(
+        "column_name", "data_type", "completeness", F.col("distinct").alias("distinct_values"),
+        "minimum", "maximum", "mean", "stddev",
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -167,10 +190,9 @@ def column_stats(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name, data_type, rows, non_null, distinct, minimum``."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        aggs += [F.count(c).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        aggs.append(F.count(F.col(field.name)).alias(f"n{i}"))
         if isinstance(field.dataType, INTEGRAL_TYPES):
-            aggs.append(F.min(c).cast("bigint").alias(f"m{i}"))
+            aggs.append(F.min(F.col(field.name)).cast("bigint").alias(f"m{i}"))
     wide = df.agg(*aggs)
     cells = F.array(
         *[
@@ -179,7 +201,6 @@ def column_stats(df: DataFrame) -> DataFrame:
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col("rows").alias("rows"),
                 F.col(f"n{i}").alias("non_null"),
-                F.col(f"d{i}").alias("distinct"),
                 (F.col(f"m{i}") if isinstance(f.dataType, INTEGRAL_TYPES) else F.lit(None).cast("bigint")).alias(
                     "minimum"
                 ),
@@ -187,7 +208,7 @@ def column_stats(df: DataFrame) -> DataFrame:
             for i, f in enumerate(df.schema.fields)
         ]
     )
-    return wide.select(F.inline(cells))
+    return wide.select(F.inline(cells)).join(distinct_counts(df), "column_name")
 
 
 def suggest_constraints(df: DataFrame) -> DataFrame:
