@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kelpie.functions import metrics as M
 from kelpie.functions import parsing as P
 from kelpie.operators import keyed
-from kelpie.operators.keyed_table import KeyedTable, reject_null_keys
+from kelpie.operators.keyed_table import BucketedKeyedTable, reject_null_keys
 from kelpie.operators.profiling import data_type_classes
 from kelpie.sources.files import read_table
 from kelpie.sources.landings import LISTING_COLUMNS
@@ -98,12 +98,13 @@ def upsert_greatest_wins(spark: SparkSession, folder: str) -> DataFrame:
         stored.unionByName(incoming), ["id"], ["t", "source", "batch_id", *VALUE_COLUMNS]
     )
     merged = won.select("id", *VALUE_COLUMNS, F.col("t").alias("last_upd_timestamp"), "batch_id")
-    table = KeyedTable.create(
+    table = BucketedKeyedTable.create_bucketed(
         spark, f"listings_merged_{_suffix()}", new_area(spark, "listings-merged"), ["id"], snap.select(
             "id", *VALUE_COLUMNS, "last_upd_timestamp", F.lit(None).cast("bigint").alias("batch_id")
         )
     )
-    table.replace(merged)
+    # Only ids whose winner is an update change; the stored row's buckets stay as they are.
+    table.upsert(merged.where(F.col("batch_id").isNotNull()))
     return table.read()
 
 

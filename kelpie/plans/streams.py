@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpie.operators.keyed_table import BucketedKeyedTable
 from kelpie.plans.listings import VALUE_COLUMNS
 from kelpie.sources.files import read_table
 from kelpie.sources.landings import LANDING, LISTING_COLUMNS
@@ -38,7 +39,9 @@ def stream_upsert_updates(spark: SparkSession, folder: str) -> DataFrame:
     snap = read_table(spark, folder, "listing_snapshot").select(
         *LISTING_COLUMNS, F.col(S.STAMP).cast("timestamp").alias(S.STAMP)
     )
-    table = S.EpochTaggedTable.create(spark, f"listings_stream_{uuid.uuid4().hex[:10]}", f"{area}/table", ["id"], snap)
+    table = BucketedKeyedTable.create_bucketed(
+        spark, f"listings_stream_{uuid.uuid4().hex[:10]}", f"{area}/table", ["id"], snap
+    )
     order = ["batch_id", "extracted_at", *VALUE_COLUMNS]
     for _ in range(2):
         S.upsert_batches(_stream(spark, folder, "listing_updates"), table, f"{area}/checkpoint", order)

@@ -6,8 +6,8 @@ checkpoint folder under the shared root, and writes each micro-batch idempotentl
 - appends go to a folder named after the micro-batch (``epoch=<id>``) written with
   ``overwrite``, so a batch re-run after a failure replaces its own output and nothing
   else; readers take the table as the union of its epoch folders;
-- keyed upserts write a new table version whose folder carries the batch id, and a batch
-  whose id the current version already carries is skipped.
+- keyed upserts rewrite the touched key buckets and then record the micro-batch in the
+  table's properties; a re-delivered micro-batch at or below it is skipped.
 
 Stateful metrics use Spark's streaming aggregation (state kept in the checkpoint), with
 the complete result written per micro-batch.
@@ -15,8 +15,6 @@ the complete result written per micro-batch.
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from kelpie.operators import keyed
 from kelpie.operators.keyed_table import KeyedTable, reject_null_keys
-from kelpie.operators.writers import escape_sql_string
 from kelpie.sources.landings import LISTING_COLUMNS, scan_landings
 
 STAMP = "last_upd_timestamp"
@@ -92,38 +89,22 @@ def append_landings(lines: DataFrame, target: str, checkpoint: str) -> None:
     run_until_caught_up(lines, checkpoint, handle)
 
 
-class EpochTaggedTable(KeyedTable):
-    """A keyed table whose versions record the stream batch that wrote them."""
-
-    def replace_for_batch(self, contents: DataFrame, epoch_id: int) -> None:
-        location = f"{self.root}/v-epoch{epoch_id:012d}-{uuid.uuid4().hex}"
-        contents.write.parquet(location)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{escape_sql_string(location)}'")
-        self.spark.catalog.refreshTable(self.name)
-
-    def last_epoch(self) -> int:
-        m = re.search(r"v-epoch(\d+)-", self.location())
-        return int(m.group(1)) if m else -1
-
-
-def upsert_batches(updates: DataFrame, table: EpochTaggedTable, checkpoint: str, order: list[str]) -> None:
+def upsert_batches(updates: DataFrame, table: KeyedTable, checkpoint: str, order: list[str]) -> None:
     """Apply update batches from a stream to a keyed table, one micro-batch at a time.
 
     Within a micro-batch, each id keeps its row from the greatest batch, then ``order``;
     it replaces the stored row or is inserted, stamped with the micro-batch's write time.
-    A micro-batch the table already holds is skipped, so a restart never applies a batch
-    twice and the switch of version is the commit.
+    The table records the last micro-batch it applied, and a re-delivered micro-batch at or
+    below it is skipped, so a restart never applies a batch twice.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id <= table.last_epoch():
+        if epoch_id <= table.applied_batch():
             return
         rows = reject_null_keys(batch, ["id"])
         won = keyed.pick_per_key(rows, ["id"], order)
-        incoming = won.select(*LISTING_COLUMNS, F.current_timestamp().alias(STAMP))
-        current = table.read()
-        merged = keyed.anti_join_union(current, incoming.select(*current.columns), ["id"])
-        table.replace_for_batch(merged, epoch_id)
+        table.upsert(won.select(*LISTING_COLUMNS, F.current_timestamp().alias(STAMP)))
+        table.mark_applied(epoch_id)
 
     run_until_caught_up(updates, checkpoint, handle)
 

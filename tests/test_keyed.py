@@ -138,3 +138,31 @@ def test_listing_quality_report_brute_force(spark, sf001):
     assert got[("Compliance", "positive price")] == pytest.approx(sum(p is not None and p > 0 for p in prices) / n)
     hosts = [r["host_name"] for r in rows if r["host_name"] is not None]
     assert got[("Distinctness", "host_name")] == pytest.approx(len(set(hosts)) / len(hosts))
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    import uuid
+
+    from kelpie.operators.keyed_table import BucketedKeyedTable
+    from kelpie.workspace import new_area
+
+    rows = spark.createDataFrame([(str(i), f"v{i}") for i in range(200)], "id string, v string")
+    table = BucketedKeyedTable.create_bucketed(
+        spark, f"bucketed_{uuid.uuid4().hex[:8]}", new_area(spark, "bucketed"), ["id"], rows, 8
+    )
+
+    def locations():
+        out = {}
+        for r in spark.sql(f"SHOW PARTITIONS {table.name}").collect():
+            b = r["partition"].split("=")[1]
+            desc = spark.sql(f"DESCRIBE TABLE EXTENDED {table.name} PARTITION (_bucket={b})").collect()
+            out[b] = [d["data_type"] for d in desc if d["col_name"] == "Location"][0]
+        return out
+
+    before = locations()
+    table.upsert(spark.createDataFrame([("7", "new"), ("new-key", "x")], "id string, v string"))
+    after = locations()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 1 <= len(changed) <= 2
+    got = {r["id"]: r["v"] for r in table.read().collect()}
+    assert len(got) == 201 and got["7"] == "new" and got["new-key"] == "x" and got["8"] == "v8"

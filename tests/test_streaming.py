@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from kelpie.operators.keyed_table import BucketedKeyedTable
 from kelpie.plans import streams as St
 from kelpie.plans.listings import VALUE_COLUMNS
 from kelpie.sources.landings import LISTING_COLUMNS, scan_landings
@@ -50,7 +51,7 @@ def test_redelivered_upsert_batch_is_skipped(spark, sf001):
         *LISTING_COLUMNS, F.col(S.STAMP).cast("timestamp").alias(S.STAMP)
     )
     area = new_area(spark, "stream-upsert-test")
-    table = S.EpochTaggedTable.create(spark, f"t_{uuid.uuid4().hex[:8]}", f"{area}/table", ["id"], snap)
+    table = BucketedKeyedTable.create_bucketed(spark, f"t_{uuid.uuid4().hex[:8]}", f"{area}/table", ["id"], snap, 8)
     order = ["batch_id", "extracted_at", *VALUE_COLUMNS]
     updates = St.read_table(spark, sf001, "listing_updates")
     stream = S.file_stream(spark, S.table_glob(sf001, "listing_updates"), updates.schema)
