@@ -104,82 +104,32 @@ def upsert_batches(updates: DataFrame, table: KeyedTable, checkpoint: str, order
     run_until_caught_up(updates, checkpoint, handle)
 
 
-# Text form of timestamps inside a row's JSON, exact to the microsecond both ways.
-_JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "ignoreNullFields": "false",
-}
-
-
-def first_arrival_picker(rest: list[str]):
-    """State function for :func:`dedupe_first_arrival`, built as a closure so tasks get it
-    whole. For a key already seen it emits nothing; otherwise it keeps the row with the
-    least arrival (ties to the greatest remaining values, null lowest), emits it and marks
-    the key seen. It walks the key's rows of one micro-batch chunk by chunk."""
-    import math
-
-    import pandas as pd
-
-    def ordering(row) -> tuple:
-        values = []
-        for c in rest:
-            v = row[c]
-            missing = v is None or (isinstance(v, float) and math.isnan(v))
-            values.append((0, None) if missing else (1, v))
-        return (-row["_arrival"], tuple(values))
-
-    def pick(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        best = None
-        for frame in frames:
-            for row in frame.to_dict("records"):
-                if best is None or ordering(row) > ordering(best):
-                    best = row
-        if best is not None:
-            state.update((True,))
-            yield pd.DataFrame({"_key": [best["_key"]], "_row": [best["_row"]]})
-
-    return pick
-
-
 def dedupe_first_arrival(rows: DataFrame, key: str, arrival: str, target: str, checkpoint: str) -> None:
     """Keep only the first arrival of each key from a stream.
 
-    Keys are tracked in the stream's state store (one flag per key), so each micro-batch
-    costs work in proportion to itself. Within a micro-batch the row with the least
-    ``arrival`` wins, ties going to the greatest remaining columns; a key seen in an earlier
-    micro-batch is dropped. Rows cross into the state function as JSON text, so every
-    column type comes back exactly.
+    A streaming aggregation per key (state in the checkpoint's state store) keeps the
+    key's best row so far (least ``arrival``, ties to the greatest remaining columns, null
+    lowest) and the first and last micro-batch times that saw the key. The micro-batch
+    time is fixed per micro-batch and replayed unchanged after a failure. In update mode a
+    micro-batch emits only the keys it touched; those whose first and last times are both
+    this micro-batch's are new, and their best row is written. Each micro-batch costs work
+    in proportion to itself, all of it JVM-side.
     """
     columns = rows.columns
-    schema = rows.schema
     rest = [c for c in columns if c not in (key, arrival)]
     since_epoch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(arrival))
-    staged = rows.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_key"),
-        since_epoch.alias("_arrival"),
-        *[F.col(c) for c in rest],
-        F.to_json(F.struct(*[F.col(c) for c in columns]), _JSON_OPTIONS).alias("_row"),
-    )
-    firsts = staged.groupBy("_key").applyInPandasWithState(
-        first_arrival_picker(rest),
-        outputStructType="_key string, _row string",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    parsed = firsts.select(F.from_json("_row", schema, _JSON_OPTIONS).alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in columns]
+    order = F.struct((-since_epoch).alias("_first_arrival"), *[F.col(c) for c in rest])
+    best = F.max(F.struct(order.alias("_order"), F.struct(*[F.col(c) for c in columns]).alias("_row")))
+    seen = rows.where(F.col(key).isNotNull()).withColumn("_batch_time", F.current_timestamp())
+    per_key = seen.groupBy(key).agg(
+        F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch"), best.alias("_best")
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, target, epoch_id)
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch"))
+        write_epoch(new.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns]), target, epoch_id)
 
-    run_until_caught_up(parsed, checkpoint, handle)
+    run_until_caught_up(per_key, checkpoint, handle, output_mode="update")
 
 
 def complete_results(aggregated: DataFrame, target: str, checkpoint: str) -> None:
