@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from kelpie.functions import metrics as M
 from kelpie.functions import parsing as P
 from kelpie.operators import keyed
-from kelpie.operators.keyed_table import BucketedKeyedTable, reject_null_keys
+from kelpie.operators.keyed_table import BucketedKeyedTable, bucket_count, reject_null_keys
 from kelpie.operators.profiling import data_type_classes
-from kelpie.sources.files import read_table
+from kelpie.sources.files import read_table, table_path
 from kelpie.sources.landings import LISTING_COLUMNS
 from kelpie.workspace import new_area
 
@@ -101,7 +101,8 @@ def upsert_greatest_wins(spark: SparkSession, folder: str) -> DataFrame:
     table = BucketedKeyedTable.create_bucketed(
         spark, f"listings_merged_{_suffix()}", new_area(spark, "listings-merged"), ["id"], snap.select(
             "id", *VALUE_COLUMNS, "last_upd_timestamp", F.lit(None).cast("bigint").alias("batch_id")
-        )
+        ),
+        bucket_count(spark, table_path(folder, "listing_snapshot")),
     )
     # Only ids whose winner is an update change; the stored row's buckets stay as they are.
     table.upsert(merged.where(F.col("batch_id").isNotNull()))

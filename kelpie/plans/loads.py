@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from kelpie.functions.ordering import with_ordinal
 from kelpie.functions import parsing as P
 from kelpie.operators import keyed
-from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable
+from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable, bucket_count
 from kelpie.operators.writers import append_table, create_table_if_absent, insert_select, overwrite_jdbc, read_jdbc
-from kelpie.sources.files import read_table
+from kelpie.sources.files import read_table, table_path
 from kelpie.sources.landings import LANDING, LISTING_COLUMNS, landing_records, parse_records, scan_landings
 from kelpie.workspace import new_area
 
@@ -86,7 +86,8 @@ def job_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
         *LISTING_COLUMNS, F.col(STAMP).cast("timestamp").alias(STAMP)
     )
     table = BucketedKeyedTable.create_bucketed(
-        spark, f"listings_keyed_{uuid.uuid4().hex[:10]}", new_area(spark, "listings-keyed"), ["id"], snap
+        spark, f"listings_keyed_{uuid.uuid4().hex[:10]}", new_area(spark, "listings-keyed"), ["id"], snap,
+        bucket_count(spark, table_path(folder, "listing_snapshot")),
     )
     records = parse_records(landing_records(lines(spark, folder)))
     upsert_load(table, records)

@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.operators.keyed_table import BucketedKeyedTable
+from kelpie.operators.keyed_table import BucketedKeyedTable, bucket_count
 from kelpie.plans.listings import VALUE_COLUMNS
-from kelpie.sources.files import read_table
+from kelpie.sources.files import read_table, table_path
 from kelpie.sources.landings import LANDING, LISTING_COLUMNS
 from kelpie.streaming import loads as S
 from kelpie.workspace import new_area
@@ -40,7 +40,8 @@ def stream_upsert_updates(spark: SparkSession, folder: str) -> DataFrame:
         *LISTING_COLUMNS, F.col(S.STAMP).cast("timestamp").alias(S.STAMP)
     )
     table = BucketedKeyedTable.create_bucketed(
-        spark, f"listings_stream_{uuid.uuid4().hex[:10]}", f"{area}/table", ["id"], snap
+        spark, f"listings_stream_{uuid.uuid4().hex[:10]}", f"{area}/table", ["id"], snap,
+        bucket_count(spark, table_path(folder, "listing_snapshot")),
     )
     order = ["batch_id", "extracted_at", *VALUE_COLUMNS]
     for _ in range(2):
