@@ -88,18 +88,19 @@ def table_size_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
 def compact(spark: SparkSession, table: str, target_file_bytes: int) -> str:
     """Rewrite a catalog table stored as many small files into files of about the target size.
 
-    The rows are rewritten to a new folder next to the old one with
-    ``ceil(bytes / target)`` output files, and the table is switched to it with one
+    The rows are rewritten to a new folder next to the old one in at most
+    ``ceil(bytes / target)`` files. The scan already packs small files into read
+    partitions, and ``coalesce`` merges those without a shuffle. The table is switched with one
     ``ALTER TABLE ... SET LOCATION``: readers see the old files or the new ones, never a
-    mix. The old folder, which this function does not own, is left for its owner to remove
-    unless ``remove_old`` is called by the caller. Returns the new location.
+    mix. The old folder is left in place for whoever wrote it to remove once no reader
+    needs it. Returns the new location.
     """
     location = table_location(spark, table)
     size, _ = table_size_bytes(spark, location)
     files = max(1, -(-size // max(1, target_file_bytes)))
     df = spark.table(table)
     new_location = f"{location.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
-    df.repartition(files).write.format(table_format(spark, table)).save(new_location)
+    df.coalesce(files).write.format(table_format(spark, table)).save(new_location)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{escape_sql_string(new_location)}'")
     spark.catalog.refreshTable(table)
     return new_location

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_dir
+
 from kelpie.plans import tables as T
 from kelpie.sources import catalog
 from kelpie.workspace import new_area

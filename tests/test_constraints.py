@@ -102,3 +102,33 @@ def test_suggestions_hold_and_verify(spark, sf001):
     allowed = rules[("product_category", "allowed_values")]
     assert allowed == sorted(allowed) and 1 <= len(allowed) <= 120
     assert ("review_id", "complete") not in rules
+
+
+def test_suggest_then_verify_against_sql(spark, sf001):
+    import duckdb
+
+    from kelpie.plans import review_quality as R
+
+    path = f"{sf001}/reviews.parquet"
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW early AS SELECT * FROM '{path}' WHERE ingested_at < TIMESTAMP '2010-01-01'")
+    con.sql(f"CREATE VIEW late AS SELECT * FROM '{path}' WHERE ingested_at >= TIMESTAMP '2010-01-01'")
+    schema = spark.read.parquet(path).schema
+    expected = {}
+    for f in schema.fields:
+        c, t = f.name, f.dataType.simpleString()
+        n, nn, d = con.sql(f"SELECT count(*), count({c}), count(DISTINCT {c}) FROM early").fetchall()[0]
+        ln, lnn, ld = con.sql(f"SELECT count(*), count({c}), count(DISTINCT {c}) FROM late").fetchall()[0]
+        if nn == n:
+            expected[(c, "complete")] = lnn == ln
+            if d == n:
+                expected[(c, "unique")] = lnn == ln and ld == ln
+        if t in ("int", "bigint") and nn > 0 and con.sql(f"SELECT min({c}) FROM early").fetchall()[0][0] >= 0:
+            expected[(c, "non_negative")] = con.sql(f"SELECT count(*) FROM late WHERE {c} < 0").fetchall()[0][0] == 0
+        if t == "string" and 1 <= d <= 120:
+            bad = con.sql(
+                f"SELECT count(*) FROM late WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT DISTINCT {c} FROM early WHERE {c} IS NOT NULL)"
+            ).fetchall()[0][0]
+            expected[(c, "allowed_values")] = bad == 0
+    got = {(r["column_name"], r["rule"]): r["passed"] for r in R.suggest_then_verify(spark, sf001).collect()}
+    assert got == expected
