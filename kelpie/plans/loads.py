@@ -41,39 +41,40 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     return scan_landings(lines(spark, folder))
 
 
-def landing_order(records: DataFrame) -> DataFrame:
-    """One row per landing with ``landing_ordinal``: 1 for the first in landed_at order."""
-    landings = records.select(*LANDING).distinct()
-    return with_ordinal(landings, list(LANDING), "landing_ordinal")
+def landing_order(landings: DataFrame) -> DataFrame:
+    """One row per landing with ``landing_ordinal``: 1 for the first in landed_at order,
+    ties by file_name. ``landings`` holds ``file_name, landed_at`` (repeats allowed), for
+    example the raw landed lines, which is far cheaper than the parsed records."""
+    return with_ordinal(landings.select(*LANDING).distinct(), list(LANDING), "landing_ordinal")
 
 
-def stamp_by_landing(records: DataFrame, column: str = STAMP) -> DataFrame:
+def stamp_by_landing(records: DataFrame, landings: DataFrame, column: str = STAMP) -> DataFrame:
     """Stamp each record with its landing's load time: the run's time plus the landing's
     position in landing order, in microseconds. The landing list has one row per file."""
-    order = landing_order(records)
+    order = landing_order(landings)
     run_time = F.unix_micros(F.current_timestamp())
     stamped = records.join(order, list(LANDING))
     return stamped.withColumn(column, F.timestamp_micros(run_time + F.col("landing_ordinal")))
 
 
-def append_load(records: DataFrame, target: str) -> None:
+def append_load(records: DataFrame, landings: DataFrame, target: str) -> None:
     """Append every landing to the path table ``target``, each stamped with its load time."""
-    rows = stamp_by_landing(records).select(*LISTING_COLUMNS, STAMP)
+    rows = stamp_by_landing(records, landings).select(*LISTING_COLUMNS, STAMP)
     append_table(rows, target)
 
 
 def job_append_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landing into a new path table by append and read the table back."""
     target = new_area(spark, "listings-append")
-    append_load(scan_csv(spark, folder), target)
+    append_load(scan_csv(spark, folder), lines(spark, folder), target)
     return spark.read.parquet(target)
 
 
-def upsert_load(table: KeyedTable, records: DataFrame) -> None:
+def upsert_load(table: KeyedTable, records: DataFrame, landings: DataFrame) -> None:
     """Write landings by key into a keyed table: for each id, the last record in file order
     of the last landing holding it replaces the stored row or is inserted. Records with a
     null id are rejected."""
-    stamped = stamp_by_landing(records.where(F.col("id").isNotNull()))
+    stamped = stamp_by_landing(records.where(F.col("id").isNotNull()), landings)
     ordered = stamped.select(*LISTING_COLUMNS, STAMP, "landing_ordinal", "line_no")
     latest = keyed.pick_per_key(ordered, ["id"], ["landing_ordinal", "line_no"])
     table.upsert(latest.select(*LISTING_COLUMNS, STAMP))
@@ -89,8 +90,8 @@ def job_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
         spark, f"listings_keyed_{uuid.uuid4().hex[:10]}", new_area(spark, "listings-keyed"), ["id"], snap,
         bucket_count(spark, table_path(folder, "listing_snapshot")),
     )
-    records = parse_records(landing_records(lines(spark, folder)))
-    upsert_load(table, records)
+    landed = lines(spark, folder)
+    upsert_load(table, parse_records(landing_records(landed)), landed)
     return table.read()
 
 
