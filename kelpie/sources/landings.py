@@ -22,8 +22,10 @@ whole file, however large or skewed:
    incoming parities, the last line that would start a record; a window over chunks
    turns these into the parity and the open record entering every chunk;
 3. joined back, every line knows whether it starts a record and which line its record
-   starts on. Lines are then gathered per record (a record is a handful of lines) and the
-   record is split into fields with JVM-side regular expressions.
+   starts on. A line followed by another record start is a whole record and is used as
+   is; only the lines of multi-line records (and the last line of each chunk) are
+   gathered per record with one more shuffle. Records are split into fields with
+   JVM-side regular expressions.
 """
 
 from __future__ import annotations
@@ -122,13 +124,26 @@ def landing_records(lines: DataFrame) -> DataFrame:
         .select(*LANDING, "chunk", "parity_in", "open_start")
     )
 
-    starts = F.when((F.col("parity_in") + F.col("local_before")) % 2 == 0, F.col("line_no"))
-    located = staged.join(per_chunk, [*LANDING, "chunk"]).withColumn(
-        "record_line", F.coalesce(F.max(starts).over(upto), F.col("open_start"), F.lit(0))
+    is_start = (F.col("parity_in") + F.col("local_before")) % 2 == 0
+    located = (
+        staged.join(per_chunk, [*LANDING, "chunk"])
+        .withColumn("is_start", is_start)
+        .withColumn(
+            "record_line",
+            F.coalesce(F.max(F.when(F.col("is_start"), F.col("line_no"))).over(upto), F.col("open_start"), F.lit(0)),
+        )
+        .withColumn("next_starts", F.lead("is_start").over(chunk))
     )
 
+    # A line that starts a record and is followed, in the same chunk, by another record
+    # start is a whole record: most records, which therefore skip the gathering shuffle.
+    alone = F.col("is_start") & F.coalesce(F.col("next_starts"), F.lit(False))
+    single = located.where(alone).select(
+        *LANDING, F.col("line_no").alias("record_line"), F.array(F.struct("line_no", "text", "line")).alias("parts")
+    )
     parts = F.sort_array(F.collect_list(F.struct("line_no", "text", "line")))
-    records = located.groupBy(*LANDING, "record_line").agg(parts.alias("parts"))
+    gathered = located.where(~alone).groupBy(*LANDING, "record_line").agg(parts.alias("parts"))
+    records = single.unionByName(gathered)
     raw = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
     return records.select(
         *LANDING,
