@@ -170,7 +170,8 @@ def landing_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing: records, malformed records, id and price completeness, room-type share."""
     from kelpie.plans.listings import ROOM_TYPES
 
-    records = parse_records(landing_records(lines(spark, folder)))
+    landed = lines(spark, folder)
+    records = parse_records(landing_records(landed))
     per = records.groupBy(*LANDING).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("field_count") != FIELD_COUNT).alias("bad_field_count"),
@@ -178,10 +179,12 @@ def landing_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.count("price").alias("prices"),
         F.count_if(F.col("room_type").isin(*ROOM_TYPES)).alias("rooms"),
     )
-    return per.select(
+    # Every landing gets a row, also one whose file holds nothing but a header.
+    out = landed.select(*LANDING).distinct().join(per, list(LANDING), "left")
+    return out.select(
         *LANDING,
-        F.col("records").cast("bigint"),
-        F.col("bad_field_count").cast("bigint"),
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.col("bad_field_count"), F.lit(0)).cast("bigint").alias("bad_field_count"),
         F.try_divide(F.col("ids"), F.col("records")).cast("double").alias("id_completeness"),
         F.try_divide(F.col("prices"), F.col("records")).cast("double").alias("price_completeness"),
         F.try_divide(F.col("rooms"), F.col("records")).cast("double").alias("room_type_compliance"),

@@ -81,7 +81,13 @@ def test_schema_drift_statuses(spark, sf001):
 def test_register_external_table_copies_nothing(spark, sf001):
     from conftest import assert_same_rows
 
+    from kelpie.operators.writers import register_external_table
+
     assert_same_rows(T.register_external_table(spark, sf001), T.REGISTER_EXTERNAL_TABLE_SQL, sf001)
+    name = f"ext_{uuid.uuid4().hex[:8]}"
+    register_external_table(spark, name, f"{sf001}/listing_snapshot.parquet")
+    other = spark.newSession()
+    assert other.table(name).count() == spark.read.parquet(f"{sf001}/listing_snapshot.parquet").count()
 
 
 def test_lineage_columns(spark, sf001):

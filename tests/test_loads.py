@@ -162,3 +162,20 @@ def test_dispatch_rejects_non_objects(spark):
     assert set(got) == {1, 2}
     assert got[1]["input_path"] == "in" and got[1]["script"] == "s.py" and got[1]["script_bucket"] is None
     assert got[2]["input_path"] == "low"
+
+
+def test_landing_quality_keeps_header_only_landings(spark, monkeypatch):
+    from datetime import datetime
+
+    from kelpie.sources.landings import LISTING_COLUMNS as COLS
+
+    header = ";".join(COLS)
+    lines = spark.createDataFrame(
+        [("a.csv", datetime(2024, 1, 1), 0, header), ("b.csv", datetime(2024, 1, 1), 0, header),
+         ("b.csv", datetime(2024, 1, 1), 1, "1;s;n;h;g;n;Private room;5;1;1;2020-01-01;1;1;1")],
+        "file_name string, landed_at timestamp_ntz, line_no bigint, line string",
+    )
+    monkeypatch.setattr(D, "lines", lambda spark, folder: lines)
+    got = {r["file_name"]: r for r in D.landing_quality(spark, "unused").collect()}
+    assert got["a.csv"]["records"] == 0 and got["a.csv"]["id_completeness"] is None
+    assert got["b.csv"]["records"] == 1 and got["b.csv"]["room_type_compliance"] == 1.0
