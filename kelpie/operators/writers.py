@@ -27,11 +27,14 @@ def _describe(schema: StructType) -> list[tuple[str, str]]:
 
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table at ``path``, or None when nothing has been written there."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return spark.read.format(fmt).load(path).schema
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.format(fmt).load(path).schema
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
 
 
 def check_schema(df: DataFrame, target: StructType) -> None:
@@ -70,19 +73,15 @@ def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str], fmt:
 
 
 def table_size_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """``(bytes, data files)`` of the table at ``path`` from the file system listing."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(jvm_path, True)
-    size = count = 0
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        size += status.getLen()
-        count += 1
-    return size, count
+    """``(bytes, data files)`` of the table at ``path``, from a distributed file listing.
+
+    The ``binaryFile`` source reads a file's content only when its ``content`` column is
+    selected, so summing ``length`` lists the files without opening them. Hidden and
+    underscore-prefixed files (commit markers, checksums) are skipped as by every reader.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"), F.count(F.lit(1)).alias("files")).first()
+    return int(row["bytes"]), int(row["files"])
 
 
 def compact(spark: SparkSession, table: str, target_file_bytes: int) -> str:
@@ -106,12 +105,6 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int) -> str:
     return new_location
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (for example the small files a compaction replaced)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
 def escape_sql_string(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
