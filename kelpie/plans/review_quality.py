@@ -76,6 +76,13 @@ def quality_report_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("product_category", "entity", "instance", "name", "value")
 
 
+def quality_report_by_marketplace(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven-metric report per marketplace value as stored: ``us`` and a null
+    marketplace are groups of their own, which shows what the feed's variants carry."""
+    out = M.metrics_table(reviews(spark, folder), quality_report_metrics(), by=["marketplace"])
+    return out.select("marketplace", "entity", "instance", "name", "value")
+
+
 KEY_COLUMNS = ("review_id", "customer_id", "product_id")
 
 
@@ -415,6 +422,9 @@ SELECT * FROM (
 ) WHERE value IS NOT NULL AND NOT isnan(value)
 """
 
+# The same report grouped by marketplace instead of category.
+QUALITY_BY_MARKETPLACE_SQL = QUALITY_BY_CATEGORY_SQL.replace("product_category", "marketplace")
+
 DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM reviews"
 
 DUPLICATE_KEYS_SQL = """

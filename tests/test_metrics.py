@@ -83,6 +83,7 @@ def test_partition_read_prunes(spark, sf001):
     [
         (R.quality_report, R.QUALITY_REPORT_SQL),
         (R.quality_report_by_category, R.QUALITY_BY_CATEGORY_SQL),
+        (R.quality_report_by_marketplace, R.QUALITY_BY_MARKETPLACE_SQL),
         (R.review_uniqueness, R.UNIQUENESS_SQL),
         (R.review_unique_value_ratio, R.UNIQUE_VALUE_RATIO_SQL),
         (R.review_count_distinct, R.COUNT_DISTINCT_SQL),
