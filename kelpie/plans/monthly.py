@@ -127,6 +127,30 @@ def anomaly_online_normal(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# Counters of the mergeable monthly state, summed across months.
+STATE_COUNTERS = ("rows", "ids", "star_sum", "stars", "insight_ok", "new_ids")
+
+
+def metrics_from_state(state: DataFrame) -> DataFrame:
+    """The five incremental metrics from cumulative counters (one row per month)."""
+
+    def cell(entity: str, instance: str, name: str, value) -> F.Column:
+        return F.struct(
+            F.lit(entity).alias("entity"), F.lit(instance).alias("instance"), F.lit(name).alias("name"),
+            value.cast("double").alias("value"),
+        )
+
+    cells = F.array(
+        cell("Dataset", "*", "Size", F.col("rows")),
+        cell("Column", "review_id", "Completeness", F.try_divide(F.col("ids"), F.col("rows"))),
+        cell("Column", "review_id", "Distinctness", F.try_divide(F.col("new_ids"), F.col("ids"))),
+        cell("Column", "star_rating", "Mean", F.try_divide(F.col("star_sum"), F.col("stars"))),
+        cell("Column", "values insight", "Compliance", F.try_divide(F.col("insight_ok"), F.col("rows"))),
+    )
+    out = state.select("month", F.inline(cells))
+    return out.where(F.col("value").isNotNull()).select("month", "entity", "instance", "name", "value")
+
+
 def monthly_state(df: DataFrame) -> DataFrame:
     """Mergeable metric state of each month's own rows.
 
@@ -163,27 +187,50 @@ def incremental_metrics(spark: SparkSession, folder: str) -> DataFrame:
     monthly_state(reviews(spark, folder)).write.parquet(area)
     state = spark.read.parquet(area)
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    sums = state.select(
-        "month",
-        *[F.sum(c).over(upto).alias(c) for c in ("rows", "ids", "star_sum", "stars", "insight_ok", "new_ids")],
-    )
-    def cell(entity: str, instance: str, name: str, value) -> F.Column:
-        return F.struct(
-            F.lit(entity).alias("entity"), F.lit(instance).alias("instance"), F.lit(name).alias("name"),
-            value.cast("double").alias("value"),
-        )
+    sums = state.select("month", *[F.sum(c).over(upto).alias(c) for c in STATE_COUNTERS])
+    return metrics_from_state(sums)
 
-    cells = F.array(
-        cell("Dataset", "*", "Size", F.col("rows")),
-        cell("Column", "review_id", "Completeness", F.try_divide(F.col("ids"), F.col("rows"))),
-        cell("Column", "review_id", "Distinctness", F.try_divide(F.col("new_ids"), F.col("ids"))),
-        cell("Column", "star_rating", "Mean", F.try_divide(F.col("star_sum"), F.col("stars"))),
-        cell("Column", "values insight", "Compliance", F.try_divide(F.col("insight_ok"), F.col("rows"))),
-    )
-    out = sums.select("month", F.inline(cells))
-    return out.where(F.col("value").isNotNull()).select(
-        "month", "entity", "instance", "name", F.col("value").cast("double")
+
+def advance_month(spark: SparkSession, month_rows: DataFrame, month: str, state: str) -> DataFrame:
+    """One incremental step: fold one month's reviews into the state saved under ``state``.
+
+    The state holds ``counters`` (the cumulative counters after each month, one row per
+    month) and ``seen`` (the review ids met so far, stored under the month that first met
+    them). Only ``month_rows`` and that state are read. Both are written with dynamic
+    partition overwrite under this month, so re-running a month replaces its step.
+    Returns the month's cumulative metrics.
+    """
+    from kelpie.operators.writers import existing_schema
+
+    counters_path, seen_path = f"{state}/counters", f"{state}/seen"
+    m = F.lit(month).cast("date")
+    partial = month_rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("review_id").alias("ids"),
+        F.coalesce(F.sum("star_rating"), F.lit(0)).alias("star_sum"),
+        F.count("star_rating").alias("stars"),
+        F.count_if(F.col("insight").isin("Y", "N")).alias("insight_ok"),
+        F.lit(0).cast("bigint").alias("new_ids"),
     )
+    ids = month_rows.where(F.col("review_id").isNotNull()).select("review_id").distinct()
+    parts = [partial]
+    if existing_schema(spark, seen_path) is not None:
+        earlier = spark.read.parquet(seen_path).where(F.col("month") < m).select("review_id")
+        ids = ids.join(earlier, "review_id", "left_anti")
+    overwrite_partitions(ids.withColumn("month", m), seen_path, ["month"])
+    fresh = spark.read.parquet(seen_path).where(F.col("month") == m)
+    zeros = [F.lit(0).cast("bigint").alias(c) for c in STATE_COUNTERS if c != "new_ids"]
+    parts.append(fresh.agg(*zeros, F.count(F.lit(1)).alias("new_ids")))
+    if existing_schema(spark, counters_path) is not None:
+        # The counters table has one row per month, so taking the latest is a tiny sort.
+        previous = spark.read.parquet(counters_path).where(F.col("month") < m).orderBy(F.desc("month")).limit(1)
+        parts.append(previous.select(*STATE_COUNTERS))
+    step = parts[0]
+    for part in parts[1:]:
+        step = step.unionByName(part)
+    cumulative = step.agg(*[F.sum(c).cast("bigint").alias(c) for c in STATE_COUNTERS]).withColumn("month", m)
+    overwrite_partitions(cumulative, counters_path, ["month"])
+    return metrics_from_state(spark.read.parquet(counters_path).where(F.col("month") == m))
 
 
 MONTHLY_METRICS_SQL = """

@@ -50,3 +50,24 @@ def test_online_normal_on_table(spark, sf001):
     assert got["size"].tolist() == sizes["size"].tolist()
     expected = Mo.online_normal_flagger()(sizes)
     assert got["is_anomaly"].tolist() == expected["is_anomaly"].tolist()
+
+
+def test_month_by_month_steps_match_all_at_once(spark, sf0001):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from kelpie.workspace import new_area
+
+    reviews = Mo.with_month(Mo.reviews(spark, sf0001))
+    months = [r["month"] for r in reviews.select("month").distinct().orderBy("month").collect()][:6]
+    expected = Mo.incremental_metrics(spark, sf0001)
+    state = new_area(spark, "month-steps")
+    for i, month in enumerate(months):
+        rows = reviews.where(F.col("month") == F.lit(month)).drop("month")
+        got = Mo.advance_month(spark, rows, str(month), state)
+        if i == 2:
+            got = Mo.advance_month(spark, rows, str(month), state)
+        want = expected.where(F.col("month") == F.lit(month))
+        norm = lambda df: Counter((r["month"], r["name"], r["instance"], round(r["value"], 9)) for r in df.collect())
+        assert norm(got) == norm(want)
