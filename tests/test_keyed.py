@@ -165,3 +165,28 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     assert 1 <= len(changed) <= 2
     got = {r["id"]: r["v"] for r in table.read().collect()}
     assert len(got) == 201 and got["7"] == "new" and got["new-key"] == "x" and got["8"] == "v8"
+
+
+def test_failed_upsert_leaves_table_readable(spark):
+    import uuid
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable
+    from kelpie.workspace import new_area
+
+    rows = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, v string")
+    for bucketed in (False, True):
+        name = f"fail_{uuid.uuid4().hex[:8]}"
+        area = new_area(spark, "fail-upsert")
+        if bucketed:
+            table = BucketedKeyedTable.create_bucketed(spark, name, area, ["id"], rows, 4)
+        else:
+            table = KeyedTable.create(spark, name, area, ["id"], rows)
+        broken = spark.createDataFrame([("1", "x")], "id string, v string").withColumn(
+            "v", F.when(F.col("id") == "1", F.raise_error(F.lit("bad row"))).otherwise(F.col("v")).cast("string")
+        )
+        with pytest.raises(Exception):
+            table.upsert(broken)
+        assert sorted(tuple(r) for r in table.read().collect()) == [("1", "a"), ("2", "b")]

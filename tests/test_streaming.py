@@ -84,3 +84,23 @@ def test_stream_metrics_match_sql(spark, sf001):
     assert_same_rows(St.stream_quality_metrics(spark, sf001), St.STREAM_QUALITY_METRICS_SQL, sf001)
     assert_same_rows(St.stream_late_review_split(spark, sf001), St.STREAM_LATE_SPLIT_SQL, sf001)
     assert_same_rows(St.stream_dedupe_reviews(spark, sf001), St.STREAM_DEDUPE_SQL, sf001)
+
+
+def test_failed_micro_batch_is_replaced_on_restart(spark):
+    import pytest
+
+    area = new_area(spark, "stream-failure")
+    schema = "k string, v int"
+    spark.createDataFrame([("a", 1), ("b", 2)], schema).coalesce(1).write.parquet(f"{area}/src/1")
+    stream = S.file_stream(spark, f"{area}/src/*", spark.createDataFrame([], schema).schema)
+
+    def write_then_fail(batch, epoch_id):
+        S.write_epoch(batch, f"{area}/target", epoch_id)
+        raise RuntimeError("stopped after writing, before the batch was committed")
+
+    with pytest.raises(Exception):
+        S.run_until_caught_up(stream, f"{area}/ck", write_then_fail)
+    S.run_until_caught_up(stream, f"{area}/ck", lambda b, e: S.write_epoch(b, f"{area}/target", e))
+    S.run_until_caught_up(stream, f"{area}/ck", lambda b, e: S.write_epoch(b, f"{area}/target", e))
+    got = Counter(tuple(r) for r in S.read_epochs(spark, f"{area}/target", ["k", "v"]).collect())
+    assert got == Counter({("a", 1): 1, ("b", 2): 1})
