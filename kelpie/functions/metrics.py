@@ -43,19 +43,23 @@ def _rows() -> Column:
 
 
 def size() -> Metric:
+    """Number of rows."""
     return Metric("Dataset", "*", "Size", _rows().cast("double"))
 
 
 def completeness(column: str) -> Metric:
+    """Share of rows where the column is not null."""
     return Metric("Column", column, "Completeness", F.try_divide(F.count(F.col(column)), _rows()))
 
 
 def distinctness(column: str) -> Metric:
+    """Distinct non-null values over non-null rows."""
     c = F.col(column)
     return Metric("Column", column, "Distinctness", F.try_divide(F.count_distinct(c), F.count(c)))
 
 
 def count_distinct(column: str) -> Metric:
+    """Exact number of distinct non-null values."""
     return Metric("Column", column, "CountDistinct", F.count_distinct(F.col(column)).cast("double"))
 
 
@@ -67,18 +71,22 @@ def approx_count_distinct(column: str, rsd: float = 0.02) -> Metric:
 
 
 def mean(column: str) -> Metric:
+    """Mean of the non-null values."""
     return Metric("Column", column, "Mean", F.avg(F.col(column)).cast("double"))
 
 
 def minimum(column: str) -> Metric:
+    """Least non-null value."""
     return Metric("Column", column, "Minimum", F.min(F.col(column)).cast("double"))
 
 
 def maximum(column: str) -> Metric:
+    """Greatest non-null value."""
     return Metric("Column", column, "Maximum", F.max(F.col(column)).cast("double"))
 
 
 def total(column: str) -> Metric:
+    """Sum of the non-null values."""
     return Metric("Column", column, "Sum", F.sum(F.col(column)).cast("double"))
 
 
@@ -93,6 +101,7 @@ def min_length(column: str) -> Metric:
 
 
 def max_length(column: str) -> Metric:
+    """Longest value in Unicode code points."""
     return Metric("Column", column, "MaxLength", F.max(F.char_length(F.col(column))).cast("double"))
 
 
@@ -117,6 +126,7 @@ def pattern_match(column: str, pattern: str) -> Metric:
 
 
 def correlation(first: str, second: str) -> Metric:
+    """Pearson r over rows where both columns are present."""
     a, b = F.col(first), F.col(second)
     r = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
     return Metric("Multicolumn", f"{first},{second}", "Correlation", r)

@@ -301,4 +301,5 @@ def check_suggestions(df: DataFrame, suggestions: DataFrame) -> DataFrame:
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns of ``df``."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

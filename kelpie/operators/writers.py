@@ -106,14 +106,17 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int) -> str:
 
 
 def escape_sql_string(text: str) -> str:
+    """Text made safe inside a single-quoted SQL literal."""
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
 def quote_identifier(name: str) -> str:
+    """A possibly dotted name with each part in backticks."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def table_location(spark: SparkSession, table: str) -> str:
+    """Where a catalog table's files are."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     for r in rows:
         if r["col_name"] == "Location":
@@ -122,6 +125,7 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def table_format(spark: SparkSession, table: str) -> str:
+    """The data source a catalog table is stored with."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     for r in rows:
         if r["col_name"] == "Provider":
@@ -182,6 +186,7 @@ def overwrite_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, st
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a table of an external database over JDBC."""
     return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
 
 

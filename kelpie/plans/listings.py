@@ -29,10 +29,12 @@ VALUE_COLUMNS = LISTING_COLUMNS[1:]
 
 
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored keyed listing table."""
     return read_table(spark, folder, "listing_snapshot")
 
 
 def updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Changed listings in numbered batches, all fields as strings."""
     return read_table(spark, folder, "listing_updates")
 
 
@@ -68,6 +70,7 @@ DEFAULT_BATCH = 1
 
 
 def table_as_of_batch(spark: SparkSession, folder: str, batch: int = DEFAULT_BATCH) -> DataFrame:
+    """Time travel: the keyed listing table right after batch ``batch`` was applied."""
     return table_as_of(snapshot(spark, folder), updates(spark, folder), batch)
 
 
@@ -156,6 +159,7 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing ids written in several spellings (spaces, leading zeros) across both tables."""
     ids = snapshot(spark, folder).select("id").unionByName(updates(spark, folder).select("id"))
     return keyed.near_duplicate_keys(ids, "id")
 
@@ -165,6 +169,7 @@ ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 
 
 def listing_quality_metrics() -> list[M.Metric]:
+    """The quality report's metric kinds over listing fields, numbers read from text."""
     price = P.money("price", "double")
     availability = P.decimal_number("availability_365")
     nights = P.decimal_number("minimum_nights")
@@ -209,6 +214,7 @@ def typed_listings(df: DataFrame) -> DataFrame:
 
 
 def cast_listing_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored listings with typed numbers and dates; unreadable values become null."""
     return typed_listings(snapshot(spark, folder))
 
 
@@ -231,6 +237,7 @@ def listing_host_count_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_value_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing-update column, how many values read as integral, fractional, boolean, other or null."""
     return data_type_classes(updates(spark, folder), LISTING_COLUMNS)
 
 

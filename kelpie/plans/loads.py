@@ -33,6 +33,7 @@ FIELD_COUNT = len(LISTING_COLUMNS)
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The physical lines of landed listing CSV files."""
     return read_table(spark, folder, "listing_lines")
 
 
@@ -134,6 +135,7 @@ EMBEDDED_WAREHOUSE_URL = "jdbc:derby:memory:kelpie_warehouse;create=true"
 
 
 def job_warehouse_load(spark: SparkSession, folder: str, url: str = EMBEDDED_WAREHOUSE_URL) -> DataFrame:
+    """Replace a database table with the landings in order and read it back over JDBC."""
     table = f"LISTINGS_{uuid.uuid4().hex[:10].upper()}"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby:") else {}
     warehouse_load(scan_csv(spark, folder), url, table, props)
@@ -192,10 +194,12 @@ def landing_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of load attempts."""
     return read_table(spark, folder, "load_runs")
 
 
 def succeeded(status: Column) -> Column:
+    """Whether a logged status means success: trimmed, any case, ``SUCCEEDED``."""
     return F.coalesce(F.upper(P.trimmed(status)) == "SUCCEEDED", F.lit(False))
 
 
@@ -286,6 +290,7 @@ def dispatch_arguments(events: DataFrame) -> DataFrame:
 
 
 def job_dispatch_event(spark: SparkSession, folder: str) -> DataFrame:
+    """The script arguments of every logged invocation event."""
     return dispatch_arguments(runs(spark, folder))
 
 

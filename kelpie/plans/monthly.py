@@ -29,10 +29,12 @@ def monthly_metrics() -> list[M.Metric]:
 
 
 def with_month(df: DataFrame) -> DataFrame:
+    """Add ``month``, the first day of the calendar month of ``ingested_at``."""
     return df.withColumn("month", F.to_date(F.date_trunc("month", F.col("ingested_at"))))
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The product-review table."""
     return read_table(spark, folder, "reviews")
 
 
@@ -57,6 +59,7 @@ def metrics_history_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sizes(df: DataFrame) -> DataFrame:
+    """Rows ingested per month, for months with rows."""
     return with_month(df).groupBy("month").agg(F.count(F.lit(1)).alias("size"))
 
 

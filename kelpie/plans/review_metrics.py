@@ -26,40 +26,49 @@ CORRELATION_PAIRS = (("total_votes", "star_rating"), ("total_votes", "helpful_vo
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The product-review table."""
     return read_table(spark, folder, "reviews")
 
 
 def review_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of the whole review table."""
     return M.metrics_table(reviews(spark, folder), [M.size()])
 
 
 def review_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of non-null values of columns that may hold nulls."""
     return M.metrics_table(reviews(spark, folder), [M.completeness(c) for c in COMPLETENESS_COLUMNS])
 
 
 def review_distinctness(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null values over non-null rows of the key-like columns."""
     return M.metrics_table(reviews(spark, folder), [M.distinctness(c) for c in DISTINCTNESS_COLUMNS])
 
 
 def review_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the non-null vote and rating columns."""
     return M.metrics_table(reviews(spark, folder), [M.mean(c) for c in MEAN_COLUMNS])
 
 
 def review_threshold_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all reviews meeting each single-bound rule of the quality report."""
     return M.metrics_table(reviews(spark, folder), [M.compliance(label, p) for label, p in THRESHOLD_RULES])
 
 
 def review_range_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all reviews whose year lies in 1996..2017, bounds included."""
     rule = M.rule_share("range1996to2017 review_year", F.col("review_year").between(1996, 2017))
     return M.metrics_table(reviews(spark, folder), [rule])
 
 
 def review_values_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all reviews whose insight is exactly ``Y`` or ``N``."""
     rule = M.rule_share("values insight", F.col("insight").isin("Y", "N"))
     return M.metrics_table(reviews(spark, folder), [rule])
 
 
 def review_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of total votes with the rating and with helpful votes."""
     return M.metrics_table(reviews(spark, folder), [M.correlation(a, b) for a, b in CORRELATION_PAIRS])
 
 
@@ -85,6 +94,7 @@ def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The first analysis run as the long metrics table."""
     return M.metrics_table(reviews(spark, folder), first_run_metrics())
 
 

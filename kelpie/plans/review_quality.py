@@ -42,6 +42,7 @@ REPORT_CATEGORY = "Electronics"
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The product-review table."""
     return read_table(spark, folder, "reviews")
 
 
@@ -87,28 +88,34 @@ KEY_COLUMNS = ("review_id", "customer_id", "product_id")
 
 
 def review_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of non-null rows whose value occurs once, for the key-like columns."""
     return frequency.uniqueness(reviews(spark, folder), KEY_COLUMNS)
 
 
 def review_unique_value_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Values occurring once over all distinct values, for the key-like columns."""
     return frequency.unique_value_ratio(reviews(spark, folder), KEY_COLUMNS)
 
 
 def review_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct non-null values of the identifying and categorical columns."""
     columns = ("review_id", "customer_id", "product_id", "product_title", "product_category", "marketplace")
     return M.metrics_table(reviews(spark, folder), [M.count_distinct(c) for c in columns])
 
 
 def review_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """Entropy of the value distribution of the categorical columns."""
     return frequency.entropy(reviews(spark, folder), ("marketplace", "product_category", "star_rating", "insight"))
 
 
 def review_mutual_information(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual information of category with rating and of marketplace with insight."""
     pairs = (("product_category", "star_rating"), ("marketplace", "insight"))
     return frequency.mutual_information(reviews(spark, folder), pairs)
 
 
 def review_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of every value, null included, of the categorical columns."""
     return frequency.histogram(reviews(spark, folder), ("star_rating", "insight", "marketplace"))
 
 
@@ -116,6 +123,7 @@ NUMERIC_COLUMNS = ("star_rating", "helpful_votes", "total_votes", "review_year")
 
 
 def review_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum, sum and population stddev of the numeric columns."""
     ms = []
     for c in NUMERIC_COLUMNS:
         ms += [M.minimum(c), M.maximum(c), M.total(c), M.standard_deviation(c)]
@@ -123,6 +131,7 @@ def review_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest and longest text, in code points, of the string columns."""
     ms = []
     for c in ("review_id", "product_title", "review_headline", "review_body"):
         ms += [M.min_length(c), M.max_length(c)]
@@ -138,36 +147,43 @@ ID_PATTERNS = {
 
 
 def review_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all reviews whose identifiers fully match their expected shapes."""
     df = reviews(spark, folder)
     table = M.metrics_table(df, [M.size()] + [M.pattern_match(c, p) for c, p in ID_PATTERNS.items()])
     return table.where(F.col("name") == "PatternMatch")
 
 
 def review_approx_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """One-pass distinct estimates (HyperLogLog++) of high-cardinality columns."""
     columns = ("review_id", "customer_id", "product_id", "product_title")
     out = M.metrics_table(reviews(spark, folder), [M.approx_count_distinct(c) for c in columns])
     return out
 
 
 def review_approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One-pass quantile estimates of the vote and year columns."""
     return profiling.approx_quantiles(
         reviews(spark, folder), ("helpful_votes", "total_votes", "review_year"), (0.1, 0.25, 0.5, 0.75, 0.9)
     )
 
 
 def review_vote_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal-width buckets of total votes with exact bounds and counts."""
     return profiling.equal_width_histogram(reviews(spark, folder), "total_votes", 10)
 
 
 def review_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, completeness, distinct count and numeric summary of every column."""
     return profiling.profile_columns(reviews(spark, folder))
 
 
 def review_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r and pair counts for every pair of numeric columns."""
     return profiling.correlation_matrix(reviews(spark, folder), NUMERIC_COLUMNS)
 
 
 def review_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Constraints that hold on the whole review table."""
     return profiling.suggest_constraints(reviews(spark, folder))
 
 

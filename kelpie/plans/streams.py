@@ -78,6 +78,7 @@ LATE_AFTER_HOURS = 72
 
 
 def is_late(review_date: str = "review_date", arrival: str = "ingested_at") -> F.Column:
+    """A review arriving 72 hours or more after the start of its review date, or without one."""
     start = F.col(review_date).cast("timestamp_ntz")
     return F.col(review_date).isNull() | (F.col(arrival) >= start + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"))
 

@@ -23,6 +23,7 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read the table stored as ``<folder>/<table>.parquet``."""
     return spark.read.parquet(table_path(folder, table))
 
 

@@ -40,6 +40,7 @@ def table_glob(folder: str, table: str) -> str:
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files at ``path`` (a folder or a pattern) as they appear."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -67,6 +68,7 @@ def write_epoch(df: DataFrame, target: str, epoch_id: int) -> None:
 
 
 def read_epochs(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    """A table written micro-batch by micro-batch, read back whole."""
     return spark.read.parquet(target).select(*columns)
 
 
