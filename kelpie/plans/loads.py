@@ -25,7 +25,7 @@ from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable, bucket_
 from kelpie.operators.writers import append_table, create_table_if_absent, insert_select, overwrite_jdbc, read_jdbc
 from kelpie.sources.files import read_table, table_path
 from kelpie.sources.landings import LANDING, LISTING_COLUMNS, landing_records, parse_records, scan_landings
-from kelpie.workspace import new_area
+from kelpie.workspace import cut_lineage, new_area
 
 STAMP = "last_upd_timestamp"
 # Columns a listing record must have.
@@ -160,7 +160,8 @@ def quarantine_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write good records to the target and bad ones to a quarantine table; return the
     quarantine read back."""
-    records = parse_records(landing_records(lines(spark, folder)))
+    # Parsed once into the shared checkpoint folder; both writes read that copy.
+    records = cut_lineage(parse_records(landing_records(lines(spark, folder))))
     good, bad = quarantine_split(records)
     area = new_area(spark, "listings-quarantine")
     good.write.parquet(f"{area}/target")
