@@ -144,7 +144,12 @@ def complete_results(aggregated: DataFrame, target: str, checkpoint: str) -> Non
 
 
 def latest_epoch(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The result written by the last micro-batch of a complete-mode query."""
-    df = spark.read.parquet(target)
-    last = df.agg(F.max(EPOCH).alias("_last"))
-    return df.join(F.broadcast(last), F.col(EPOCH) == F.col("_last")).select(*columns)
+    """The result written by the last micro-batch of a complete-mode query.
+
+    The last epoch is found from the file listing alone (the ``binaryFile`` source lists
+    files and their partition folders without opening them), and only that epoch's folder
+    is then read, through a partition filter.
+    """
+    listed = spark.read.format("binaryFile").load(target)
+    last = listed.agg(F.max(EPOCH).alias("last")).first()["last"]
+    return spark.read.parquet(target).where(F.col(EPOCH) == F.lit(last)).select(*columns)
