@@ -18,11 +18,11 @@ Rules shared by every metric:
 
 from __future__ import annotations
 
-import contextlib
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 METRICS_TABLE_DDL = "entity string, instance string, name string, value double"
@@ -113,8 +113,8 @@ def rule_share(label: str, condition: Column, name: str = "Compliance") -> Metri
 def compliance(label: str, predicate: str) -> Metric:
     """Share of all rows meeting a SQL predicate (``==`` is accepted as equality).
 
-    Build the aggregate inside :func:`lenient_casts` when the predicate may compare a
-    string column with a number, so that unreadable strings become null instead of failing.
+    Aggregate over :func:`lenient` rows when the predicate may compare a string column with
+    a number, so that unreadable strings become null instead of failing.
     """
     return rule_share(label, F.expr(predicate))
 
@@ -132,17 +132,23 @@ def correlation(first: str, second: str) -> Metric:
     return Metric("Multicolumn", f"{first},{second}", "Correlation", r)
 
 
-@contextlib.contextmanager
-def lenient_casts(spark: SparkSession) -> Iterator[None]:
-    """Analyse expressions with ANSI casts off, so a string compared with a number that
-    cannot be read as one yields null. Spark fixes a cast's mode when the DataFrame is
-    analysed, so the result keeps this behaviour after the block ends."""
-    before = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", before)
+def lenient(df: DataFrame) -> DataFrame:
+    """The same rows, bound to a child session whose casts are lenient (ANSI off).
+
+    Expressions applied to the result are analysed there, so a string compared with a
+    number that cannot be read as one yields null instead of failing the job. Spark fixes
+    a cast's mode when a DataFrame is analysed, so the result keeps this behaviour when
+    combined with DataFrames of the caller's session, whose settings are never changed.
+    """
+    name = f"kelpie_lenient_{uuid.uuid4().hex}"
+    df.createOrReplaceGlobalTempView(name)
+    child = df.sparkSession.newSession()
+    child.conf.set("spark.sql.ansi.enabled", "false")
+    child.conf.set("spark.sql.session.timeZone", df.sparkSession.conf.get("spark.sql.session.timeZone"))
+    view = child.table(f"global_temp.{name}")
+    bound = view.select("*")
+    df.sparkSession.catalog.dropGlobalTempView(name)
+    return bound
 
 
 def analyze(df: DataFrame, metrics: Sequence[Metric], by: Sequence[str] = ()) -> DataFrame:

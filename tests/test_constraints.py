@@ -132,3 +132,20 @@ def test_suggest_then_verify_against_sql(spark, sf001):
             expected[(c, "allowed_values")] = bad == 0
     got = {(r["column_name"], r["rule"]): r["passed"] for r in R.suggest_then_verify(spark, sf001).collect()}
     assert got == expected
+
+
+def test_lenient_predicates_leave_session_settings_alone(spark):
+    from pyspark.sql import functions as F
+
+    from kelpie.functions.metrics import lenient
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    # Made-up values: one readable number, one unreadable text.
+    df = spark.createDataFrame([("5",), ("N/A",)], "a string")
+    got = [r[0] for r in lenient(df).select(F.expr("a >= 1")).collect()]
+    assert sorted(got, key=str) == sorted([True, None], key=str)
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
+    if before == "true":
+        # The caller's own session keeps rejecting unreadable text.
+        with pytest.raises(Exception):
+            df.select(F.expr("a >= 1")).collect()
