@@ -58,17 +58,19 @@ def store_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select(*reviews(spark, folder).columns)
 
 
-def quality_report(spark: SparkSession, folder: str, category: str = REPORT_CATEGORY) -> DataFrame:
-    """The eleven-metric quality report over one category partition of the stored reviews.
+def quality_report_from_store(spark: SparkSession, store: str, category: str = REPORT_CATEGORY) -> DataFrame:
+    """The eleven-metric report over one category of a review store partitioned by
+    category. Only that partition is read (a partition filter, so other folders are never
+    opened), and all eleven metrics come from one aggregate over that scan."""
+    partition = scan_partition(spark, store, "product_category", category)
+    return M.metrics_table(partition, quality_report_metrics())
 
-    The reviews are stored partitioned by category, and the report reads only the chosen
-    partition (a partition filter, so other folders are never listed or opened). All
-    eleven metrics come from one aggregate over that scan.
-    """
+
+def quality_report(spark: SparkSession, folder: str, category: str = REPORT_CATEGORY) -> DataFrame:
+    """Store the reviews partitioned by category, then report on one category partition."""
     target = new_area(spark, "reviews-by-category")
     write_partitioned(reviews(spark, folder), target, ["product_category"])
-    partition = scan_partition(spark, target, "product_category", category)
-    return M.metrics_table(partition, quality_report_metrics())
+    return quality_report_from_store(spark, target, category)
 
 
 def quality_report_by_category(spark: SparkSession, folder: str) -> DataFrame:
