@@ -87,19 +87,32 @@ def table_size_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
 def compact(spark: SparkSession, table: str, target_file_bytes: int) -> str:
     """Rewrite a catalog table stored as many small files into files of about the target size.
 
-    The rows are rewritten to a new folder next to the old one in at most
-    ``ceil(bytes / target)`` files. The scan already packs small files into read
-    partitions, and ``coalesce`` merges those without a shuffle. The table is switched with one
+    The rows are rewritten to a new folder next to the old one, in
+    ``ceil(bytes / target)`` files estimated from the old files. The scan already packs
+    small files into read partitions, and ``coalesce`` merges those without a shuffle.
+    Many tiny files carry much per-file overhead, so the rewritten data can be far smaller
+    than the estimate; if it then spans more than ``ceil(new bytes / target) + 1`` files,
+    the (now small) rewrite is rewritten once more with that count and the first rewrite,
+    which this call made, is removed. The table is switched with one
     ``ALTER TABLE ... SET LOCATION``: readers see the old files or the new ones, never a
     mix. The old folder is left in place for whoever wrote it to remove once no reader
     needs it. Returns the new location.
     """
+    from kelpie.workspace import remove_own_folder
+
+    target = max(1, target_file_bytes)
     location = table_location(spark, table)
+    fmt = table_format(spark, table)
     size, _ = table_size_bytes(spark, location)
-    files = max(1, -(-size // max(1, target_file_bytes)))
-    df = spark.table(table)
     new_location = f"{location.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
-    df.coalesce(files).write.format(table_format(spark, table)).save(new_location)
+    spark.table(table).coalesce(max(1, -(-size // target))).write.format(fmt).save(new_location)
+    new_size, new_files = table_size_bytes(spark, new_location)
+    wanted = max(1, -(-new_size // target))
+    if new_files > wanted + 1:
+        first = new_location
+        new_location = f"{location.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
+        spark.read.format(fmt).load(first).coalesce(wanted).write.format(fmt).save(new_location)
+        remove_own_folder(spark, first)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{escape_sql_string(new_location)}'")
     spark.catalog.refreshTable(table)
     return new_location
