@@ -115,19 +115,23 @@ def job_sql_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def last_landing(records: DataFrame) -> DataFrame:
-    """The records of the latest landing (landed_at, then file_name)."""
-    latest = records.agg(F.max(F.struct(*LANDING)).alias("last"))
+def last_landing(records: DataFrame, landings: DataFrame) -> DataFrame:
+    """The records of the latest landing (landed_at, then file_name), taken from the list
+    of landings, so a latest landing with no record gives no rows."""
+    latest = landings.agg(F.max(F.struct(*LANDING)).alias("last"))
+    # One row: broadcasting it is bounded.
     return records.join(
         F.broadcast(latest.select(*[F.col(f"last.{c}").alias(c) for c in LANDING])), list(LANDING)
     )
 
 
-def warehouse_load(records: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+def warehouse_load(
+    records: DataFrame, landings: DataFrame, url: str, table: str, properties: dict[str, str] | None = None
+) -> None:
     """Replace a database table with the landings in order. Each landing replaces the whole
     table, so after the run it holds the last landing's records; only that landing is
     written."""
-    overwrite_jdbc(last_landing(records).select(*LISTING_COLUMNS), url, table, properties)
+    overwrite_jdbc(last_landing(records, landings).select(*LISTING_COLUMNS), url, table, properties)
 
 
 # An in-process Derby database: it lives inside the Spark JVM and opens no port.
@@ -138,7 +142,7 @@ def job_warehouse_load(spark: SparkSession, folder: str, url: str = EMBEDDED_WAR
     """Replace a database table with the landings in order and read it back over JDBC."""
     table = f"LISTINGS_{uuid.uuid4().hex[:10].upper()}"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby:") else {}
-    warehouse_load(scan_csv(spark, folder), url, table, props)
+    warehouse_load(scan_csv(spark, folder), lines(spark, folder), url, table, props)
     out = read_jdbc(spark, url, table, props)
     return out.select(*[F.col(c.upper()).alias(c) if c.upper() in out.columns else F.col(c) for c in LISTING_COLUMNS])
 

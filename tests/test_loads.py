@@ -179,3 +179,18 @@ def test_landing_quality_keeps_header_only_landings(spark, monkeypatch):
     got = {r["file_name"]: r for r in D.landing_quality(spark, "unused").collect()}
     assert got["a.csv"]["records"] == 0 and got["a.csv"]["id_completeness"] is None
     assert got["b.csv"]["records"] == 1 and got["b.csv"]["room_type_compliance"] == 1.0
+
+
+def test_warehouse_load_empty_last_landing(spark, monkeypatch):
+    from datetime import datetime
+
+    from kelpie.sources.landings import LISTING_COLUMNS as COLS
+
+    header = ";".join(COLS)
+    lines = spark.createDataFrame(
+        [("a.csv", datetime(2024, 1, 1), 0, header), ("a.csv", datetime(2024, 1, 1), 1, "1;x"),
+         ("b.csv", datetime(2024, 1, 2), 0, header)],
+        "file_name string, landed_at timestamp_ntz, line_no bigint, line string",
+    )
+    monkeypatch.setattr(D, "lines", lambda spark, folder: lines)
+    assert D.job_warehouse_load(spark, "unused").count() == 0
