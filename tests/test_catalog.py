@@ -34,6 +34,7 @@ def test_every_resolved_type_parses(spark, sf001):
 
 
 def entry_table(spark, location, columns):
+    """A made-up catalog entry for database db, table t, at ``location``."""
     rows = [(i, "db", "t", location, i, name, t) for i, (name, t) in enumerate(columns)]
     return spark.createDataFrame(
         rows,

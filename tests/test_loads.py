@@ -170,6 +170,7 @@ def test_landing_quality_keeps_header_only_landings(spark, monkeypatch):
     from kelpie.sources.landings import LISTING_COLUMNS as COLS
 
     header = ";".join(COLS)
+    # Made-up landed files: one with only a header, one with a single record.
     lines = spark.createDataFrame(
         [("a.csv", datetime(2024, 1, 1), 0, header), ("b.csv", datetime(2024, 1, 1), 0, header),
          ("b.csv", datetime(2024, 1, 1), 1, "1;s;n;h;g;n;Private room;5;1;1;2020-01-01;1;1;1")],
@@ -187,6 +188,7 @@ def test_warehouse_load_empty_last_landing(spark, monkeypatch):
     from kelpie.sources.landings import LISTING_COLUMNS as COLS
 
     header = ";".join(COLS)
+    # Made-up landed files: the later one holds only a header.
     lines = spark.createDataFrame(
         [("a.csv", datetime(2024, 1, 1), 0, header), ("a.csv", datetime(2024, 1, 1), 1, "1;x"),
          ("b.csv", datetime(2024, 1, 2), 0, header)],

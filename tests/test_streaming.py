@@ -21,6 +21,7 @@ HEADER = ";".join(LISTING_COLUMNS)
 
 
 def landing(name, at, records):
+    """Made-up landed file: a header line and the given record lines."""
     return [(name, at, 0, HEADER)] + [(name, at, i + 1, r) for i, r in enumerate(records)]
 
 
@@ -66,6 +67,7 @@ def test_redelivered_upsert_batch_is_skipped(spark, sf001):
 def test_dedupe_keeps_first_arrival_across_batches(spark):
     area = new_area(spark, "dedupe-test")
     schema = "review_id string, v string, ingested_at timestamp_ntz"
+    # Made-up reviews: a repeated id, a null id, a tie on arrival and a later copy.
     spark.createDataFrame(
         [("a", "first", datetime(2024, 1, 1)), ("a", "copy", datetime(2024, 1, 2)), (None, "x", datetime(2024, 1, 1)),
          ("b", "lo", datetime(2024, 1, 1)), ("b", "hi", datetime(2024, 1, 1))],
