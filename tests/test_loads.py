@@ -196,3 +196,28 @@ def test_warehouse_load_empty_last_landing(spark, monkeypatch):
     )
     monkeypatch.setattr(D, "lines", lambda spark, folder: lines)
     assert D.job_warehouse_load(spark, "unused").count() == 0
+
+
+def test_quarantine_matches_brute_force(spark, sf001):
+    import csv
+    import io
+
+    rows = landed(sf001)
+    expected = Counter()
+    for landing in {(fn, la) for fn, la, _, _ in rows}:
+        lines = {no: line for fn, la, no, line in rows if (fn, la) == landing}
+        text = []
+        for no in sorted(lines):
+            line = lines[no][:-1] if lines[no].endswith("\r") else lines[no]
+            text.append(line[1:] if no == 0 and line.startswith("\ufeff") else line)
+        records = [r for r in csv.reader(io.StringIO("\n".join(text), newline=""), delimiter=";") if r][1:]
+        for r in records:
+            if len(r) != 14:
+                expected[(landing[0], landing[1], "field_count", len(r))] += 1
+            elif r[0].strip() == "":
+                expected[(landing[0], landing[1], "missing_id", 14)] += 1
+    got = Counter(
+        (r["file_name"], r["landed_at"], r["reason"], r["field_count"])
+        for r in D.quarantine_bad_records(spark, sf001).collect()
+    )
+    assert got == expected
