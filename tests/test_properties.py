@@ -78,3 +78,33 @@ def test_metrics_do_not_depend_on_partitioning(spark, sf0001):
         return {(r["name"], r["instance"]): round(r["value"], 9) for r in M.metrics_table(frame, R.quality_report_metrics()).collect()}
 
     assert values(df) == values(df.repartition(7)) == values(df.coalesce(1))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["k1", "k2", "k3"]),
+            st.one_of(st.none(), st.integers(0, 3)),
+            st.one_of(st.none(), st.sampled_from(["a", "b", "B", "é", ""])),
+            st.one_of(st.none(), st.integers(-2, 2)),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_winner_per_key_matches_brute_force(spark, rows):
+    from kelpie.operators.keyed import pick_per_key
+
+    df = spark.createDataFrame(rows, "k string, t int, s string, n int")
+    got = {r["k"]: (r["t"], r["s"], r["n"]) for r in pick_per_key(df, ["k"], ["t", "s", "n"]).collect()}
+
+    def order(row):
+        # Greatest wins, null lowest, strings in binary order.
+        return tuple((0,) if v is None else (1, v.encode() if isinstance(v, str) else v) for v in row[1:])
+
+    expected = {}
+    for row in rows:
+        if row[0] not in expected or order(row) > order(expected[row[0]]):
+            expected[row[0]] = row
+    assert got == {k: v[1:] for k, v in expected.items()}
