@@ -112,3 +112,27 @@ def test_landed_tables_match_brute_force(spark, scale):
     rows = duckdb.sql(f"SELECT file_name, landed_at, line_no, line FROM '{path}'").fetchall()
     got = Counter(tuple(r) for r in scan_landings(spark.read.parquet(path)).collect())
     assert got == brute_force(rows)
+
+
+def test_plain_and_multiline_csv_reads(spark):
+    import os
+    import tempfile
+
+    from kelpie.sources.files import read_delimited
+
+    # A made-up CSV file exercising empty fields, quoted separators, short and long
+    # records, a quoted line feed and doubled quotes.
+    folder = tempfile.mkdtemp(prefix="kelpie-csv-")
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('id;a;b\n007;;""\n2;"x;y"; z \n3;short\n4;a;b;extra\n5;"l1\nl2";q\n6;"say ""hi""";q\n')
+    plain = {r["id"]: (r["a"], r["b"]) for r in read_delimited(spark, folder).collect()}
+    assert plain["007"] == (None, None)
+    assert plain["2"] == ("x;y", " z ")
+    assert plain["3"] == ("short", None)
+    assert plain["4"] == ("a", "b")
+    assert "5" in plain and plain["5"][0] != "l1\nl2"
+    assert plain["6"][1] == "q"
+    whole = {r["id"]: (r["a"], r["b"]) for r in read_delimited(spark, folder, multiline=True, escape='"').collect()}
+    assert whole["5"] == ("l1\nl2", "q")
+    assert whole["6"] == ('say "hi"', "q")
+    assert len(whole) == 6
