@@ -136,3 +136,11 @@ def test_plain_and_multiline_csv_reads(spark):
     assert whole["5"] == ("l1\nl2", "q")
     assert whole["6"] == ('say "hi"', "q")
     assert len(whole) == 6
+
+
+def test_lines_are_scanned_once(spark, sf001):
+    df = scan_landings(spark.read.parquet(f"{sf001}/listing_lines.parquet"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1

@@ -221,3 +221,21 @@ def test_quarantine_matches_brute_force(spark, sf001):
         for r in D.quarantine_bad_records(spark, sf001).collect()
     )
     assert got == expected
+
+
+def test_equal_landing_times_stamp_in_file_order(spark):
+    from datetime import datetime
+
+    from kelpie.sources.landings import LISTING_COLUMNS as COLS
+    from kelpie.sources.landings import scan_landings
+
+    header = ";".join(COLS)
+    at = datetime(2024, 3, 1)
+    # Made-up landings arriving at the same instant.
+    lines = spark.createDataFrame(
+        [("b.csv", at, 0, header), ("b.csv", at, 1, "2;y"), ("a.csv", at, 0, header), ("a.csv", at, 1, "1;x")],
+        "file_name string, landed_at timestamp_ntz, line_no bigint, line string",
+    )
+    records = scan_landings(lines)
+    stamped = {r["id"]: r[D.STAMP] for r in D.stamp_by_landing(records, lines).collect()}
+    assert stamped["1"] < stamped["2"]
