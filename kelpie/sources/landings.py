@@ -95,7 +95,6 @@ def landing_records(lines: DataFrame) -> DataFrame:
     chunk = Window.partitionBy(*LANDING, "chunk").orderBy("line_no")
     before = chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = chunk.rowsBetween(Window.unboundedPreceding, 0)
-    whole = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     clean = F.regexp_replace("line", "\r\\z", "")
     clean = F.when(F.col("line_no") == 0, F.regexp_replace(clean, "^\\x{FEFF}", "")).otherwise(clean)
@@ -109,20 +108,17 @@ def landing_records(lines: DataFrame) -> DataFrame:
         .withColumn("copy", F.coalesce(F.lag("line_no").over(chunk) == F.col("line_no"), F.lit(False)))
         .where(~F.col("copy"))
         .withColumn("local_before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
-        # The chunk summary comes from whole-chunk windows over the same shuffled lines.
-        .withColumn("chunk_parity", F.sum("odd").over(whole) % 2)
-        .withColumn("start_even", F.max(F.when(F.col("local_before") == 0, F.col("line_no"))).over(whole))
-        .withColumn("start_odd", F.max(F.when(F.col("local_before") == 1, F.col("line_no"))).over(whole))
-        .withColumn("chunk_head", F.row_number().over(chunk) == 1)
-        .withColumn("chunk_chars", F.max(F.length("line") + F.length("text")).over(whole))
     )
 
-    # One row per chunk. It reads the same columns as the line branch below (hence
-    # ``chunk_chars``), so Spark plans one shuffle of the lines and reuses it for both.
-    per_chunk = staged.where(F.col("chunk_head") & (F.col("chunk_chars") >= 0)).select(
-        *LANDING, "chunk", F.col("chunk_parity").alias("parity"),
-        F.col("start_even").alias("last_start_even"), F.col("start_odd").alias("last_start_odd"),
-    )
+    # One row per chunk, aggregated where the window left the lines (no new exchange). It
+    # reads the same columns as the line branch below (hence ``chars``), so Spark plans one
+    # shuffle of the lines and reuses it for both.
+    per_chunk = staged.groupBy(*LANDING, "chunk").agg(
+        (F.sum("odd") % 2).alias("parity"),
+        F.max(F.when(F.col("local_before") == 0, F.col("line_no"))).alias("last_start_even"),
+        F.max(F.when(F.col("local_before") == 1, F.col("line_no"))).alias("last_start_odd"),
+        F.max(F.length("line") + F.length("text")).alias("chars"),
+    ).where(F.col("chars") >= 0)
     chunks = Window.partitionBy(*LANDING).orderBy("chunk")
     earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = (
@@ -137,8 +133,7 @@ def landing_records(lines: DataFrame) -> DataFrame:
 
     is_start = (F.col("parity_in") + F.col("local_before")) % 2 == 0
     located = (
-        staged.where(F.col("chunk_chars") >= 0)
-        .join(per_chunk, [*LANDING, "chunk"])
+        staged.join(per_chunk, [*LANDING, "chunk"])
         .withColumn("is_start", is_start)
         .withColumn(
             "record_line",
