@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,3 +97,34 @@ def binary_runs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of ``values`` as a binary column; ``counts`` holds the length of each run."""
     offsets = np.concatenate([[0], np.cumsum(counts) * values.itemsize]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+MODULUS = 1 << 64
+BASE = 0x5851F42D4C957F2D
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, bits: int) -> np.ndarray:
+    out = np.ones(1 << bits, np.uint64)
+    for k in range(bits):
+        out[1 << k : 2 << k] = out[: 1 << k] * np.uint64(pow(base, 1 << k, MODULUS))
+    return out
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values, so that all bits of the result depend on all bits of the value."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[starts:ends]`` for many runs of bytes at once, which may overlap.
+
+    Differences of one running polynomial sum; each is moved to a common power by the inverse
+    of its base, so equal runs have equal hashes wherever they lie.
+    """
+    bits = max(16, int(len(data)).bit_length())
+    symbols = mixed(np.arange(1, 257, dtype=np.uint64))[data]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(BASE, bits)[: len(data)], dtype=np.uint64)])
+    return mixed((total[ends] - total[starts]) * _powers(pow(BASE, -1, MODULUS), bits)[starts])
