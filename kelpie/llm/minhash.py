@@ -27,7 +27,7 @@ BINS = 256
 BITS = 4
 SHINGLE_WORDS = 5
 # Bins that an empty bin probes one by one; after them it takes the filled bin of least hash.
-PROBES = 6
+PROBES = 16
 PER_LONG = 64 // BITS
 # Hashes are cut to 63 bits, so that they sort by bin.
 BIN_SHIFT = 63 - (BINS - 1).bit_length()
@@ -69,7 +69,8 @@ def densified(minima: Column) -> Column:
         def one(h: Column, i: Column) -> Column:
             probed = [filled(F.get(every, F.get(table, i))) for table in tables]
             rest = F.array_min(F.transform(F.filter(every, lambda x: filled(x).isNotNull()), lambda x: F.struct(F.xxhash64(i, F.shiftright(x, BIN_SHIFT)).alias("o"), x.alias("h"))))
-            return F.coalesce(filled(h), *probed, rest["h"])
+            # A borrowed hash is mixed with its bin, or all bins of a short text would agree by one chance.
+            return F.coalesce(filled(h), F.xxhash64(F.coalesce(*probed, rest["h"]), i))
 
         return F.transform(every, one)
 
@@ -125,27 +126,29 @@ def _range_of(number: Column, cuts: list[int]) -> Column:
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of the ``columns`` of the document that follows in descending ``doc_id``.
+    """Add ``next_<column>`` of the document that follows in descending ``doc_id``.
 
     The first document follows the last. Those with the same id are ordered by their text, and
     those without id come last. Ids are cut into ranges at approximate quantiles and each range
-    is sorted by itself; its last document is then joined to the first of the next range.
+    is sorted by itself, behind it a copy of the first document of the next range.
     """
     ranges = min(MAX_RANGES, docs.count() // RANGE_ROWS + 1)
     shares = [i / ranges for i in range(1, ranges)]
     cuts = docs.agg(F.percentile_approx("doc_id", shares, 100_000)).first()[0] if shares else []
     placed = docs.withColumn("_range", _range_of(F.col("doc_id"), sorted(set(cuts or []))))
-    used = sorted((r[0] for r in placed.select("_range").distinct().collect()), reverse=True)
-    before = {after: first for first, after in zip(used, used[1:] + used[:1])}
-    order = Window.partitionBy("_range").orderBy(F.col("doc_id").desc_nulls_last(), "text")
-    # The same columns everywhere, so that all three readings share one shuffle.
-    sorted_docs = placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).withColumn("_at", F.row_number().over(order))
-    firsts = sorted_docs.where("_at = 1").select(F.struct(*columns).alias("next"), F.col("_range").alias("_first"))
-    earlier = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else F.lit(None).cast("map<int,int>")
-    firsts = firsts.select("next", earlier[F.col("_first")].alias("_range"))
-    inner = sorted_docs.where("next is not null").drop("_range", "_at")
-    last = sorted_docs.where("next is null").drop("next", "_at").join(firsts, "_range").drop("_range")
-    return inner.unionByName(last)
+    highest = {r[0]: r[1] for r in placed.groupBy("_range").agg(F.max("doc_id")).collect()}
+    if not highest:
+        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+    used = sorted(highest, reverse=True)
+    before = F.create_map(*[F.lit(x) for first, after in zip(used, used[1:] + used[:1]) for x in (after, first)])
+    tops = [i for i in highest.values() if i is not None]
+    first = placed.where(F.col("doc_id").isin(tops) | (F.lit(-1 in highest) & F.col("doc_id").isNull()))
+    copies = first.groupBy("_range").agg(F.min(F.struct("text", *[c for c in columns if c != "text"])).alias("f"))
+    copies = copies.select(before[F.col("_range")].alias("_range"), "f.*", F.lit(True).alias("_copy"))
+    order = Window.partitionBy("_range").orderBy("_copy", F.col("doc_id").desc_nulls_last(), "text")
+    every = placed.withColumn("_copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
+    followed = every.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+    return followed.where(~F.col("_copy")).drop("_range", "_copy")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,9 +159,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder, "doc_id", "text").withColumn("bits", fingerprint(F.col("text")))
     n_chars = F.char_length("text")
     third = F.floor(n_chars / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next.text", F.lit(1), third))
-    found = with_next(docs, ["text", "bits"]).select("doc_id", n_chars.cast("long").alias("n_chars"), "bits", "next.bits", edited.alias("edited"))
-    found = found.toDF("doc_id", "n_chars", "bits", "next_bits", "edited").withColumn("edited_bits", fingerprint(F.col("edited")))
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next_text", F.lit(1), third))
+    found = with_next(docs, ["text", "bits"]).select("doc_id", n_chars.cast("long").alias("n_chars"), "bits", "next_bits", edited.alias("edited"))
+    found = found.withColumn("edited_bits", fingerprint(F.col("edited")))
     return found.select(
         "doc_id",
         "n_chars",

@@ -44,6 +44,6 @@ def test_next_document_across_ranges(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"t{n}") for n, i in enumerate(ids)], "doc_id long, text string")
     order = sorted(docs.collect(), key=lambda r: (r.doc_id is None, -(r.doc_id or 0), r.text))
     expected = {r.text: n.text for r, n in zip(order, order[1:] + order[:1])}
-    assert {r.text: r.next.text for r in minhash.with_next(docs, ["text"]).collect()} == expected
+    assert {r.text: r.next_text for r in minhash.with_next(docs, ["text"]).collect()} == expected
     assert minhash.with_next(docs.limit(0), ["text"]).count() == 0
-    assert [r.next.text for r in minhash.with_next(docs.where("text = 't3'"), ["text"]).collect()] == ["t3"]
+    assert [r.next_text for r in minhash.with_next(docs.where("text = 't3'"), ["text"]).collect()] == ["t3"]
