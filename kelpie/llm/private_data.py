@@ -168,6 +168,28 @@ def private_spans(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "base", in_order(F.concat("base", more)).alias("spans"))
 
 
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with every span of personal data replaced by its kind, such as ``<EMAIL>``.
+
+    Spans are joined to the texts they were found in, which only texts with spans need.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    found = private_spans(keyed.select(F.col("_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
+    in_text = F.array_sort("spans", lambda a, b: (a["start"] - b["start"]).cast("int"))
+    found = found.select(F.col("doc_id").alias("_key"), in_text.alias("_spans")).dropDuplicates(["_key"])
+
+    def add(state: Column, span: Column) -> Column:
+        apart = span["start"] >= state["at"]
+        gap = F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
+        sign = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.when(apart, F.concat(state["out"], gap, sign)).otherwise(state["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.char_length("text")))
+    cleaned = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, add, rest))
+    return keyed.join(found, "_key", "left").withColumn("text", cleaned).select(*docs.columns)
+
+
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the personal data in every stored document."""
     found = private_spans(read_documents(spark, folder, "doc_id", "text"))

@@ -48,15 +48,17 @@ def simhash(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed long) of every document."""
+    """``doc_id``, ``digest`` of the text and ``fingerprint`` (both signed longs) of every document."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             found = pa.array([simhash(t or b"", words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("digest"), found]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(fingerprint, "doc_id long, fingerprint long")
+    numbered = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+    return numbered.mapInArrow(fingerprint, "doc_id long, digest long, fingerprint long")
 
 
 def masks(bits: range, count: int) -> list[int]:
@@ -104,20 +106,33 @@ def near_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``, the least ``doc_id`` that links reach, of every document."""
+    """The ``fingerprint`` and group of every document.
+
+    ``component_id`` is the least ``doc_id`` that links reach. The document to keep of a group
+    has this id, and its text the digest ``kept_digest``; ``digest`` is the document's own.
+    """
     found = cut_lineage(fingerprints(docs, words))
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    distinct = found.groupBy("fingerprint").agg(F.min(order).alias("first"))
     parts = connected_components(near_links(distinct.select("fingerprint"), distance))
     rooted = distinct.join(parts, distinct["fingerprint"] == parts["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return found.join(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    groups = rooted.join(least, "root").select("fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.digest").alias("kept_digest"))
+    return found.join(groups, "fingerprint").select("doc_id", "digest", "fingerprint", "component_id", "kept_digest")
+
+
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """The documents of least ``doc_id`` of every group of near duplicates, with all their columns."""
+    groups = near_duplicates(docs, words, distance)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("kept_digest"))
+    kept = groups.where(is_first).select(F.struct("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    keyed = docs.withColumn("_id", F.struct(F.col("doc_id").cast("long").alias("doc_id"))).withColumn("_digest", F.xxhash64("text"))
+    return keyed.join(kept, ["_id", "_digest"]).dropDuplicates(["_id", "_digest"]).drop("_id", "_digest")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash and the near-duplicate group of every stored document."""
     groups = near_duplicates(read_documents(spark, folder, "doc_id", "text"))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -118,13 +118,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[starts:ends]`` for many runs of bytes at once, which may overlap.
+class RunHasher:
+    """64-bit hashes of many runs of bytes of ``data`` at once, which may overlap.
 
     Differences of one running polynomial sum; each is moved to a common power by the inverse
     of its base, so equal runs have equal hashes wherever they lie.
     """
-    bits = max(16, int(len(data)).bit_length())
-    symbols = mixed(np.arange(1, 257, dtype=np.uint64))[data]
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(BASE, bits)[: len(data)], dtype=np.uint64)])
-    return mixed((total[ends] - total[starts]) * _powers(pow(BASE, -1, MODULUS), bits)[starts])
+
+    def __init__(self, data: np.ndarray):
+        bits = max(16, int(len(data)).bit_length())
+        symbols = mixed(np.arange(1, 257, dtype=np.uint64))[data]
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(BASE, bits)[: len(data)], dtype=np.uint64)])
+        self.back = _powers(pow(BASE, -1, MODULUS), bits)
+
+    def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
+
+    def every(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each position on."""
+        return mixed((self.total[length:] - self.total[:-length]) * self.back[: len(self.total) - length])
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return RunHasher(data).runs(starts, ends)
