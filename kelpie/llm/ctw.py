@@ -77,7 +77,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, read = np.zeros(CONTEXTS * 256, np.int64), 0
-        for batch in slices(batches, limit=16 << 20):
+        for batch in slices(batches):
             texts = [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             cells += np.bincount(byte_cells(texts), minlength=len(cells))
             words, n = np.unique(word_numbers(texts)[0].view(np.int64), return_counts=True)
@@ -108,26 +108,32 @@ def _decisions(counts: np.ndarray) -> np.ndarray:
     return out[:, :, 1:]
 
 
+def _weigh(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the node above the contexts ``counts``: the log probability of its data, weighted over
+    all depths below it, and the probability of a one at each decision in each context."""
+    if not counts.any():
+        return np.zeros(255), np.full((len(counts), 255), 0.5)
+    a, b = _decisions(counts.sum(0, keepdims=True))[:, 0]
+    own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+    one = (b + 0.5) / (a + b + 1)
+    if len(counts) == 1:
+        return own, one[None]
+    children, ones = zip(*(_weigh(part) for part in np.split(counts, CLASSES)))
+    weighted = np.logaddexp(own, sum(children)) - np.log(2)
+    share = np.exp(own - np.log(2) - weighted)
+    return weighted, share * one + (1 - share) * np.concatenate(ones)
+
+
 def weighted_log_probabilities(counts: np.ndarray) -> np.ndarray:
     """Log10 probability of every byte in every context, from its counts ``[context, byte]``."""
-    levels = [_decisions(counts.astype(float))]
-    for _ in range(DEPTH):
-        levels.append(levels[-1].reshape(2, -1, CLASSES, 255).sum(2))
-    own = [_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi) for a, b in levels]
-    weighted, stay = own[0], []
-    for level in own[1:]:
-        children = weighted.reshape(-1, CLASSES, 255).sum(1)
-        weighted = np.logaddexp(level, children) - np.log(2)
-        stay.append(np.exp(level - np.log(2) - weighted))
-    one = (levels[0][1] + 0.5) / (levels[0].sum(0) + 1)
-    for (a, b), share in zip(levels[1:], stay):
-        times = len(one) // len(a)
-        one = np.repeat(share * (b + 0.5) / (a + b + 1), times, axis=0) + np.repeat(1 - share, times, axis=0) * one
-    out = np.zeros((len(counts), 1))
-    for width in (1, 2, 4, 8, 16, 32, 64, 128):
-        p = one[:, width - 1 : 2 * width - 1]
-        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], 2).reshape(len(counts), -1)
-    return out.astype(np.float32)
+    ones, tables = _weigh(counts)[1], []
+    for part in np.split(ones, CLASSES):
+        out = np.zeros((len(part), 1))
+        for width in (1, 2, 4, 8, 16, 32, 64, 128):
+            p = part[:, width - 1 : 2 * width - 1]
+            out = np.stack([out + np.log10(1 - p), out + np.log10(p)], 2).reshape(len(part), -1)
+        tables.append(out.astype(np.float32))
+    return np.concatenate(tables)
 
 
 def learn_table(counts: DataFrame) -> np.ndarray:
