@@ -96,7 +96,7 @@ def mutual_information(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     cy = joint.groupBy("pair", "y").agg(F.sum("c").alias("cy"))
     n = joint.groupBy("pair").agg(F.sum("c").alias("n"))
     joint = joint.join(cx, ["pair", "x"]).join(cy, ["pair", "y"]).join(F.broadcast(n), "pair")
-    term = (F.col("c") / F.col("n")) * F.ln(F.col("c") * F.col("n") / (F.col("cx") * F.col("cy")))
+    term = (F.col("c") / F.col("n")) * F.ln((F.col("c") / F.col("cx")) * (F.col("n") / F.col("cy")))
     per_pair = joint.groupBy("pair").agg(F.sum(term).alias("value"))
     return per_pair.select(
         F.lit("Multicolumn").alias("entity"),

@@ -121,7 +121,9 @@ def compliance(label: str, predicate: str) -> Metric:
 
 def pattern_match(column: str, pattern: str) -> Metric:
     """Share of all rows whose value fully matches a Java regular expression."""
-    whole = pattern if pattern.startswith("^") else f"^(?:{pattern})$"
+    # Unlike "$", "\\z" does not accept a line feed at the end of the value.
+    open_end = pattern.removesuffix("$") if not pattern.endswith("\\$") else pattern
+    whole = f"^(?:{open_end.removeprefix('^')})\\z"
     return rule_share(column, F.col(column).rlike(whole), name="PatternMatch")
 
 

@@ -103,8 +103,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 # Classes of a string value, tested in this order; anything else is "other".
-INTEGRAL_PATTERN = "^[+-]?[0-9]+$"
-FRACTIONAL_PATTERN = "^[+-]?([0-9]+\\.[0-9]*|\\.[0-9]+)$"
+INTEGRAL_PATTERN = "^[+-]?[0-9]+\\z"
+FRACTIONAL_PATTERN = "^[+-]?([0-9]+\\.[0-9]*|\\.[0-9]+)\\z"
 BOOLEAN_VALUES = ("true", "false")
 
 

@@ -55,7 +55,9 @@ def store_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Store the reviews partitioned by product_category and read the stored table back."""
     target = new_area(spark, "reviews-by-category")
     write_partitioned(reviews(spark, folder), target, ["product_category"])
-    return spark.read.parquet(target).select(*reviews(spark, folder).columns)
+    stored = reviews(spark, folder)
+    # With their schema, so that Spark does not guess the type of the partition values.
+    return spark.read.schema(stored.schema).parquet(target).select(*stored.columns)
 
 
 def quality_report_from_store(spark: SparkSession, store: str, category: str = REPORT_CATEGORY) -> DataFrame:

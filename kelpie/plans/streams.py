@@ -88,8 +88,8 @@ def stream_late_review_split(spark: SparkSession, folder: str) -> DataFrame:
     area = new_area(spark, "stream-late")
     columns = read_table(spark, folder, "reviews").columns
 
-    def late_rows(batch: DataFrame, epoch_id: int) -> None:
-        S.write_epoch(batch.where(is_late()).select(*columns), f"{area}/late", epoch_id)
+    def late_rows(batch: DataFrame, epoch: S.Epoch) -> None:
+        S.write_epoch(batch.where(is_late()).select(*columns), f"{area}/late", epoch)
 
     for _ in range(2):
         S.run_until_caught_up(_stream(spark, folder, "reviews"), f"{area}/late-checkpoint", late_rows)

@@ -3,11 +3,15 @@
 Every query reads files with Structured Streaming's file source, keeps its progress in a
 checkpoint folder under the shared root, and writes each micro-batch idempotently:
 
-- appends go to a folder named after the micro-batch (``epoch=<id>``) written with
-  ``overwrite``, so a batch re-run after a failure replaces its own output and nothing
-  else; readers take the table as the union of its epoch folders;
-- keyed upserts rewrite the touched key buckets and then record the micro-batch in the
-  table's properties; a re-delivered micro-batch at or below it is skipped.
+- appends go to a folder named after the stream and its micro-batch
+  (``stream=<id>/epoch=<number>``) written with ``overwrite``, so a batch re-run after a
+  failure replaces its own output and nothing else; readers take the table as the union of
+  these folders, and several streams can write to one table;
+- keyed upserts rewrite the touched key buckets and then record the stream's micro-batch in
+  the table's properties; a re-delivered micro-batch at or below it is skipped.
+
+A stream's id is that of its checkpoint, so it outlives restarts, and a new checkpoint,
+whose micro-batches count from zero again, is a new stream.
 
 Stateful metrics use Spark's streaming aggregation (state kept in the checkpoint), with
 the complete result written per micro-batch.
@@ -16,6 +20,8 @@ the complete result written per micro-batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +33,14 @@ from kelpie.operators.keyed_table import KeyedTable, reject_null_keys
 from kelpie.sources.landings import LISTING_COLUMNS, scan_landings
 
 STAMP = "last_upd_timestamp"
-EPOCH = "epoch"
+STREAM, EPOCH = "stream", "epoch"
+
+
+class Epoch(NamedTuple):
+    """One micro-batch: the id of its stream and its number there."""
+
+    stream: str
+    number: int
 
 
 def table_glob(folder: str, table: str) -> str:
@@ -48,23 +61,25 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
 
 
 def run_until_caught_up(
-    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, Epoch], None], output_mode: str = "append"
 ) -> None:
     """Process everything available now, then stop; progress is saved in ``checkpoint`` so
     the next run resumes after the last committed micro-batch."""
+    started: Future[str] = Future()  # the id is known once the query has started
     query: StreamingQuery = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handler)
+        .foreachBatch(lambda batch, number: handler(batch, Epoch(started.result(), number)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    started.set_result(query.id)
     query.awaitTermination()
 
 
-def write_epoch(df: DataFrame, target: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, target: str, epoch: Epoch) -> None:
     """Write one micro-batch's rows under its own epoch folder, replacing a partial earlier try."""
-    df.write.mode("overwrite").parquet(f"{target}/{EPOCH}={epoch_id}")
+    df.write.mode("overwrite").parquet(f"{target}/{STREAM}={epoch.stream}/{EPOCH}={epoch.number}")
 
 
 def read_epochs(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
@@ -79,9 +94,9 @@ def append_landings(lines: DataFrame, target: str, checkpoint: str) -> None:
     written. A landing's lines arrive together, as one landed file.
     """
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+    def handle(batch: DataFrame, epoch: Epoch) -> None:
         rows = scan_landings(batch).withColumn(STAMP, F.current_timestamp())
-        write_epoch(rows, target, epoch_id)
+        write_epoch(rows, target, epoch)
 
     run_until_caught_up(lines, checkpoint, handle)
 
@@ -91,17 +106,17 @@ def upsert_batches(updates: DataFrame, table: KeyedTable, checkpoint: str, order
 
     Within a micro-batch, each id keeps its row from the greatest batch, then ``order``;
     it replaces the stored row or is inserted, stamped with the micro-batch's write time.
-    The table records the last micro-batch it applied, and a re-delivered micro-batch at or
+    The table records the last micro-batch it applied of this stream, and a re-delivered micro-batch at or
     below it is skipped, so a restart never applies a batch twice.
     """
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id <= table.applied_batch():
+    def handle(batch: DataFrame, epoch: Epoch) -> None:
+        if epoch.number <= table.applied_batch(epoch.stream):
             return
         rows = reject_null_keys(batch, ["id"])
         won = keyed.pick_per_key(rows, ["id"], order)
         table.upsert(won.select(*LISTING_COLUMNS, F.current_timestamp().alias(STAMP)))
-        table.mark_applied(epoch_id)
+        table.mark_applied(*epoch)
 
     run_until_caught_up(updates, checkpoint, handle)
 
@@ -127,9 +142,9 @@ def dedupe_first_arrival(rows: DataFrame, key: str, arrival: str, target: str, c
         F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch"), best.alias("_best")
     )
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+    def handle(batch: DataFrame, epoch: Epoch) -> None:
         new = batch.where(F.col("_first_batch") == F.col("_last_batch"))
-        write_epoch(new.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns]), target, epoch_id)
+        write_epoch(new.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns]), target, epoch)
 
     run_until_caught_up(per_key, checkpoint, handle, output_mode="update")
 
@@ -137,8 +152,8 @@ def dedupe_first_arrival(rows: DataFrame, key: str, arrival: str, target: str, c
 def complete_results(aggregated: DataFrame, target: str, checkpoint: str) -> None:
     """Run a streaming aggregation in complete mode, writing the full result per micro-batch."""
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, target, epoch_id)
+    def handle(batch: DataFrame, epoch: Epoch) -> None:
+        write_epoch(batch, target, epoch)
 
     run_until_caught_up(aggregated, checkpoint, handle, output_mode="complete")
 
@@ -146,10 +161,11 @@ def complete_results(aggregated: DataFrame, target: str, checkpoint: str) -> Non
 def latest_epoch(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     """The result written by the last micro-batch of a complete-mode query.
 
-    The last epoch is found from the file listing alone (the ``binaryFile`` source lists
-    files and their partition folders without opening them), and only that epoch's folder
-    is then read, through a partition filter.
+    That is the one written last, whichever stream wrote it. It is found from the file
+    listing alone (the ``binaryFile`` source lists files and their partition folders without
+    opening them), and only its folder is then read, through a partition filter.
     """
     listed = spark.read.format("binaryFile").load(target)
-    last = listed.agg(F.max(EPOCH).alias("last")).first()["last"]
-    return spark.read.parquet(target).where(F.col(EPOCH) == F.lit(last)).select(*columns)
+    last = listed.agg(F.max(F.struct("modificationTime", EPOCH, STREAM)).alias("last")).first()["last"]
+    written = (F.col(STREAM) == F.lit(last[STREAM])) & (F.col(EPOCH) == F.lit(last[EPOCH]))
+    return spark.read.parquet(target).where(written).select(*columns)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
 from kelpie.functions.ordering import with_ordinal
@@ -190,3 +192,20 @@ def test_failed_upsert_leaves_table_readable(spark):
         with pytest.raises(Exception):
             table.upsert(broken)
         assert sorted(tuple(r) for r in table.read().collect()) == [("1", "a"), ("2", "b")]
+
+
+def test_reopened_table_keeps_its_buckets_and_few_files(spark):
+    from kelpie.operators.keyed_table import BUCKET, BucketedKeyedTable
+    from kelpie.workspace import new_area
+
+    name, area = f"t_{uuid.uuid4().hex[:8]}", new_area(spark, "reopened")
+    rows = spark.range(0, 50, 1, 8).selectExpr("cast(id as string) id", "'old' v")
+    BucketedKeyedTable.create_bucketed(spark, name, area, ["id"], rows, 10)
+    assert len(spark.table(name).inputFiles()) <= 10
+    BucketedKeyedTable.open(spark, name).upsert(rows.where("id < 40").withColumn("v", F.lit("new")))
+    stored = spark.table(name)
+    assert stored.count() == stored.select("id").distinct().count() == 50 and stored.where("v = 'new'").count() == 40
+    assert len(stored.inputFiles()) <= 10 and stored.select(BUCKET).distinct().count() <= 10
+    for wrong in (rows.union(rows), rows.selectExpr("nullif(id, '7') id", "v")):
+        with pytest.raises(ValueError):
+            BucketedKeyedTable.create_bucketed(spark, f"{name}_bad", area, ["id"], wrong, 10)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections import Counter
 from datetime import datetime
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from kelpie.operators.keyed_table import BucketedKeyedTable
 from kelpie.plans import streams as St
-from kelpie.plans.listings import VALUE_COLUMNS
 from kelpie.sources.landings import LISTING_COLUMNS, scan_landings
 from kelpie.streaming import loads as S
 from kelpie.workspace import new_area
@@ -47,21 +47,42 @@ def test_append_stream_exactly_once_across_restarts(spark):
     assert stamps[datetime(2024, 1, 1)] < stamps[datetime(2024, 1, 2)]
 
 
-def test_redelivered_upsert_batch_is_skipped(spark, sf001):
-    snap = St.read_table(spark, sf001, "listing_snapshot").select(
-        *LISTING_COLUMNS, F.col(S.STAMP).cast("timestamp").alias(S.STAMP)
-    )
+def test_redelivered_upsert_batch_is_skipped(spark):
     area = new_area(spark, "stream-upsert-test")
-    table = BucketedKeyedTable.create_bucketed(spark, f"t_{uuid.uuid4().hex[:8]}", f"{area}/table", ["id"], snap, 8)
-    order = ["batch_id", "extracted_at", *VALUE_COLUMNS]
-    updates = St.read_table(spark, sf001, "listing_updates")
-    stream = S.file_stream(spark, S.table_glob(sf001, "listing_updates"), updates.schema)
-    S.upsert_batches(stream, table, f"{area}/ck-1", order)
-    after_first = Counter(tuple(r) for r in table.read().collect())
-    # A fresh checkpoint replays micro-batch 0, as after a crash between the table switch
-    # and the checkpoint commit: the table already carries that batch, so nothing changes.
-    S.upsert_batches(stream, table, f"{area}/ck-2", order)
-    assert Counter(tuple(r) for r in table.read().collect()) == after_first
+    blank = {c: None for c in LISTING_COLUMNS}
+    schema = ", ".join(f"{c} string" for c in LISTING_COLUMNS)
+    stored = [{**blank, "id": str(i), "name": "old"} for i in range(50)]
+    rows = spark.createDataFrame(stored, schema).withColumn(S.STAMP, F.current_timestamp())
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    BucketedKeyedTable.create_bucketed(spark, name, f"{area}/table", ["id"], rows, 3)
+
+    def run(stream: str, value: str, ids: range) -> dict[str, str]:
+        """Upsert from a stream of its own, and the table's names after it."""
+        updates = spark.createDataFrame([{**blank, "id": str(i), "name": value} for i in ids], schema).withColumn("batch_id", F.lit(1))
+        if not os.path.exists(f"{area}/{stream}".removeprefix("file:")):
+            updates.coalesce(1).write.parquet(f"{area}/{stream}/1")
+        table = BucketedKeyedTable.open(spark, name)
+        S.upsert_batches(S.file_stream(spark, f"{area}/{stream}/*", updates.schema), table, f"{area}/{stream}-ck", ["batch_id"])
+        return {r["id"]: r["name"] for r in table.read().collect()}
+
+    first = run("a", "a", range(40, 60))
+    assert len(first) == 60 and first["45"] == "a"
+    # Another stream counts its micro-batches from zero too, and is applied.
+    both = run("b", "b", range(45, 50))
+    assert len(both) == 60 and both["45"] == "b" and both["44"] == "a"
+    # Stopped between the table's switch and the commit: the first stream's batch comes again.
+    os.remove(f"{area}/a-ck/commits/0".removeprefix("file:"))
+    assert run("a", "a", range(40, 60)) == both
+
+
+def test_two_streams_append_to_one_target(spark):
+    area = new_area(spark, "stream-append-two")
+    for name in ("a", "b"):
+        spark.createDataFrame([(name,)], "k string").coalesce(1).write.parquet(f"{area}/{name}/1")
+        stream = S.file_stream(spark, f"{area}/{name}/*", spark.createDataFrame([], "k string").schema)
+        S.run_until_caught_up(stream, f"{area}/{name}-ck", lambda b, e: S.write_epoch(b, f"{area}/target", e))
+        assert [r["k"] for r in S.latest_epoch(spark, f"{area}/target", ["k"]).collect()] == [name]
+    assert sorted(r["k"] for r in S.read_epochs(spark, f"{area}/target", ["k"]).collect()) == ["a", "b"]
 
 
 def test_dedupe_keeps_first_arrival_across_batches(spark):
