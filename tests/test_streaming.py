@@ -71,7 +71,8 @@ def test_redelivered_upsert_batch_is_skipped(spark):
     both = run("b", "b", range(45, 50))
     assert len(both) == 60 and both["45"] == "b" and both["44"] == "a"
     # Stopped between the table's switch and the commit: the first stream's batch comes again.
-    os.remove(f"{area}/a-ck/commits/0".removeprefix("file:"))
+    for committed in ("0", ".0.crc"):
+        os.remove(f"{area}/a-ck/commits/{committed}".removeprefix("file:"))
     assert run("a", "a", range(40, 60)) == both
 
 
