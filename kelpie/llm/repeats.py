@@ -30,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelpie.llm.texts import RunHasher, mixed, read_documents, slices
+from kelpie.workspace import new_area
 
 REPEAT_BYTES = 200
-# Contexts of one prefix that a task compares at once. Those of more common prefixes are
-# compared by shuffling the rank of each string instead.
-GROUP_ROWS = 10_000
+# Contexts that a task compares at once, and the most of one prefix. Those of more common
+# prefixes are compared by shuffling the rank of each string instead.
+BATCH_ROWS = 8_000
+GROUP_ROWS = 30_000
 KEY = ["_key", "_size"]
 
 
@@ -98,6 +100,15 @@ def string_ranks(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray,
     return rank, place, row, start
 
 
+def all_string_ranks(table: pa.Table, length: int) -> list[np.ndarray]:
+    """``string_ranks`` of a table of any size, whose bytes are hashed in small parts."""
+    found = []
+    for first in range(0, table.num_rows, 1000):
+        rank, place, row, start = string_ranks(table.slice(first, 1000), length)
+        found.append((rank, place, row + first, start))
+    return [np.concatenate(x) for x in zip(*found)]
+
+
 def whole_runs(batches: Iterator[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows that hold all rows of each value of a column the input is sorted by."""
     held: list[pa.RecordBatch] = []
@@ -118,8 +129,8 @@ def strings_within_groups(contexts: DataFrame, length: int) -> DataFrame:
     """Repeated strings among contexts of the same ``rank``, as spans of their texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "rank", GROUP_ROWS):
-            rank, place, row, start = string_ranks(table, length)
+        for table in whole_runs(batches, "rank", BATCH_ROWS):
+            rank, place, row, start = all_string_ranks(table, length)
             order = np.argsort(rank)
             edges = np.flatnonzero(np.diff(rank[order], prepend=~rank[order[:1]]))
             repeated = np.minimum.reduceat(place[order], edges) != np.maximum.reduceat(place[order], edges)
@@ -150,8 +161,9 @@ def strings_across_tasks(contexts: DataFrame, length: int) -> DataFrame:
     return strings.join(repeated, "rank").select(*KEY, "start", (F.col("start") + length).alias("end"))
 
 
-def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``spans`` (start and end in bytes) that repeated strings cover, by the ``KEY`` of a text."""
+def mark_positions(docs: DataFrame, length: int) -> DataFrame:
+    """For each text, by ``KEY``: the spans ``copied`` around sampled positions that agree in all
+    bytes with others, and the ``places`` of those that agree with others in their prefix only."""
     reach = length - length // 2
     same_rank, same_bytes = Window.partitionBy("rank"), Window.partitionBy("rank", "around").orderBy("around")
     before, after = (f(F.lit(True)).over(same_bytes).isNotNull() for f in (F.lag, F.lead))
@@ -160,21 +172,42 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         .withColumn("differ", F.min("around").over(same_rank) != F.max("around").over(same_rank))
         .withColumn("common", F.count("*").over(same_rank) > GROUP_ROWS)
         .withColumn("copied", before | after)
-        .withColumn("later", before)
-        .withColumn("first", F.greatest(F.col("at") - reach, F.lit(0)))
-        .withColumn("last", F.least(F.col("at") + length, F.col("_size")))
+        # One of each set of equal surroundings is compared with the different ones of its rank.
+        .withColumn("open", F.col("differ") & ~before)
+        .where("copied or open")
+        .withColumn("start", F.greatest(F.col("at") - reach, F.lit(0)))
+        .withColumn("end", F.least(F.col("at") + length, F.col("_size")))
+    )
+    return ranked.groupBy(*KEY).agg(
+        F.collect_set(F.when(F.col("copied"), F.struct("start", "end"))).alias("copied"),
+        F.collect_set(F.when(F.col("open"), F.struct("start", "end", "rank", "common"))).alias("places"),
     )
-    copied = ranked.where("copied").select(*KEY, F.col("first").alias("start"), F.col("last").alias("end"))
-    # One of each set of equal surroundings is compared with the different ones of its rank.
-    places = ranked.where("differ and not later").groupBy(*KEY).agg(F.collect_set(F.struct("first", "last", "rank", "common")).alias("places"))
+
+
+def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """``spans`` (start and end in bytes) that repeated strings cover, by the ``KEY`` of a text."""
+    spark, area = docs.sparkSession, new_area(docs.sparkSession, "repeats")
+    mark_positions(docs, length).write.parquet(area)
+    marks = spark.read.parquet(area)
     cut = lambda p: F.struct(
-        p["rank"].alias("rank"), p["common"].alias("common"), p["first"].alias("first"),
-        F.substring(F.col("text").cast("binary"), (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int")).alias("bytes"),
+        p["rank"].alias("rank"), p["start"].alias("first"),
+        F.substring(F.col("text").cast("binary"), (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")).alias("bytes"),
     )
-    contexts = docs.select(*KEY, "text").join(places, KEY).select(*KEY, F.explode(F.transform("places", cut)).alias("c")).select(*KEY, "c.*")
-    ends = strings_within_groups(contexts.where("not common").drop("common"), length)
-    ends = ends.union(strings_across_tasks(contexts.where("common").drop("common"), length))
-    return copied.union(ends).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+    def contexts(common: bool) -> DataFrame:
+        """The bytes around open places. All columns of ``docs`` stay, so that this join and the
+        one that removes the spans share one shuffle of the texts."""
+        wanted = marks.select(*KEY, F.filter("places", lambda p: p["common"] == common).alias("_places")).where(F.size("_places") > 0)
+        others = [c for c in docs.columns if c not in (*KEY, "text")]
+        joined = docs.join(wanted, KEY).select(*KEY, F.struct(F.lit(0), *others).alias("others"), F.explode(F.transform("_places", cut)).alias("c"))
+        return joined.select(*KEY, "others", "c.*")
+
+    ends = strings_within_groups(contexts(False), length)
+    if marks.where(F.exists("places", lambda p: p["common"])).head(1):
+        ends = ends.union(strings_across_tasks(contexts(True), length))
+    ends = ends.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("ends"))
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    return marks.join(ends, KEY, "left").select(*KEY, F.concat("copied", F.coalesce("ends", none)).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -204,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             out = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*columns, *out], names=[*(n for n in batch.schema.names if n != "spans"), *added])
 
-    marked = keyed.join(repeated_spans(keyed.select(*KEY, "text"), length), KEY, "left").drop(*KEY)
+    marked = keyed.join(repeated_spans(keyed, length), KEY, "left").drop(*KEY)
     schema = marked.drop("spans").schema.simpleString()[7:-1]
     return marked.mapInArrow(remove, f"{schema},kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint")
 
