@@ -77,7 +77,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, read = np.zeros(CONTEXTS * 256, np.int64), 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=4 << 20):
             texts = [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             cells += np.bincount(byte_cells(texts), minlength=len(cells))
             words, n = np.unique(word_numbers(texts)[0].view(np.int64), return_counts=True)

@@ -87,7 +87,7 @@ class _Words:
 def _word_store(definition: str) -> tuple[_Words, WordStore]:
     """One store per worker process, so that later tasks find the words of earlier ones."""
     words_of = _Words(definition)
-    return words_of, WordStore(words_of, 600_000)
+    return words_of, WordStore(words_of, 300_000)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

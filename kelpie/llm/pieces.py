@@ -177,7 +177,7 @@ def words_of(text: str) -> list[str]:
 def _piece_store(model: bytes) -> tuple[PieceModel, WordStore]:
     """One store per worker process, so that later tasks find the words of earlier ones."""
     pieces = PieceModel(model)
-    return pieces, WordStore(pieces.encode_words, 600_000)
+    return pieces, WordStore(pieces.encode_words, 300_000)
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:

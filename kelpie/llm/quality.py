@@ -107,13 +107,13 @@ def learn_weights(labelled: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(columns, names=["order", "label", "at", "value"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in b.to_pylist()]
         model = Follower((1 << WEIGHT_BITS) + 1)
-        bias = np.array([1 << WEIGHT_BITS])
+        bias, one = np.array([1 << WEIGHT_BITS], "<i4"), np.ones(1, "<f4")
+        ordered = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: r["order"])
         examples = [
-            (np.append(np.frombuffer(r["at"], "<i4"), bias), np.append(np.frombuffer(r["value"], "<f4"), 1.0), r["label"])
-            for r in sorted(rows, key=lambda r: r["order"])
+            (np.append(np.frombuffer(r["at"], "<i4"), bias), np.append(np.frombuffer(r["value"], "<f4"), one), r["label"]) for r in ordered
         ]
+        del ordered
         for _ in range(EPOCHS):
             for example in examples:
                 model.learn(*example)
