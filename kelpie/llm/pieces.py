@@ -208,7 +208,7 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, _ = _piece_store(proto)
-        for batch in slices(batches, "ids", 16 << 20):
+        for batch in slices(batches, "ids"):
             texts = [pieces.decode(np.frombuffer(ids or b"", "<u4")) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
