@@ -4,23 +4,24 @@ Input: one row per physical line, ``file_name, landed_at, line_no, line``. A *la
 is one ``(file_name, landed_at)``: a file that lands twice is two landings. Rows equal in
 ``file_name, landed_at, line_no`` are copies of one line.
 
-CSV rules: the first line is the header; ``;`` separates fields; a field wrapped in
-``"`` may hold ``;`` and line feeds, and ``""`` inside it is one quote. A byte-order mark
+CSV rules: the first line is the header; ``;`` separates fields; a field that begins with
+``"`` may hold ``;`` and line feeds, and ``""`` inside it is one quote. A quote anywhere else
+in a field is ordinary text, such as the inches in ``12" pan``. A byte-order mark
 before the header and a carriage return ending a line are not data. Blank lines are no
 record. An empty field, quoted or not, is null; other values are kept exactly.
 
 How records are found at scale
 ------------------------------
-A line starts a new record exactly when the number of ``"`` characters before it in its
-file is even (doubled quotes add two, so they never change the parity). That parity is a
-prefix sum over the file's lines, computed in two levels so that no task ever holds a
-whole file, however large or skewed:
-
-1. lines are grouped in fixed-size chunks of ``line_no`` and each chunk computes its local
-   prefix parity with a window over its own lines;
-2. a small per-chunk table carries each chunk's total parity and, for both possible
-   incoming parities, the last line that would start a record; a window over chunks
-   turns these into the parity and the open record entering every chunk;
+A line starts a new record unless a quoted field is still open before it. Read on its own, a
+line says where it ends for either case: it keeps that state, flips it, or fixes it. The state
+before a line is thus what the last fixing line left, changed by the flips after it. It is
+found in two levels so that no task ever holds a whole file, however large or skewed:
+
+1. lines are grouped in fixed-size chunks of ``line_no`` and each chunk finds the states within
+   it, for both possible incoming states, with a window over its own lines;
+2. a small per-chunk table carries where each chunk ends and the last line that would start a
+   record, again for both incoming states; a window over chunks turns these into the state and
+   the open record entering every chunk;
 3. joined back, every line knows whether it starts a record and which line its record
    starts on. A line followed by another record start is a whole record and is used as
    is; only the lines of multi-line records (and the last line of each chunk) are
@@ -30,7 +31,7 @@ whole file, however large or skewed:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 LANDING = ("file_name", "landed_at")
@@ -56,30 +57,55 @@ LISTING_COLUMNS = (
 # Lines per chunk of the two-level prefix computation.
 CHUNK_LINES = 1 << 16
 
-# A ';' outside quotes: followed by an even number of '"' up to the end of the record.
-_FIELD_SEPARATOR = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# The text of a quoted field up to its closing quote, any text after that, and a whole field.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_REST = "[^;]*+"
+_FIELD = f'(?:"{_QUOTED}"{_REST}|(?!"){_REST})'
+# A line that ends outside quotes, when it starts outside or inside them.
+_CLOSED_FROM_OUTSIDE = f"^{_FIELD}(?:;{_FIELD})*+\\z"
+_CLOSED_FROM_INSIDE = f'^{_QUOTED}"{_REST}(?:;{_FIELD})*+\\z'
+# A field of a record after its separator; a quote left open runs to the end of the record.
+_NEXT_FIELD = f';("{_QUOTED}(?:"{_REST}|\\z)|(?!"){_REST})'
 
 
-def _quote_parity(line: Column) -> Column:
-    return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_NEXT_FIELD), 1)
 
 
 def split_fields(record: Column) -> Column:
     """Split one record's text into its fields: quotes removed, ``""`` read as ``"``,
     empty fields null."""
-    raw = F.split(record, _FIELD_SEPARATOR, -1)
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(field, '(?s)^"(.*)"\\z', 1), '""', '"')
-        value = F.when(field.rlike('(?s)^".*"\\z'), inner).otherwise(field)
+        parts = f'(?s)^"({_QUOTED})(?:"(.*))?\\z'
+        inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+        value = F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
         return F.when(value == F.lit(""), F.lit(None).cast("string")).otherwise(value)
 
-    return F.transform(raw, unquote)
+    return F.transform(_raw_fields(record), unquote)
 
 
 def count_fields(record: Column) -> Column:
     """Number of fields of a record, separators inside quotes not counted."""
-    return F.size(F.split(record, _FIELD_SEPARATOR, -1))
+    return F.size(_raw_fields(record))
+
+
+def _with_states(rows: DataFrame, upto: WindowSpec, before: WindowSpec) -> DataFrame:
+    """Add whether a quote is open before each row: ``if_closed`` and ``if_open`` (0 or 1), for
+    either state before the first row.
+
+    Column ``from_closed`` of ``rows`` tells whether one is open after the row if none was before
+    it, and ``from_open`` if one was.
+    """
+    flip = (F.col("from_closed") > F.col("from_open")).cast("int")
+    fixes = F.col("from_closed") == F.col("from_open")
+    flips = F.coalesce(F.sum(flip).over(before), F.lit(0))
+    # A fixed state is kept with the flips up to its row taken out, so that all flips can be added.
+    rows = rows.withColumn("fixed", F.when(fixes, F.col("from_closed") + F.sum(flip).over(upto)))
+    last = F.last("fixed", ignorenulls=True).over(before)
+    return rows.withColumn("if_closed", (F.coalesce(last, F.lit(0)) + flips) % 2).withColumn(
+        "if_open", (F.coalesce(last, F.lit(1)) + flips) % 2
+    )
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
@@ -104,34 +130,39 @@ def landing_records(lines: DataFrame) -> DataFrame:
         # the chunk would otherwise add it to one branch only) and share one shuffle.
         .where(F.col("chunk").isNotNull() & F.col("file_name").isNotNull() & F.col("landed_at").isNotNull())
         .withColumn("text", clean)
-        .withColumn("odd", _quote_parity(F.col("text")))
+        # A null line changes nothing.
+        .withColumn("from_closed", F.coalesce((~F.col("text").rlike(_CLOSED_FROM_OUTSIDE)).cast("int"), F.lit(0)))
+        .withColumn("from_open", F.coalesce((~F.col("text").rlike(_CLOSED_FROM_INSIDE)).cast("int"), F.lit(1)))
         .withColumn("copy", F.coalesce(F.lag("line_no").over(chunk) == F.col("line_no"), F.lit(False)))
         .where(~F.col("copy"))
-        .withColumn("local_before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
     )
+    staged = _with_states(staged, upto, before)
+
+    def after(state: str) -> Column:
+        return F.when(F.col(state) == 0, F.col("from_closed")).otherwise(F.col("from_open"))
 
     # One row per chunk, aggregated where the window left the lines (no new exchange). It
     # reads the same columns as the line branch below (hence ``chars``), so Spark plans one
     # shuffle of the lines and reuses it for both.
     per_chunk = staged.groupBy(*LANDING, "chunk").agg(
-        (F.sum("odd") % 2).alias("parity"),
-        F.max(F.when(F.col("local_before") == 0, F.col("line_no"))).alias("last_start_even"),
-        F.max(F.when(F.col("local_before") == 1, F.col("line_no"))).alias("last_start_odd"),
+        F.max_by(after("if_closed"), "line_no").alias("from_closed"),
+        F.max_by(after("if_open"), "line_no").alias("from_open"),
+        F.max(F.when(F.col("if_closed") == 0, F.col("line_no"))).alias("last_start_closed"),
+        F.max(F.when(F.col("if_open") == 0, F.col("line_no"))).alias("last_start_open"),
         F.max(F.length("line") + F.length("text")).alias("chars"),
     ).where(F.col("chars") >= 0)
     chunks = Window.partitionBy(*LANDING).orderBy("chunk")
     earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    # A file begins outside quotes.
+    last_start = F.when(F.col("if_closed") == 0, F.col("last_start_closed")).otherwise(F.col("last_start_open"))
     per_chunk = (
-        per_chunk.withColumn("parity_in", F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2)
-        .withColumn(
-            "last_start",
-            F.when(F.col("parity_in") == 0, F.col("last_start_even")).otherwise(F.col("last_start_odd")),
-        )
+        _with_states(per_chunk, chunks.rowsBetween(Window.unboundedPreceding, 0), earlier)
+        .withColumn("last_start", last_start)
         .withColumn("open_start", F.max("last_start").over(earlier))
-        .select(*LANDING, "chunk", "parity_in", "open_start")
+        .select(*LANDING, "chunk", F.col("if_closed").alias("entered_open"), "open_start")
     )
 
-    is_start = (F.col("parity_in") + F.col("local_before")) % 2 == 0
+    is_start = F.when(F.col("entered_open") == 0, F.col("if_closed")).otherwise(F.col("if_open")) == 0
     located = (
         staged.join(per_chunk, [*LANDING, "chunk"])
         .withColumn("is_start", is_start)

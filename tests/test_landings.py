@@ -46,8 +46,8 @@ def lines_df(spark, rows):
 
 
 # Made-up listing lines exercising the CSV rules: BOM, carriage returns, quoted
-# separators, quoted line feeds, doubled quotes, blank lines, short and long records,
-# empty fields and copies of a line.
+# separators, quoted line feeds, doubled quotes, quotes that are ordinary text, blank lines,
+# short and long records, empty fields and copies of a line.
 ODD_FILE = [
     "\ufeff" + HEADER + "\r",
     '007;;"";x\r',
@@ -61,6 +61,12 @@ ODD_FILE = [
     '8;"a\r',
     "\r",
     'b";c\r',
+    '10;a 12" pan;x\r',
+    '11;"c"d"e;f\r',
+    '12;g"h;"i\r',
+    'j"k";l" m;"n\r',
+    'o""p";q\r',
+    '13;r" s;t\r',
 ]
 
 
@@ -94,6 +100,14 @@ def test_records_cross_chunk_boundaries(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_a_quote_within_a_field_is_text(spark):
+    # A made-up file whose second record measures in inches.
+    rows = [("f/pans.csv", T0, i, line) for i, line in enumerate([HEADER, "1;a", '2;a 12" pan;x', "3;b"])]
+    out = {r["id"]: r for r in scan_landings(lines_df(spark, rows)).collect()}
+    assert sorted(out) == ["1", "2", "3"]
+    assert out["2"]["shape"] == 'a 12" pan' and out["2"]["name"] == "x"
+
+
 def test_raw_text_and_field_counts(spark):
     recs = parse_records(landing_records(lines_df(spark, odd_rows()))).where(
         "landed_at = '2024-01-01 00:00:00.123456'"
