@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 METRICS_TABLE_DDL = "entity string, instance string, name string, value double"
@@ -134,6 +134,15 @@ def correlation(first: str, second: str) -> Metric:
     return Metric("Multicolumn", f"{first},{second}", "Correlation", r)
 
 
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session of the same application."""
+    name = f"kelpie_shared_{uuid.uuid4().hex}"
+    df.createOrReplaceGlobalTempView(name)
+    bound = session.table(f"global_temp.{name}").select("*")
+    df.sparkSession.catalog.dropGlobalTempView(name)
+    return bound
+
+
 def lenient(df: DataFrame) -> DataFrame:
     """The same rows, bound to a child session whose casts are lenient (ANSI off).
 
@@ -142,15 +151,10 @@ def lenient(df: DataFrame) -> DataFrame:
     a cast's mode when a DataFrame is analysed, so the result keeps this behaviour when
     combined with DataFrames of the caller's session, whose settings are never changed.
     """
-    name = f"kelpie_lenient_{uuid.uuid4().hex}"
-    df.createOrReplaceGlobalTempView(name)
     child = df.sparkSession.newSession()
     child.conf.set("spark.sql.ansi.enabled", "false")
     child.conf.set("spark.sql.session.timeZone", df.sparkSession.conf.get("spark.sql.session.timeZone"))
-    view = child.table(f"global_temp.{name}")
-    bound = view.select("*")
-    df.sparkSession.catalog.dropGlobalTempView(name)
-    return bound
+    return in_session(df, child)
 
 
 def analyze(df: DataFrame, metrics: Sequence[Metric], by: Sequence[str] = ()) -> DataFrame:

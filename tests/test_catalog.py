@@ -138,3 +138,13 @@ def test_compaction_keeps_rows_and_bounds_files(spark, sf0001):
     _, files_after = table_size_bytes(spark, new_location)
     assert files_after <= -(-size // target) + 1 and files_after < files_before
     assert Counter(map(tuple, spark.table(name).collect())) == before
+
+
+def test_types_that_cannot_be_parsed_are_strings(spark):
+    declared = ["array<>", "map<int>", "array<array>", "decimal(99,2)", "map<int,string>", "decimal(9,2)", "struct"]
+    columns = spark.createDataFrame(
+        [(1, "d", "t", i, f"c{i}", t) for i, t in enumerate(declared)],
+        "entry_id bigint, database_name string, table_name string, column_position int, column_name string, column_type string",
+    )
+    got = {r["declared_type"]: r["spark_type"] for r in catalog.resolve_declared_types(columns).collect()}
+    assert [got[t] for t in declared] == ["string"] * 4 + ["map<int,string>", "decimal(9,2)", "struct<>"]

@@ -149,3 +149,25 @@ def test_lenient_predicates_leave_session_settings_alone(spark):
         # The caller's own session keeps rejecting unreadable text.
         with pytest.raises(Exception):
             df.select(F.expr("a >= 1")).collect()
+
+
+def test_text_is_compared_as_numbers_in_the_callers_session(spark):
+    from kelpie.operators.constraints import mark_rows
+
+    df = spark.createDataFrame([("365.5",), ("0.5",), ("x",), (None,)], "n_1 string")
+    expected = {
+        "n_1 <= 365": [False, True, False, False],
+        "n_1 > 0": [True, True, False, False],
+        "0 < `n_1`": [True, True, False, False],
+        "N_1 BETWEEN 0 AND 365": [False, True, False, False],
+        "n_1 = 'n_1 > 0' or n_1 == 'x'": [False, False, True, False],
+    }
+    checks = spark.createDataFrame(
+        [(i, "compliance", None, p) for i, p in enumerate(expected)],
+        "check_id bigint, constraint_kind string, column_name string, predicate string",
+    )
+    marked = mark_rows(spark, checks, df)
+    rows = {r["n_1"]: r for r in marked.collect()}
+    for i, values in enumerate(expected.values()):
+        assert [rows[n][f"check_{i}"] for n in ("365.5", "0.5", "x", None)] == values
+    assert marked.sparkSession.conf.get("spark.sql.ansi.enabled") == spark.conf.get("spark.sql.ansi.enabled")
