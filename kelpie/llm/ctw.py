@@ -1,19 +1,20 @@
 """Score texts with a byte model that weights the contexts of all depths.
 
-Every byte is coded as eight yes-no decisions. For each decision a tree of contexts, up to
-``DEPTH`` bytes back, counts the outcomes; every node gives the Krichevsky-Trofimov estimate
-of its counts, and a node's weighted estimate is the average of its own and that of its
-children, in proportion to how well either codes the corpus. Bytes in a context count by class
-(each letter, digits, punctuation, white space, three classes beyond ASCII), which bounds the
-model: 32 ** 3 contexts of 256 bytes, 32 MB as a table of log probabilities.
-
-The corpus is counted inside the tasks that read it, and the counts are summed by Spark. The
-bounded table is then sent to the tasks that score. Beside it stands a plain baseline: the
-log probability of the words by their own smoothed frequency, for which word counts are
-joined to the words of each document.
-
-Nulls and odd rows: a null text is an empty one, with byte score zero and only the end token.
-A document without id is trained on. Repeated rows count, and are scored, each.
+A text is a row of runs, words and white space in turn. Every byte of a run, and its end, is
+coded as eight yes-no decisions. For each decision a tree of contexts counts the outcomes; every
+node gives the Krichevsky-Trofimov estimate of its counts, and estimates are weighted by how well
+each codes the corpus. The tree has two parts:
+
+- Contexts of up to ``DEPTH`` bytes, by class (each letter, digits, punctuation, white space, three
+  classes beyond ASCII). They are bounded, 32 ** 3 contexts, and sent to all tasks.
+- Below them, the whole run so far. These contexts grow with the corpus and are never gathered:
+  runs that begin alike meet in one task, each once with its count, and are counted and scored there.
+
+A document's score is the sum over its runs, which are joined to the scored ones. Beside it stands
+a plain baseline: the log probability of the words by their own smoothed frequency.
+
+Nulls and odd rows: a null text is an empty one, and has only the end token. A document without id
+is trained on. Repeated rows count, and are scored, each.
 """
 
 from __future__ import annotations
@@ -25,14 +26,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.llm.texts import read_documents, run_hashes, slices, sums
+from kelpie.llm.texts import RunHasher, mixed, read_documents, run_hashes, slices, sums, whole_groups
 from kelpie.workspace import cut_lineage
 
 DEPTH = 3
 CLASSES = 32
 CONTEXTS = CLASSES**DEPTH
-# The word number of the token that ends every document.
+# Runs that share this many first bytes are counted together.
+HEAD = DEPTH + 1
+# The number of the token that ends every document; it has no bytes.
 END = 0
+# Bytes that UTF-8 never holds: one ends a run, one parts texts.
+RUN_END, TEXT_END = b"\xff", b"\xfe"
+# What stands before the first byte of a word and of white space.
+BEFORE_WORD, BEFORE_SPACE = b" " * DEPTH, b"." * DEPTH
+GROUP_BYTES = 2 << 20
 
 
 def _byte_class(b: int) -> int:
@@ -44,51 +52,75 @@ def _byte_class(b: int) -> int:
 
 
 CLASS_OF = np.array([_byte_class(b) for b in range(256)], np.int32)
-IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+SPACES = bytes([32, *range(9, 14)])
+# Words 0, white space 1, ends of texts 2.
+KIND_OF = np.isin(np.arange(256), list(SPACES)).astype(np.int8)
+KIND_OF[TEXT_END[0]] = 2
+
+
+def find_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``texts``; the start and end there of every run, and the text that it is in."""
+    data = np.frombuffer(TEXT_END + TEXT_END.join(texts) + TEXT_END, np.uint8)
+    kinds = KIND_OF[data]
+    turns = np.flatnonzero(np.diff(kinds)) + 1
+    starts, ends = turns[:-1], turns[1:]
+    inside = kinds[starts] != 2
+    starts, ends = starts[inside], ends[inside]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    return data, starts, ends, np.searchsorted(np.cumsum(lengths + 1), starts, side="left")
 
 
-def byte_cells(texts: list[bytes]) -> np.ndarray:
-    """For every byte of ``texts``: 256 times the number of its context, plus the byte.
+def lowered(batch: pa.RecordBatch) -> list[bytes]:
+    return [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
-    The context of a text's first bytes is white space.
-    """
-    data = np.frombuffer(b" " * DEPTH + (b" " * DEPTH).join(texts), np.uint8)
-    kinds = CLASS_OF[data]
-    cells = np.zeros(len(data) - DEPTH, np.int32)
-    for back in range(1, DEPTH + 1):  # the nearest byte is the highest digit
-        cells = cells * CLASSES + kinds[DEPTH - back : len(data) - back]
-    cells = cells * 256 + data[DEPTH:]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    own = np.repeat(np.tile([True, False], len(texts)), np.stack([lengths, np.full(len(texts), DEPTH)], 1).ravel())
-    return cells[own[: len(cells)]]
 
+def count_runs(docs: DataFrame) -> DataFrame:
+    """Every distinct ``run`` of the texts, its number ``key``, and how often it occurs in the
+    documents marked ``learn``; the end of a text is a run without bytes."""
 
-def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit number for every word of ``texts``, and the text that each is in."""
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    turns = np.flatnonzero(np.diff(IS_SPACE[data].astype(np.int8))) + 1
-    starts, ends = turns[::2], turns[1::2]
-    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="left")
-    return run_hashes(data, starts, ends), text
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=4 << 20):
+            data, starts, ends, text = find_runs(lowered(batch))
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)
+            keys, first, which = np.unique(run_hashes(data, starts, ends).view(np.int64), return_index=True, return_inverse=True)
+            n = np.bincount(which, learn[text], len(keys)).astype(np.int64)
+            whole = data.tobytes()
+            runs = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            columns = [pa.array(np.append(keys, END)), pa.array([*runs, b""], pa.binary()), pa.array(np.append(n, learn.sum()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "run", "c"])
+
+    return docs.select("text", "learn").mapInArrow(count, "key long, run binary, c long").groupBy("key", "run").agg(F.sum("c").alias("c"))
+
+
+def run_symbols(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of ``runs`` with what stands before and after them; for each byte to code, its place
+    there and the number of its context; and how many of them each run has."""
+    data = np.frombuffer(b"".join([(BEFORE_SPACE if r[0] in SPACES else BEFORE_WORD) + r + RUN_END for r in runs]), np.uint8)
+    counts = np.fromiter(map(len, runs), np.int64, len(runs)) + 1
+    place = np.arange(counts.sum()) + np.repeat(np.arange(1, len(runs) + 1) * DEPTH, counts)
+    kinds, context = CLASS_OF[data], np.zeros(len(place), np.int32)
+    for back in range(1, DEPTH + 1):  # the nearest byte is the highest digit
+        context = context * CLASSES + kinds[place - back]
+    return data, place, context, counts
 
 
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """Counts ``n`` of every ``key``: bytes in their contexts (``is_word`` false) and words."""
+def count_contexts(runs: DataFrame) -> np.ndarray:
+    """How often each byte follows each bounded context, from ``count_runs``; at most
+    ``CONTEXTS * 256`` counts are fetched."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, read = np.zeros(CONTEXTS * 256, np.int64), 0
-        for batch in slices(batches, limit=4 << 20):
-            texts = [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            cells += np.bincount(byte_cells(texts), minlength=len(cells))
-            words, n = np.unique(word_numbers(texts)[0].view(np.int64), return_counts=True)
-            read += len(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(words), bool)), pa.array(words), pa.array(n)], names=["is_word", "key", "n"])
+        cells = np.zeros(CONTEXTS * 256)
+        for batch in slices(batches, "run"):
+            data, place, context, counts = run_symbols(batch.column("run").to_pylist())
+            np.add.at(cells, context * 256 + data[place], np.repeat(batch.column("c").to_numpy(), counts).astype(float))
         seen = np.flatnonzero(cells)
-        keys, n = np.append(seen, END), np.append(cells[seen], read)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(keys)) == len(seen)), pa.array(keys), pa.array(n)], names=["is_word", "key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(cells[seen].astype(np.int64))], names=["cell", "n"])
 
-    found = docs.select("text").mapInArrow(count, "is_word boolean, key long, n long")
-    return found.where("n > 0").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    learned = runs.where("key != 0 and c > 0").select("run", "c")
+    found = learned.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.zeros(CONTEXTS * 256)
+    cells[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return cells.reshape(CONTEXTS, 256)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -98,6 +130,11 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``a`` zeros and ``b`` ones: the log probability of all of them, and that of a one next."""
+    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi), (b + 0.5) / (a + b + 1)
+
+
 def _decisions(counts: np.ndarray) -> np.ndarray:
     """Zeros and ones at each of the 255 decisions: node 1 is the highest bit, ``2 t`` follows a zero."""
     out = np.zeros((2, *counts.shape))
@@ -111,76 +148,89 @@ def _decisions(counts: np.ndarray) -> np.ndarray:
 def _weigh(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the node above the contexts ``counts``: the log probability of its data, weighted over
     all depths below it, and the probability of a one at each decision in each context."""
-    if not counts.any():
-        return np.zeros(255), np.full((len(counts), 255), 0.5)
-    a, b = _decisions(counts.sum(0, keepdims=True))[:, 0]
-    own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
-    one = (b + 0.5) / (a + b + 1)
-    if len(counts) == 1:
-        return own, one[None]
-    children, ones = zip(*(_weigh(part) for part in np.split(counts, CLASSES)))
+    own, one = estimate(*_decisions(counts.sum(0, keepdims=True))[:, 0])
+    if len(counts) == 1 or not counts.any():
+        return own, np.broadcast_to(one, (len(counts), 255))
+    parts = np.split(counts, CLASSES)
+    children, ones = zip(*(_weigh(part) for part in parts))
     weighted = np.logaddexp(own, sum(children)) - np.log(2)
     share = np.exp(own - np.log(2) - weighted)
-    return weighted, share * one + (1 - share) * np.concatenate(ones)
+    # A context that the corpus lacks is coded as the one above it.
+    below = [share * one + (1 - share) * p if part.any() else np.broadcast_to(one, p.shape) for part, p in zip(parts, ones)]
+    return weighted, np.concatenate(below)
+
+
+def context_table(counts: np.ndarray) -> np.ndarray:
+    """The log odds of a one at each of the 255 decisions in every bounded context."""
+    one = _weigh(counts)[1]
+    return np.log(one / (1 - one)).astype(np.float32)
+
+
+def code_lengths(runs: list[bytes], c: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each run, where all runs with the same first bytes are given."""
+    data, place, context, counts = run_symbols(runs)
+    symbol = data[place].astype(np.uint64)
+    first = np.repeat(place[np.cumsum(counts) - counts], counts)
+    weight = np.where(place - first >= HEAD, np.repeat(c, counts), 0).astype(float)
+    # All bytes that follow the same beginning lie together, in order. Words and white space begin apart.
+    begun = RunHasher(data).runs(first, place) ^ mixed(context.astype(np.uint64))
+    node = begun & ~np.uint64(255) | symbol
+    order = np.argsort(node)
+    node, weight, symbol, context = node[order], weight[order], symbol[order].astype(np.int64), context[order]
+    total = np.zeros(len(node))
+    for level in range(8):
+        decision = node >> np.uint64(8 - level)
+        starts = np.flatnonzero(np.diff(decision, prepend=~decision[:1]))
+        bit = symbol >> (7 - level) & 1
+        one = 1 / (1 + np.exp(-table[context[starts], (1 << level | symbol[starts] >> (8 - level)) - 1].astype(float)))
+        n, b = np.add.reduceat(weight, starts), np.add.reduceat(weight * bit, starts)
+        seen = np.flatnonzero(n)  # elsewhere the bounded context decides alone
+        above, b, a = one[seen], b[seen], (n - b)[seen]
+        own, next_one = estimate(a, b)
+        share = 1 / (1 + np.exp(np.clip(a * np.log(1 - above) + b * np.log(above) - own, -500, 500)))
+        one[seen] = share * next_one + (1 - share) * above
+        one = np.repeat(one, np.diff(starts, append=len(node)))
+        total += np.log10(np.where(bit == 1, one, 1 - one))
+    back = np.empty(len(total))
+    back[order] = total
+    return sums(back, counts)
+
+
+def score_runs(runs: DataFrame, table: np.ndarray) -> DataFrame:
+    """``key``, ``c``, ``is_word`` and ``score``, the log10 probability, of each run with bytes."""
+    model = runs.sparkSession.sparkContext.broadcast(table)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "head", GROUP_BYTES):
+            found, c = group.column("run").to_pylist(), group.column("c").to_numpy()
+            is_word = [r[0] not in SPACES for r in found]
+            columns = [group.column("key").combine_chunks(), pa.array(c), pa.array(is_word), pa.array(code_lengths(found, c, model.value))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "c", "is_word", "score"])
 
-def weighted_log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of every byte in every context, from its counts ``[context, byte]``."""
-    ones, tables = _weigh(counts)[1], []
-    for part in np.split(ones, CLASSES):
-        out = np.zeros((len(part), 1))
-        for width in (1, 2, 4, 8, 16, 32, 64, 128):
-            p = part[:, width - 1 : 2 * width - 1]
-            out = np.stack([out + np.log10(1 - p), out + np.log10(p)], 2).reshape(len(part), -1)
-        tables.append(out.astype(np.float32))
-    return np.concatenate(tables)
-
-
-def learn_table(counts: DataFrame) -> np.ndarray:
-    """The model's table from ``count_corpus``; at most ``CONTEXTS * 256`` counts are fetched."""
-    found = counts.where(~F.col("is_word")).select("key", "n").toArrow()
-    cells = np.zeros(CONTEXTS * 256)
-    cells[found.column("key").to_numpy()] = found.column("n").to_numpy()
-    return weighted_log_probabilities(cells.reshape(CONTEXTS, 256))
-
+    headed = runs.where(F.col("key") != END).withColumn("head", F.xxhash64(F.substring("run", 1, HEAD)))
+    return headed.repartition("head").sortWithinPartitions("head").mapInArrow(score, "key long, c long, is_word boolean, score double")
 
-def score_texts(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Every document's ``score``, the log10 probability of its bytes, and its words.
 
-    One row per distinct word of a document (``row``, ``word``, ``n``), and one for its end,
-    which alone has ``doc_id`` and ``score``.
-    """
-    model = docs.sparkSession.sparkContext.broadcast(table)
+def document_runs(docs: DataFrame) -> DataFrame:
+    """One row per distinct run of a document (``row``, ``key``, ``n``), and one for its end, which alone has ``doc_id``."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log = model.value.ravel()
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            scores = sums(log[byte_cells(texts)].astype(float), np.fromiter(map(len, texts), np.int64, len(texts)))
-            words, text = word_numbers(texts)
-            own = run_of(words, text)
-            order = np.argsort(own, kind="stable")
-            first = np.flatnonzero(np.diff(own[order], prepend=~own[order[:1]]))
-            n = np.diff(first, append=len(order))
-            at = order[first]
-            rows = batch.column("row").to_numpy()
-            blank = len(at)
+            data, starts, ends, text = find_runs(lowered(batch))
+            keys = run_hashes(data, starts, ends)
+            own = keys + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            _, at, n = np.unique(own, return_index=True, return_counts=True)
+            rows, ids = batch.column("row").to_numpy(), batch.column("doc_id")
             columns = [
                 pa.array(np.append(rows[text[at]], rows)),
-                pa.array(np.append(words[at].view(np.int64), np.full(len(rows), END))),
+                pa.array(np.append(keys[at].view(np.int64), np.full(len(rows), END))),
                 pa.array(np.append(n, np.ones(len(rows), np.int64))),
-                pa.concat_arrays([pa.nulls(blank, pa.int64()), batch.column("doc_id")]),
-                pa.concat_arrays([pa.nulls(blank, pa.float64()), pa.array(scores)]),
+                pa.concat_arrays([pa.nulls(len(at), pa.int64()), ids]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "word", "n", "doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "n", "doc_id"])
 
     numbered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-    return numbered.mapInArrow(score, "row long, word long, n long, doc_id long, score double")
-
-
-def run_of(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """One number for each pair of a word and the text it is in."""
-    return words + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return numbered.mapInArrow(spread, "row long, key long, n long, doc_id long")
 
 
 def is_held_out() -> Column:
@@ -188,20 +238,32 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
+def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
+    """The byte model's and the word baseline's score of every document, learned from those that ``learn`` marks."""
+    runs = cut_lineage(count_runs(docs.withColumn("learn", learn)))
+    scored = cut_lineage(score_runs(runs, context_table(count_contexts(runs))))
+    ends = runs.where(F.col("key") == END).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    steps, words, known = scored.agg(
+        F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("is_word"), F.col("c"))), F.lit(0)), F.count_if(F.col("is_word") & (F.col("c") > 0))
+    ).first()
+    total, distinct = words + ends, known + (ends > 0)
+    # After every run the text goes on or ends; it begins with a word or with white space.
+    stop = (ends + 0.5) / (ends + steps + 1)
+    is_end = F.col("key") == END
+    is_token = is_end | F.col("is_word")
+    c = F.when(is_end, F.lit(ends)).otherwise(F.col("c"))
+    cost = F.when(is_end, F.log10(F.lit(stop / 2))).otherwise(F.col("score") + F.log10(F.lit(1 - stop)))
+    return document_runs(docs).join(scored, "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.sum(F.when(is_token, F.col("n")).otherwise(0)).alias("n_tokens"),
+        F.sum(F.when(is_token & (c > 0), F.col("n")).otherwise(0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(F.when(is_token, F.col("n") * F.log10((c + 1) / F.lit(float(total + distinct + 1))))).alias("base_score"),
+        F.sum(F.col("n") * cost).alias("score"),
+    ).drop("row")
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The byte model's and the word baseline's score of every stored document."""
-    docs = read_documents(spark, folder, "doc_id", "text")
-    counts = cut_lineage(count_corpus(docs.where(~is_held_out())))
-    words = counts.where("is_word").select(F.col("key").alias("word"), F.col("n").alias("c"))
-    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    known = F.coalesce("c", F.lit(0))
-    scored = score_texts(docs, learn_table(counts)).join(words, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(known > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.log10((known + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
-        F.max("score").alias("score"),
-    )
-    return scored.select(
-        "doc_id", is_held_out().alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    scored = score_documents(read_documents(spark, folder, "doc_id", "text"), ~is_held_out())
+    return scored.select("doc_id", is_held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

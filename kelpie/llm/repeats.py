@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelpie.llm.texts import RunHasher, mixed, read_documents, slices
+from kelpie.llm.texts import RunHasher, mixed, read_documents, slices, whole_groups
 from kelpie.workspace import new_area
 
 REPEAT_BYTES = 200
@@ -109,27 +109,11 @@ def all_string_ranks(table: pa.Table, length: int) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*found)]
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.Table]:
-    """Tables of about ``rows`` rows that hold all rows of each value of a column the input is sorted by."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            table = pa.Table.from_batches(held)
-            values = table.column(column).to_numpy()
-            cut = int(np.searchsorted(values, values[-1]))
-            if cut:
-                yield table.slice(0, cut)
-                held = table.slice(cut).to_batches()
-    if any(b.num_rows for b in held):
-        yield pa.Table.from_batches(held)
-
-
 def strings_within_groups(contexts: DataFrame, length: int) -> DataFrame:
     """Repeated strings among contexts of the same ``rank``, as spans of their texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "rank", BATCH_ROWS):
+        for table in whole_groups(batches, "rank", BATCH_ROWS, lambda b: b.num_rows):
             rank, place, row, start = all_string_ranks(table, length)
             order = np.argsort(rank)
             edges = np.flatnonzero(np.diff(rank[order], prepend=~rank[order[:1]]))

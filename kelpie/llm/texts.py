@@ -33,6 +33,27 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(a, b - a)
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], column: str, limit: int, size: Callable[[pa.RecordBatch], int] = lambda b: b.nbytes
+) -> Iterator[pa.Table]:
+    """Tables of about ``limit`` bytes, or of another ``size``, that hold all rows of each value of a column the input is sorted by."""
+    held: list[pa.RecordBatch] = []
+    held_size = 0
+    for batch in batches:
+        held.append(batch)
+        held_size += size(batch)
+        if held_size >= limit:
+            table = pa.Table.from_batches(held)
+            values = table.column(column).to_numpy()
+            cut = int(np.searchsorted(values, values[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                held = table.slice(cut).to_batches()
+                held_size = sum(map(size, held))
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 class _Index(dict[str | bytes, int]):
     """Numbers words as they are first looked up and remembers the new ones."""
 

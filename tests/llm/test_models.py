@@ -42,7 +42,9 @@ def test_scores_of_words_and_bytes(spark, folder):
     )
     assert sorted((r.doc_id or -1, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == expected
     by_id = {r.doc_id: r.score for r in rows}
-    assert by_id[0] == by_id[1] == 0 and by_id[20] > 30 * 4 * math.log10(1 / 8)
+    assert by_id[0] == by_id[1] < 0 and all(math.isfinite(r.score) for r in rows)
+    # White space, which the baseline leaves out, adds little where it is always a single space.
+    assert all(r.score > 1.2 * r.base_score for r in rows if r.doc_id in range(len(ODD), 48))
 
 
 def test_weights_equal_the_recursive_definition():
@@ -50,8 +52,7 @@ def test_weights_equal_the_recursive_definition():
     counts = np.zeros((ctw.CONTEXTS, 256))
     counts[rnd.integers(0, ctw.CONTEXTS, 60), rnd.integers(0, 256, 60)] = rnd.integers(1, 9, 60)
     counts[5, 97] = 40
-    table = ctw.weighted_log_probabilities(counts)
-    assert np.allclose((10.0 ** table[[5, 6, 999]].astype(float)).sum(1), 1, atol=1e-4)
+    ones = 1 / (1 + np.exp(-ctw.context_table(counts).astype(float)))
     # The first decision of a byte, by the definition: probability of the data with one more outcome over without.
     high = lambda c: (c[:128].sum(), c[128:].sum())
     kt = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
@@ -65,9 +66,31 @@ def test_weights_equal_the_recursive_definition():
         used = [k for k in range(first, first + width, step) if counts[k : k + step].any() or more in range(k, k + step)]
         return np.logaddexp(own, sum(weighted(k, step, more) for k in used)) - math.log(2)
 
-    for context in (5, 7):
+    for context in (5, int(np.flatnonzero(counts.any(1))[0])):
         expected = math.exp(weighted(0, ctw.CONTEXTS, context) - weighted(0, ctw.CONTEXTS, None))
-        assert math.isclose((10.0 ** table[context, 128:].astype(float)).sum(), expected, rel_tol=1e-4)
+        assert math.isclose(ones[context, 0], expected, rel_tol=1e-4)
+
+
+def test_run_probabilities_sum_to_one():
+    counts = np.zeros((ctw.CONTEXTS, 256))
+    counts[:, [97, 98, 255]] = 3
+    table = ctw.context_table(counts)
+    # All that may follow "abab", of which some was learned.
+    runs = [b"abab" + bytes([b]) for b in range(97, 123)]
+    data, place, context, sizes = ctw.run_symbols(runs)
+    assert sizes.tolist() == [6] * 26 and bytes(data[place[:6]]) == b"ababa" + ctw.RUN_END
+    learned = np.array([5, 1] + [0] * 24)
+    code = ctw.code_lengths(runs, learned, table)
+    shorter = ctw.code_lengths([b"abab", *runs], np.append(0, learned), table)
+    assert np.allclose(shorter[1:], code)
+    assert code[0] > code[1] > code[2] and (10**code).sum() < 1
+
+
+def test_a_run_scores_the_same_whatever_shares_its_task():
+    table = ctw.context_table(np.ones((ctw.CONTEXTS, 256)))
+    alike = ctw.code_lengths([b"there", b"theremin", b"therefore"], np.array([9, 2, 4]), table)
+    mixed = ctw.code_lengths([b"other", b"theremin", b"  ", b"there", b"therefore"], np.array([7, 2, 50, 9, 4]), table)
+    assert np.allclose(alike, mixed[[3, 1, 4]])
 
 
 def test_classifier_on_held_out_texts(spark):
