@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpie.llm.texts import RunHasher, mixed, read_documents, run_hashes, slices, sums, whole_groups
-from kelpie.workspace import cut_lineage
+from kelpie.workspace import new_area
 
 DEPTH = 3
 CLASSES = 32
@@ -212,25 +212,34 @@ def score_runs(runs: DataFrame, table: np.ndarray) -> DataFrame:
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
-    """One row per distinct run of a document (``row``, ``key``, ``n``), and one for its end, which alone has ``doc_id``."""
+    """The runs of every document: ``key`` occurs ``times`` in the documents that follow document
+    ``row`` by ``after``. One row per run and slice of texts keeps common words short and apart.
+    One more row for each document holds its end and ``doc_id``."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, starts, ends, text = find_runs(lowered(batch))
-            keys = run_hashes(data, starts, ends)
-            own = keys + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            _, at, n = np.unique(own, return_index=True, return_counts=True)
+            keys = run_hashes(data, starts, ends).view(np.int64)
+            order = np.lexsort((text, keys))
+            keys, text = keys[order], text[order]
+            own = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+            times = np.diff(own, append=len(keys))
+            keys, text = keys[own], text[own]
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
             rows, ids = batch.column("row").to_numpy(), batch.column("doc_id")
+            offsets = pa.array(np.concatenate([first, len(keys) + np.arange(len(rows) + 1)]).astype(np.int32))
             columns = [
-                pa.array(np.append(rows[text[at]], rows)),
-                pa.array(np.append(keys[at].view(np.int64), np.full(len(rows), END))),
-                pa.array(np.append(n, np.ones(len(rows), np.int64))),
-                pa.concat_arrays([pa.nulls(len(at), pa.int64()), ids]),
+                pa.array(np.append(keys[first], np.full(len(rows), END))),
+                pa.array(np.append(np.full(len(first), rows[0]), rows)),
+                pa.ListArray.from_arrays(offsets, pa.array(np.append(text, np.zeros(len(rows))).astype(np.int32))),
+                pa.ListArray.from_arrays(offsets, pa.array(np.append(times, np.ones(len(rows))).astype(np.int32))),
+                pa.concat_arrays([pa.nulls(len(first), pa.int64()), ids]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "n", "doc_id"])
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "row", "after", "times", "doc_id"])
 
+    # The rows of one partition are numbered without gaps.
     numbered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-    return numbered.mapInArrow(spread, "row long, key long, n long, doc_id long")
+    return numbered.mapInArrow(spread, "key long, row long, after array<int>, times array<int>, doc_id long")
 
 
 def is_held_out() -> Column:
@@ -238,10 +247,17 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that it is computed once."""
+    area = new_area(df.sparkSession, label)
+    df.write.parquet(area)
+    return df.sparkSession.read.parquet(area)
+
+
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """The byte model's and the word baseline's score of every document, learned from those that ``learn`` marks."""
-    runs = cut_lineage(count_runs(docs.withColumn("learn", learn)))
-    scored = cut_lineage(score_runs(runs, context_table(count_contexts(runs))))
+    runs = stored(count_runs(docs.withColumn("learn", learn)), "runs")
+    scored = stored(score_runs(runs, context_table(count_contexts(runs))), "scored-runs")
     ends = runs.where(F.col("key") == END).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     steps, words, known = scored.agg(
         F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("is_word"), F.col("c"))), F.lit(0)), F.count_if(F.col("is_word") & (F.col("c") > 0))
@@ -253,7 +269,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     is_token = is_end | F.col("is_word")
     c = F.when(is_end, F.lit(ends)).otherwise(F.col("c"))
     cost = F.when(is_end, F.log10(F.lit(stop / 2))).otherwise(F.col("score") + F.log10(F.lit(1 - stop)))
-    return document_runs(docs).join(scored, "key", "left").groupBy("row").agg(
+    joined = document_runs(docs).join(scored, "key", "left")
+    each = joined.select("*", F.inline(F.arrays_zip(F.col("after").alias("further"), F.col("times").alias("n"))))
+    return each.groupBy((F.col("row") + F.col("further")).alias("row")).agg(
         F.max("doc_id").alias("doc_id"),
         F.sum(F.when(is_token, F.col("n")).otherwise(0)).alias("n_tokens"),
         F.sum(F.when(is_token & (c > 0), F.col("n")).otherwise(0)).alias("n_known"),

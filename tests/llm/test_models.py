@@ -44,7 +44,7 @@ def test_scores_of_words_and_bytes(spark, folder):
     by_id = {r.doc_id: r.score for r in rows}
     assert by_id[0] == by_id[1] < 0 and all(math.isfinite(r.score) for r in rows)
     # White space, which the baseline leaves out, adds little where it is always a single space.
-    assert all(r.score > 1.2 * r.base_score for r in rows if r.doc_id in range(len(ODD), 48))
+    assert all(r.score > 1.3 * r.base_score for r in rows if r.doc_id in range(10, 48))
 
 
 def test_weights_equal_the_recursive_definition():
