@@ -115,23 +115,20 @@ def job_sql_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def last_landing(records: DataFrame, landings: DataFrame) -> DataFrame:
-    """The records of the latest landing (landed_at, then file_name), taken from the list
-    of landings, so a latest landing with no record gives no rows."""
-    latest = landings.agg(F.max(F.struct(*LANDING)).alias("last"))
-    # One row: broadcasting it is bounded.
-    return records.join(
-        F.broadcast(latest.select(*[F.col(f"last.{c}").alias(c) for c in LANDING])), list(LANDING)
-    )
-
-
 def warehouse_load(
     records: DataFrame, landings: DataFrame, url: str, table: str, properties: dict[str, str] | None = None
 ) -> None:
-    """Replace a database table with the landings in order. Each landing replaces the whole
-    table, so after the run it holds the last landing's records; only that landing is
-    written."""
-    overwrite_jdbc(last_landing(records, landings).select(*LISTING_COLUMNS), url, table, properties)
+    """Replace a database table with each landing in turn, in landing order.
+
+    Every landing replaces the whole table, so a reader always sees one landing, and after the
+    run the last one. The records are parsed once; the driver holds the names and times of the
+    landings only.
+    """
+    parsed = cut_lineage(records)
+    for landing in landings.select(*LANDING).distinct().orderBy("landed_at", "file_name").collect():
+        file_name, landed_at = (F.col(c).eqNullSafe(F.lit(landing[c])) for c in LANDING)
+        own = parsed.where(file_name & landed_at)
+        overwrite_jdbc(own.select(*LISTING_COLUMNS), url, table, properties)
 
 
 # An in-process Derby database: it lives inside the Spark JVM and opens no port.

@@ -104,6 +104,13 @@ def test_warehouse_load_holds_last_landing(spark, sf0001):
     assert got == Counter(last)
 
 
+def test_warehouse_load_writes_every_landing_in_order(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(D, "overwrite_jdbc", lambda rows, *target: written.append(Counter(tuple(r) for r in rows.collect())))
+    D.warehouse_load(D.scan_csv(spark, sf0001), D.lines(spark, sf0001), "jdbc:unused", "listings")
+    assert written == [Counter(records) for records in records_by_landing(sf0001).values()]
+
+
 def test_quarantine_splits_every_record(spark, sf0001):
     from kelpie.sources.landings import landing_records, parse_records
 
