@@ -2,9 +2,10 @@
 
 Strict patterns give the certain spans: assignments to names such as ``password``, access key
 ids and long hexadecimal strings. Further candidates are long strings that mix letters and
-digits. For each of them, the corpus is asked how many repositories and owners hold it: one
-that stays with a single owner looks live and is added, one that several owners share is an
-example from documentation or a copied file and is left out.
+digits. For the value of every one of them, the corpus is asked how many repositories and owners
+hold it: one that stays with a single owner looks live, one that several owners share is an
+example from documentation or a copied file. Certain spans are kept and marked either way;
+the other candidates are only added if they look live.
 
 Everything runs in built-in functions. Only digests of candidates are shuffled. They are
 reduced to distinct digest, owner and repository before they are counted, so a string that
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.llm.spans import apart_from, find_spans, listed, of_kind
+from kelpie.llm.spans import SPAN, apart_from, find_spans, listed, of_kind
 from kelpie.llm.texts import read_documents
 from kelpie.workspace import cut_lineage
 
@@ -54,32 +55,45 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return by_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
+def secret_value(span: Column) -> Column:
+    """The secret itself: of an assignment, what is assigned."""
+    return F.when(span["kind"] == "assign", F.regexp_replace(span["value"], "^" + ASSIGNED, "")).otherwise(span["value"])
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the certain spans ``base`` and all accepted ``spans`` of every document.
+    """``doc_id``, the certain spans ``base`` and all accepted ``spans`` of every document, and
+    for each of ``spans`` whether it looks ``live``.
 
     ``docs`` has ``doc_id``, ``text``, ``owner`` and ``repository``. Spans are sorted by
     position, then in the order of ``KINDS``.
     """
     found = find_secrets(docs.select("doc_id", "text", "owner", "repository")).drop("text")
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
-    candidates = found.select("row", "owner", "repository", F.explode("maybe").alias("span")).withColumn("digest", F.sha2(F.col("span.value").cast("binary"), 256))
-    live = ownership(candidates).where((F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES))
-    added = candidates.join(live, "digest").groupBy("row").agg(F.collect_list("span").alias("added"))
+    candidates = found.select("row", "owner", "repository", F.explode(F.concat("base", "maybe")).alias("span"))
+    candidates = candidates.withColumn("digest", F.sha2(secret_value(F.col("span")).cast("binary"), 256))
+    is_live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
+    judged = candidates.join(ownership(candidates), "digest").select("row", "span.*", is_live.alias("live"))
+    accepted = judged.where((F.col("kind") != "mixed") | F.col("live"))
+    each = accepted.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "value", "before", "live")).alias("every"))
 
     def before(a: Column, b: Column) -> Column:
         order = F.create_map(*[F.lit(x) for i, k in enumerate([*KINDS, "mixed"]) for x in (k, i)])
         return F.when(a["start"] != b["start"], (a["start"] - b["start"]).cast("int")).otherwise(order[a["kind"]] - order[b["kind"]])
 
-    every = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))
-    return found.join(added, "row", "left").select("doc_id", F.array_sort("base", before).alias("base"), F.array_sort(every, before).alias("spans"))
+    every = F.array_sort(F.coalesce("every", F.array().cast(f"array<{SPAN[:-1]},live:boolean>>")), before)
+    placed = found.join(each, "row", "left").select("doc_id", F.array_sort("base", before).alias("base"), every.alias("every"))
+    spans = F.transform("every", lambda s: s.dropFields("live"))
+    return placed.select("doc_id", "base", spans.alias("spans"), F.col("every.live").alias("live"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and positions of the secrets in every stored document.
+    """Counts and positions of the secrets in every stored document, and whether each is live or copied.
 
     A document's source stands for its owner, and its source and language for the repository.
     """
     docs = read_documents(spark, folder, "doc_id", "text", "source", "lang")
     found = secret_spans(docs.withColumn("owner", F.col("source")).withColumn("repository", F.concat_ws("/", "source", "lang")))
     counts = [F.size(of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    seen = F.array_join(F.transform("live", lambda x: F.when(x, "live").otherwise("copied")), ",")
+    digest = F.sha2(listed(F.col("base")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"), seen.alias("seen"))
