@@ -1,17 +1,19 @@
-"""Score texts with a byte model that weights the contexts of all depths.
+"""Score texts with a byte model that weights the contexts of all depths up to ``DEPTH``.
 
-A text is a row of runs, words and white space in turn. Every byte of a run, and its end, is
-coded as eight yes-no decisions. For each decision a tree of contexts counts the outcomes; every
-node gives the Krichevsky-Trofimov estimate of its counts, and estimates are weighted by how well
-each codes the corpus. The tree has two parts:
+A text is a row of bytes and an end. Each is coded as eight yes-no decisions, given the bytes
+before it, whatever words they belong to. For each decision there is a tree of contexts: the root
+knows nothing, and every level below looks one byte further back. Every node gives the
+Krichevsky-Trofimov estimate of the outcomes counted there, and all estimates on the path of a
+context are weighted by how well they code the corpus (context tree weighting). A decision that a
+context has not seen is coded as in the context above it.
 
-- Contexts of up to ``DEPTH`` bytes, by class (each letter, digits, punctuation, white space, three
-  classes beyond ASCII). They are bounded, 32 ** 3 contexts, and sent to all tasks.
-- Below them, the whole run so far. These contexts grow with the corpus and are never gathered:
-  runs that begin alike meet in one task, each once with its count, and are counted and scored there.
+Slices of the corpus are reduced to their distinct steps, a context and the next byte, which are
+summed over the corpus. Steps whose last ``HEAD`` bytes of context are equal meet in one task,
+which weights the tree below those; only the small tree above them is gathered. The scored steps
+then go back to the slices that hold them.
 
-A document's score is the sum over its runs, which are joined to the scored ones. Beside it stands
-a plain baseline: the log probability of the words by their own smoothed frequency.
+Beside the score stands a plain baseline: the log probability of the words by their own smoothed
+frequency.
 
 Nulls and odd rows: a null text is an empty one, and has only the end token. A document without id
 is trained on. Repeated rows count, and are scored, each.
@@ -26,101 +28,89 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.llm.texts import RunHasher, mixed, read_documents, run_hashes, slices, sums, whole_groups
+from kelpie.llm.texts import read_documents, run_hashes, slices, sums, whole_groups
 from kelpie.workspace import new_area
 
-DEPTH = 3
-CLASSES = 32
-CONTEXTS = CLASSES**DEPTH
-# Runs that share this many first bytes are counted together.
-HEAD = DEPTH + 1
-# The number of the token that ends every document; it has no bytes.
-END = 0
-# Bytes that UTF-8 never holds: one ends a run, one parts texts.
-RUN_END, TEXT_END = b"\xff", b"\xfe"
-# What stands before the first byte of a word and of white space.
-BEFORE_WORD, BEFORE_SPACE = b" " * DEPTH, b"." * DEPTH
-GROUP_BYTES = 2 << 20
-
-
-def _byte_class(b: int) -> int:
-    if 97 <= b <= 122:
-        return b - 97
-    if b >= 128:
-        return 29 + b % 3
-    return 26 if b <= 32 else 27 if 48 <= b <= 57 else 28
-
-
-CLASS_OF = np.array([_byte_class(b) for b in range(256)], np.int32)
+# Bytes of context. A step, these and the next byte, must fit into a signed 64-bit number.
+DEPTH = 6
+HEAD = 3
+# A byte that UTF-8 never holds: it ends a text, and stands before its first byte.
+TEXT_END = b"\xfe"
 SPACES = bytes([32, *range(9, 14)])
 # Words 0, white space 1, ends of texts 2.
 KIND_OF = np.isin(np.arange(256), list(SPACES)).astype(np.int8)
 KIND_OF[TEXT_END[0]] = 2
+SLICE_BYTES = 4 << 20
+GROUP_BYTES = 4 << 20
 
 
-def find_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of ``texts``; the start and end there of every run, and the text that it is in."""
+def lowered(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
+    return [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
+
+
+def find_steps(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of all ``texts`` in turn, and how many each has: one for every byte and its end.
+
+    The byte before the next one is the highest of a step, so steps with like contexts sort together.
+    """
+    apart = TEXT_END * DEPTH
+    data = np.frombuffer(apart + apart.join(texts) + apart, np.uint8)
+    counts = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    steps = data[DEPTH:].astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        steps |= data[DEPTH - back : len(data) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+    # Between two texts only the first end is coded.
+    coded = np.ones(len(steps), bool)
+    ends = np.cumsum(counts + DEPTH - 1) - DEPTH
+    for more in range(1, DEPTH):
+        coded[ends + more] = False
+    return steps[coded], counts
+
+
+def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all ``texts`` in turn, and how many each has."""
     data = np.frombuffer(TEXT_END + TEXT_END.join(texts) + TEXT_END, np.uint8)
     kinds = KIND_OF[data]
     turns = np.flatnonzero(np.diff(kinds)) + 1
     starts, ends = turns[:-1], turns[1:]
-    inside = kinds[starts] != 2
+    inside = kinds[starts] == 0
     starts, ends = starts[inside], ends[inside]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    return data, starts, ends, np.searchsorted(np.cumsum(lengths + 1), starts, side="left")
+    text = np.searchsorted(np.cumsum(lengths + 1), starts, side="left")
+    return run_hashes(data, starts, ends).view(np.int64), np.bincount(text, minlength=len(texts))
 
 
-def lowered(batch: pa.RecordBatch) -> list[bytes]:
-    return [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
+def cut_slices(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number ``part`` of the slice of texts that each belongs to."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SLICE_BYTES):
+            part = pa.array(np.full(batch.num_rows, batch.column("row")[0].as_py()))
+            yield pa.RecordBatch.from_arrays([part, *(batch.column(c) for c in ("doc_id", "text", "learn"))], names=["part", "doc_id", "text", "learn"])
 
-def count_runs(docs: DataFrame) -> DataFrame:
-    """Every distinct ``run`` of the texts, its number ``key``, and how often it occurs in the
-    documents marked ``learn``; the end of a text is a run without bytes."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text", "learn")
+    return numbered.mapInArrow(cut, "part long, doc_id long, text string, learn boolean")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=4 << 20):
-            data, starts, ends, text = find_runs(lowered(batch))
-            learn = batch.column("learn").to_numpy(zero_copy_only=False)
-            keys, first, which = np.unique(run_hashes(data, starts, ends).view(np.int64), return_index=True, return_inverse=True)
-            n = np.bincount(which, learn[text], len(keys)).astype(np.int64)
-            whole = data.tobytes()
-            runs = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            columns = [pa.array(np.append(keys, END)), pa.array([*runs, b""], pa.binary()), pa.array(np.append(n, learn.sum()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "run", "c"])
-
-    return docs.select("text", "learn").mapInArrow(count, "key long, run binary, c long").groupBy("key", "run").agg(F.sum("c").alias("c"))
-
-
-def run_symbols(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of ``runs`` with what stands before and after them; for each byte to code, its place
-    there and the number of its context; and how many of them each run has."""
-    data = np.frombuffer(b"".join([(BEFORE_SPACE if r[0] in SPACES else BEFORE_WORD) + r + RUN_END for r in runs]), np.uint8)
-    counts = np.fromiter(map(len, runs), np.int64, len(runs)) + 1
-    place = np.arange(counts.sum()) + np.repeat(np.arange(1, len(runs) + 1) * DEPTH, counts)
-    kinds, context = CLASS_OF[data], np.zeros(len(place), np.int32)
-    for back in range(1, DEPTH + 1):  # the nearest byte is the highest digit
-        context = context * CLASSES + kinds[place - back]
-    return data, place, context, counts
-
-
-def count_contexts(runs: DataFrame) -> np.ndarray:
-    """How often each byte follows each bounded context, from ``count_runs``; at most
-    ``CONTEXTS * 256`` counts are fetched."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CONTEXTS * 256)
-        for batch in slices(batches, "run"):
-            data, place, context, counts = run_symbols(batch.column("run").to_pylist())
-            np.add.at(cells, context * 256 + data[place], np.repeat(batch.column("c").to_numpy(), counts).astype(float))
-        seen = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(cells[seen].astype(np.int64))], names=["cell", "n"])
+def count_slices(sliced: DataFrame) -> DataFrame:
+    """Every distinct step and word of each slice, and how often the documents to learn from hold it."""
 
-    learned = runs.where("key != 0 and c > 0").select("run", "c")
-    found = learned.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells = np.zeros(CONTEXTS * 256)
-    cells[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return cells.reshape(CONTEXTS, 256)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column("part").to_numpy()
+            cuts = [*np.flatnonzero(np.diff(parts, prepend=-1)).tolist(), len(parts)]
+            for a, b in zip(cuts, cuts[1:]):
+                texts, learn = lowered(batch.slice(a, b - a)), batch.column("learn").slice(a, b - a).to_numpy(zero_copy_only=False)
+                for is_word, find in ((False, find_steps), (True, find_words)):
+                    keys, counts = find(texts)
+                    order = np.argsort(keys)
+                    keys, weight = keys[order], np.repeat(learn, counts)[order]
+                    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                    n = np.add.reduceat(weight.astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
+                    columns = [pa.array(np.full(len(starts), parts[a])), pa.array(np.full(len(starts), is_word)), pa.array(keys[starts]), pa.array(n)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "is_word", "key", "c"])
+
+    return sliced.mapInArrow(count, "part long, is_word boolean, key long, c long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -130,116 +120,123 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+# Most counts are small.
+_LOG_GAMMAS = {start: _log_gamma(np.arange(1 << 12) + start) for start in (0.5, 1.0)}
+
+
+def _log_gamma_from(start: float, n: np.ndarray) -> np.ndarray:
+    known = _LOG_GAMMAS[start]
+    out = known[np.minimum(n, len(known) - 1)]
+    large = np.flatnonzero(n >= len(known))
+    out[large] = _log_gamma(n[large] + start)
+    return out
+
+
 def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ``a`` zeros and ``b`` ones: the log probability of all of them, and that of a one next."""
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi), (b + 0.5) / (a + b + 1)
-
-
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones at each of the 255 decisions: node 1 is the highest bit, ``2 t`` follows a zero."""
-    out = np.zeros((2, *counts.shape))
-    for width in (128, 64, 32, 16, 8, 4, 2, 1):
-        counts = counts.reshape(len(counts), width, 2)
-        out[:, :, width : 2 * width] = counts.transpose(2, 0, 1)
-        counts = counts.sum(2)
-    return out[:, :, 1:]
-
-
-def _weigh(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the node above the contexts ``counts``: the log probability of its data, weighted over
-    all depths below it, and the probability of a one at each decision in each context."""
-    own, one = estimate(*_decisions(counts.sum(0, keepdims=True))[:, 0])
-    if len(counts) == 1 or not counts.any():
-        return own, np.broadcast_to(one, (len(counts), 255))
-    parts = np.split(counts, CLASSES)
-    children, ones = zip(*(_weigh(part) for part in parts))
-    weighted = np.logaddexp(own, sum(children)) - np.log(2)
-    share = np.exp(own - np.log(2) - weighted)
-    # A context that the corpus lacks is coded as the one above it.
-    below = [share * one + (1 - share) * p if part.any() else np.broadcast_to(one, p.shape) for part, p in zip(parts, ones)]
-    return weighted, np.concatenate(below)
-
-
-def context_table(counts: np.ndarray) -> np.ndarray:
-    """The log odds of a one at each of the 255 decisions in every bounded context."""
-    one = _weigh(counts)[1]
-    return np.log(one / (1 - one)).astype(np.float32)
-
-
-def code_lengths(runs: list[bytes], c: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Log10 probability of each run, where all runs with the same first bytes are given."""
-    data, place, context, counts = run_symbols(runs)
-    symbol = data[place].astype(np.uint64)
-    first = np.repeat(place[np.cumsum(counts) - counts], counts)
-    weight = np.where(place - first >= HEAD, np.repeat(c, counts), 0).astype(float)
-    # All bytes that follow the same beginning lie together, in order. Words and white space begin apart.
-    begun = RunHasher(data).runs(first, place) ^ mixed(context.astype(np.uint64))
-    node = begun & ~np.uint64(255) | symbol
-    order = np.argsort(node)
-    node, weight, symbol, context = node[order], weight[order], symbol[order].astype(np.int64), context[order]
-    total = np.zeros(len(node))
+    return _log_gamma_from(0.5, a) + _log_gamma_from(0.5, b) - _log_gamma_from(1.0, a + b) - np.log(np.pi), (b + 0.5) / (a + b + 1)
+
+
+def climb(node: np.ndarray, context: np.ndarray, a: np.ndarray, b: np.ndarray, weighted: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+    """Weight the trees from the given contexts up, ``levels`` bytes.
+
+    Rows are sorted by decision ``node``, then ``context``; ``weighted`` is the log probability of
+    their data. Returns nodes and contexts at the top, and zeros, ones, the weighted log
+    probability and the numbers of children on every level, the given one first.
+    """
+    tree = [(a, b, weighted, None)]
+    for _ in range(levels):
+        context = context >> 8
+        starts = np.flatnonzero((np.diff(node, prepend=-1) != 0) | (np.diff(context, prepend=-1) != 0))
+        children = np.diff(starts, append=len(node))
+        node, context = node[starts], context[starts]
+        a, b, below = (np.add.reduceat(x, starts) for x in (a, b, weighted))
+        weighted = np.logaddexp(estimate(a, b)[0], below) - np.log(2)
+        tree.append((a, b, weighted, children))
+    return node, context, tree
+
+
+def descend(tree: list[tuple], mix: np.ndarray) -> np.ndarray:
+    """Carry ``mix`` from the top of a tree to the contexts at its bottom, which are left out.
+
+    Its rows: the weighted sum of the estimates so far, the weight that is left for deeper
+    contexts, and the last estimate with data.
+    """
+    for a, b, weighted, children in reversed(tree[1:]):
+        own, one = estimate(a, b)
+        seen = a + b > 0
+        share = np.where(seen, np.exp(own - np.log(2) - weighted), 0)
+        total, left, last = mix
+        mix = np.repeat(np.stack([total + left * share * one, left * (1 - share), np.where(seen, one, last)]), children, axis=1)
+    return mix
+
+
+def decisions(steps: np.ndarray, c: np.ndarray) -> Iterator[tuple]:
+    """For each of a byte's eight bits: the order that sorts ``steps`` by decision and context, the
+    bits in it, how many steps share each decision and context, and the tree above those up to
+    ``HEAD`` bytes of context, as ``climb`` gives it."""
+    symbol, context = steps & 255, steps >> 8
     for level in range(8):
-        decision = node >> np.uint64(8 - level)
-        starts = np.flatnonzero(np.diff(decision, prepend=~decision[:1]))
-        bit = symbol >> (7 - level) & 1
-        one = 1 / (1 + np.exp(-table[context[starts], (1 << level | symbol[starts] >> (8 - level)) - 1].astype(float)))
-        n, b = np.add.reduceat(weight, starts), np.add.reduceat(weight * bit, starts)
-        seen = np.flatnonzero(n)  # elsewhere the bounded context decides alone
-        above, b, a = one[seen], b[seen], (n - b)[seen]
-        own, next_one = estimate(a, b)
-        share = 1 / (1 + np.exp(np.clip(a * np.log(1 - above) + b * np.log(above) - own, -500, 500)))
-        one[seen] = share * next_one + (1 - share) * above
-        one = np.repeat(one, np.diff(starts, append=len(node)))
-        total += np.log10(np.where(bit == 1, one, 1 - one))
-    back = np.empty(len(total))
-    back[order] = total
-    return sums(back, counts)
-
-
-def score_runs(runs: DataFrame, table: np.ndarray) -> DataFrame:
-    """``key``, ``c``, ``is_word`` and ``score``, the log10 probability, of each run with bytes."""
-    model = runs.sparkSession.sparkContext.broadcast(table)
+        node = 1 << level | symbol >> (8 - level)
+        order = np.argsort(node.astype(np.uint8), kind="stable")
+        node, near, bit, n = node[order], context[order], symbol[order] >> (7 - level) & 1, c[order]
+        starts = np.flatnonzero((np.diff(node, prepend=-1) != 0) | (np.diff(near, prepend=-1) != 0))
+        b = np.add.reduceat(n * bit, starts)
+        a = np.add.reduceat(n, starts) - b
+        yield order, bit, np.diff(starts, append=len(order)), climb(node[starts], near[starts], a, b, estimate(a, b)[0], DEPTH - HEAD)
+
+
+def numbered(node: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return node << 8 * HEAD | context
+
+
+def weigh_heads(steps: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number, zeros, ones and weighted log probability of every decision in the contexts of
+    ``HEAD`` bytes; ``steps`` are sorted and hold all with the same ones."""
+    found = [(numbered(node, context), *tree[-1][:3]) for _, _, _, (node, context, tree) in decisions(steps, c)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def mix_heads(number: np.ndarray, a: np.ndarray, b: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted numbers of ``weigh_heads``, and the mix of all shallower contexts for each."""
+    if not len(number):
+        return number, np.empty((3, 0))
+    order = np.argsort(number)
+    number = number[order]
+    node, _, tree = climb(number >> 8 * HEAD, number & (1 << 8 * HEAD) - 1, a[order], b[order], weighted[order], HEAD)
+    return number, descend(tree, np.repeat([[0.0], [1.0], [0.5]], len(node), axis=1))
+
+
+def code_steps(steps: np.ndarray, c: np.ndarray, heads: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log10 probability of the last byte of each of the sorted ``steps``."""
+    total = np.zeros(len(steps))
+    for order, bit, same, (node, context, tree) in decisions(steps, c):
+        # With as many bytes as HEAD the mix goes on where that of the shallower contexts ends.
+        mix = descend(tree, heads[1][:, np.searchsorted(heads[0], numbered(node, context))])
+        a, b = tree[0][:2]
+        one = np.repeat(mix[0] + mix[1] * np.where(a + b > 0, estimate(a, b)[1], mix[2]), same)
+        total[order] += np.log10(np.where(bit == 1, one, 1 - one))
+    return total
+
+
+def score_steps(steps: DataFrame) -> DataFrame:
+    """``key`` and ``value``, the log10 probability, of each distinct step with its count ``c``."""
+    headed = steps.select("key", "c", F.shiftright("key", 8 * (DEPTH + 1 - HEAD)).alias("head")).repartition("head").sortWithinPartitions("key")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "head", GROUP_BYTES):
+            columns = weigh_heads(group.column("key").to_numpy(), group.column("c").to_numpy())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["number", "a", "b", "weighted"])
+
+    found = headed.mapInArrow(weigh, "number long, a long, b long, weighted double").toArrow()
+    heads = steps.sparkSession.sparkContext.broadcast(mix_heads(*(c.to_numpy() for c in found.columns)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "head", GROUP_BYTES):
-            found, c = group.column("run").to_pylist(), group.column("c").to_numpy()
-            is_word = [r[0] not in SPACES for r in found]
-            columns = [group.column("key").combine_chunks(), pa.array(c), pa.array(is_word), pa.array(code_lengths(found, c, model.value))]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "c", "is_word", "score"])
-
-    headed = runs.where(F.col("key") != END).withColumn("head", F.xxhash64(F.substring("run", 1, HEAD)))
-    return headed.repartition("head").sortWithinPartitions("head").mapInArrow(score, "key long, c long, is_word boolean, score double")
-
-
-def document_runs(docs: DataFrame) -> DataFrame:
-    """The runs of every document: ``key`` occurs ``times`` in the documents that follow document
-    ``row`` by ``after``. One row per run and slice of texts keeps common words short and apart.
-    One more row for each document holds its end and ``doc_id``."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, starts, ends, text = find_runs(lowered(batch))
-            keys = run_hashes(data, starts, ends).view(np.int64)
-            order = np.lexsort((text, keys))
-            keys, text = keys[order], text[order]
-            own = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-            times = np.diff(own, append=len(keys))
-            keys, text = keys[own], text[own]
-            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-            rows, ids = batch.column("row").to_numpy(), batch.column("doc_id")
-            offsets = pa.array(np.concatenate([first, len(keys) + np.arange(len(rows) + 1)]).astype(np.int32))
-            columns = [
-                pa.array(np.append(keys[first], np.full(len(rows), END))),
-                pa.array(np.append(np.full(len(first), rows[0]), rows)),
-                pa.ListArray.from_arrays(offsets, pa.array(np.append(text, np.zeros(len(rows))).astype(np.int32))),
-                pa.ListArray.from_arrays(offsets, pa.array(np.append(times, np.ones(len(rows))).astype(np.int32))),
-                pa.concat_arrays([pa.nulls(len(first), pa.int64()), ids]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "row", "after", "times", "doc_id"])
-
-    # The rows of one partition are numbered without gaps.
-    numbered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-    return numbered.mapInArrow(spread, "key long, row long, after array<int>, times array<int>, doc_id long")
+            keys = group.column("key").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(code_steps(keys, group.column("c").to_numpy(), heads.value))], names=["key", "value"])
+
+    return headed.mapInArrow(score, "key long, value double")
 
 
 def is_held_out() -> Column:
@@ -256,29 +253,41 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """The byte model's and the word baseline's score of every document, learned from those that ``learn`` marks."""
-    runs = stored(count_runs(docs.withColumn("learn", learn)), "runs")
-    scored = stored(score_runs(runs, context_table(count_contexts(runs))), "scored-runs")
-    ends = runs.where(F.col("key") == END).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    steps, words, known = scored.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("is_word"), F.col("c"))), F.lit(0)), F.count_if(F.col("is_word") & (F.col("c") > 0))
-    ).first()
-    total, distinct = words + ends, known + (ends > 0)
-    # After every run the text goes on or ends; it begins with a word or with white space.
-    stop = (ends + 0.5) / (ends + steps + 1)
-    is_end = F.col("key") == END
-    is_token = is_end | F.col("is_word")
-    c = F.when(is_end, F.lit(ends)).otherwise(F.col("c"))
-    cost = F.when(is_end, F.log10(F.lit(stop / 2))).otherwise(F.col("score") + F.log10(F.lit(1 - stop)))
-    joined = document_runs(docs).join(scored, "key", "left")
-    each = joined.select("*", F.inline(F.arrays_zip(F.col("after").alias("further"), F.col("times").alias("n"))))
-    return each.groupBy((F.col("row") + F.col("further")).alias("row")).agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum(F.when(is_token, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(is_token & (c > 0), F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.when(is_token, F.col("n") * F.log10((c + 1) / F.lit(float(total + distinct + 1))))).alias("base_score"),
-        F.sum(F.col("n") * cost).alias("score"),
-    ).drop("row")
+    sliced = stored(cut_slices(docs.withColumn("learn", learn)), "sliced-texts")
+    held = stored(count_slices(sliced), "slice-counts")
+    counted = stored(held.groupBy("is_word", "key").agg(F.sum("c").alias("c")), "counts")
+    words = counted.where("is_word")
+    ends = sliced.where("learn").count()
+    n_words, known = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    total, distinct = n_words + ends, known + (ends > 0)
+
+    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
+        found, is_word = lowered(texts), values.column("is_word").to_numpy()
+        keys, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+
+        def look_up(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
+            order = np.argsort(keys[among])
+            return value[among][order][np.searchsorted(keys[among][order], wanted)] if len(wanted) else np.empty(0)
+
+        steps, n_steps = find_steps(found)
+        hashes, n_found = find_words(found)
+        c = look_up(hashes, is_word)
+        base = sums(np.log10((c + 1) / (total + distinct + 1)), n_found) + np.log10((ends + 1) / (total + distinct + 1))
+        columns = {
+            "doc_id": texts.column("doc_id"),
+            "n_tokens": n_found + 1,
+            "n_known": sums(c > 0, n_found).astype(np.int64) + (ends > 0),
+            "train_tokens": np.full(len(found), total),
+            "base_score": base,
+            "score": sums(look_up(steps, ~is_word), n_steps),
+        }
+        return pa.table(columns)
+
+    values = score_steps(counted.where("not is_word")).select(F.lit(False).alias("is_word"), "key", "value")
+    values = values.union(words.select("is_word", "key", F.col("c").cast("double")))
+    back = held.select("part", "is_word", "key").join(values, ["is_word", "key"]).select("part", "is_word", "key", "value")
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return sliced.groupBy("part").cogroup(back.groupBy("part")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,50 +47,64 @@ def test_scores_of_words_and_bytes(spark, folder):
     assert all(r.score > 1.3 * r.base_score for r in rows if r.doc_id in range(10, 48))
 
 
+def counted_steps(texts: list[bytes], more: list[bytes] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct steps of all texts, and how often those of ``texts`` occur."""
+    learned, every = ctw.find_steps(texts)[0], ctw.find_steps([*texts, *more])[0]
+    steps = np.unique(every)
+    return steps, np.bincount(np.searchsorted(steps, learned), minlength=len(steps))
+
+
 def test_weights_equal_the_recursive_definition():
-    rnd = np.random.default_rng(1)
-    counts = np.zeros((ctw.CONTEXTS, 256))
-    counts[rnd.integers(0, ctw.CONTEXTS, 60), rnd.integers(0, 256, 60)] = rnd.integers(1, 9, 60)
-    counts[5, 97] = 40
-    ones = 1 / (1 + np.exp(-ctw.context_table(counts).astype(float)))
-    # The first decision of a byte, by the definition: probability of the data with one more outcome over without.
-    high = lambda c: (c[:128].sum(), c[128:].sum())
+    rnd = random.Random(1)
+    steps, c = counted_steps(["".join(rnd.choice("ab c") for _ in range(60)).encode() for _ in range(3)])
+    found = ctw.code_steps(steps, c, ctw.mix_heads(*ctw.weigh_heads(steps, c)))
     kt = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
-    def weighted(first: int, width: int, more: int | None) -> float:
-        a, b = high(counts[first : first + width].sum(0))
-        own = kt(a, b + (more is not None and first <= more < first + width))
-        if width == 1:
+    def weighted(data: list[tuple[bytes, int, int]], depth: int) -> float:
+        """Log probability of bits with their contexts, the nearest byte first, and their counts."""
+        own = kt(sum(n for _, bit, n in data if not bit), sum(n for _, bit, n in data if bit))
+        if depth == ctw.DEPTH:
             return own
-        step = width // ctw.CLASSES
-        used = [k for k in range(first, first + width, step) if counts[k : k + step].any() or more in range(k, k + step)]
-        return np.logaddexp(own, sum(weighted(k, step, more) for k in used)) - math.log(2)
-
-    for context in (5, int(np.flatnonzero(counts.any(1))[0])):
-        expected = math.exp(weighted(0, ctw.CONTEXTS, context) - weighted(0, ctw.CONTEXTS, None))
-        assert math.isclose(ones[context, 0], expected, rel_tol=1e-4)
-
-
-def test_run_probabilities_sum_to_one():
-    counts = np.zeros((ctw.CONTEXTS, 256))
-    counts[:, [97, 98, 255]] = 3
-    table = ctw.context_table(counts)
-    # All that may follow "abab", of which some was learned.
-    runs = [b"abab" + bytes([b]) for b in range(97, 123)]
-    data, place, context, sizes = ctw.run_symbols(runs)
-    assert sizes.tolist() == [6] * 26 and bytes(data[place[:6]]) == b"ababa" + ctw.RUN_END
-    learned = np.array([5, 1] + [0] * 24)
-    code = ctw.code_lengths(runs, learned, table)
-    shorter = ctw.code_lengths([b"abab", *runs], np.append(0, learned), table)
-    assert np.allclose(shorter[1:], code)
-    assert code[0] > code[1] > code[2] and (10**code).sum() < 1
-
-
-def test_a_run_scores_the_same_whatever_shares_its_task():
-    table = ctw.context_table(np.ones((ctw.CONTEXTS, 256)))
-    alike = ctw.code_lengths([b"there", b"theremin", b"therefore"], np.array([9, 2, 4]), table)
-    mixed = ctw.code_lengths([b"other", b"theremin", b"  ", b"there", b"therefore"], np.array([7, 2, 50, 9, 4]), table)
-    assert np.allclose(alike, mixed[[3, 1, 4]])
+        children = {x[depth] for x, _, _ in data}
+        return np.logaddexp(own, sum(weighted([d for d in data if d[0][depth] == k], depth + 1) for k in children)) - math.log(2)
+
+    rows = [((s >> 8).to_bytes(ctw.DEPTH, "big"), s & 255, n) for s, n in zip(steps.tolist(), c.tolist())]
+    for k in range(0, len(rows), 9):
+        context, symbol, _ = rows[k]
+        expected = 0.0
+        for level in range(8):
+            bit = lambda s: s >> (7 - level) & 1
+            data = [(x, bit(s), n) for x, s, n in rows if s >> (8 - level) == symbol >> (8 - level)]
+            expected += weighted([*data, (context, bit(symbol), 1)], 0) - weighted(data, 0)
+        assert math.isclose(found[k], expected / math.log(10), rel_tol=1e-6)
+
+
+def test_probabilities_of_the_next_byte_sum_to_one():
+    near = int.from_bytes(b"eht ni"[: ctw.DEPTH], "big") << 8
+    for context in (near, near ^ 1 << 8, near ^ 1 << 8 * ctw.DEPTH):  # seen, seen in part, not seen
+        steps, c = counted_steps([b"in the end", b"in then"])
+        every = np.unique(np.append(steps, context + np.arange(256)))
+        n = np.zeros(len(every), np.int64)
+        n[np.searchsorted(every, steps)] = c
+        code = ctw.code_steps(every, n, ctw.mix_heads(*ctw.weigh_heads(every, n)))
+        assert math.isclose((10 ** code[every >> 8 == context >> 8]).sum(), 1)
+
+
+def test_a_step_scores_the_same_whatever_shares_its_task():
+    steps, c = counted_steps([b"there or then", b"theremin"], [b"other therefore"])
+    heads = ctw.mix_heads(*ctw.weigh_heads(steps, c))
+    whole, head = ctw.code_steps(steps, c, heads), steps >> 8 * (ctw.DEPTH + 1 - ctw.HEAD)
+    for one in np.unique(head):
+        assert np.allclose(ctw.code_steps(steps[head == one], c[head == one], heads), whole[head == one])
+
+
+def test_the_order_of_words_counts(spark):
+    rows = [(i, "the cat sat on the mat") for i in range(20)] + [(100, "the cat sat on the mat"), (101, "mat the on sat cat the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in ctw.score_documents(docs, docs.doc_id < 100).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 1
+    assert ctw.score_documents(docs.limit(0), docs.doc_id < 100).count() == 0
 
 
 def test_classifier_on_held_out_texts(spark):
