@@ -1,9 +1,8 @@
-"""Remove passages that occur more than once in a corpus, by prefix doubling over sampled positions.
+"""Remove passages that occur more than once in a corpus, by rolling hashes of sampled positions.
 
 A byte is removed if it lies in a string of ``length`` bytes that starts at two places or more.
-As in the construction of a suffix array by prefix doubling, positions are ranked by a short
-prefix first, and only those whose rank is not unique are ranked again by the pair of that rank
-and the one at the next offset, until the prefix reaches ``length``.
+A suffix array would find these by sorting all positions. Here, positions are grouped by the hash
+of the half ``length`` that follows, and only those that share it are compared further.
 
 Ranking every position would shuffle many times the corpus. Positions are therefore sampled by
 their content: of the prefixes of half the length in each string of full length, the one with
@@ -13,7 +12,7 @@ one in fifty positions misses no repeat. Then:
 1. Sampled positions are grouped by the rank of their prefix; unique ones are dropped.
 2. Those that also agree in all bytes that a string through them can hold are repeats.
 3. What is left lies at the ends of repeats. There, the strings from each single position are
-   ranked by the pair of ranks of their halves.
+   compared by the hashes of their halves.
 
 Nulls and odd rows: a null text is an empty one and loses nothing, like all texts shorter than
 ``length``. Repeated rows repeat each other and lose all. Matches never cross documents. Columns
