@@ -28,9 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that occur elsewhere, and what is left of characters that were cut."""
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    found = repeats.remove_repeats(docs).withColumn("text", left)
+    """Remove passages that occur elsewhere, with the characters that they begin or end within."""
+    found = repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -193,10 +193,19 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     return marks.join(ends, KEY, "left").select(*KEY, F.concat("copied", F.coalesce("ends", none)).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def character_edge(text: bytes, at: int, step: int) -> int:
+    """The nearest place from ``at`` on, in the direction of ``step``, that parts no UTF-8 character."""
+    for _ in range(3):
+        if 0 < at < len(text) and text[at] & 0xC0 == 0x80:
+            at += step
+    return at
+
+
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the bytes left of each text, and what was removed.
 
-    Adds ``n_bytes`` before, ``n_removed`` of them and ``n_spans``, the number of gaps.
+    Adds ``n_bytes`` before, ``n_removed`` of them and ``n_spans``, the number of gaps. With
+    ``whole_characters``, characters that a repeat begins or ends within are removed too.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = docs.drop(*added).withColumn("text", F.coalesce("text", F.lit("")))
@@ -208,7 +217,10 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
                 kept, at, n_spans = [], 0, 0
                 end = -1
-                for span in sorted((s["start"], s["end"]) for s in spans or []):
+                found = [(s["start"], s["end"]) for s in spans or []]
+                if whole_characters:
+                    found = [(character_edge(text, a, -1), character_edge(text, b, 1)) for a, b in found]
+                for span in sorted(found):
                     if span[0] > end:
                         kept.append(text[at : span[0]])
                         n_spans += 1

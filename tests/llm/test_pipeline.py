@@ -34,3 +34,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert "<EMAIL>" in clean[104] and "@" not in clean[104] and clean[100] == twin
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(clean)
+
+
+def test_only_characters_cut_by_a_repeat_are_dropped(spark):
+    rnd = random.Random(4)
+    prose = lambda: " ".join(str(rnd.randrange(10**6)) for _ in range(40))
+    # Made up for the test: replacement characters of the texts' own. The letters around the passage
+    # share their last byte before it and their first byte after it.
+    own, passage = "a \ufffd b", prose()
+    texts = {1: f"{own} {prose()}", 2: f"{own}1\u00e9{passage}\u00e9 x", 3: f"{own}2\u0129{passage}\u00e8 y", 4: "\ufffd"}
+    rows = [(i, t, "en", "s", len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    assert {i: r.text for i, r in found.items()} == {1: texts[1], 2: f"{own}1 x", 3: f"{own}2 y", 4: "\ufffd"}
+    assert all(r.n_chars == len(r.text) for r in found.values())
