@@ -12,7 +12,7 @@ the updates with ``batch_id <= B`` joined onto the snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelpie.functions import metrics as M
@@ -112,36 +112,6 @@ def upsert_greatest_wins(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def upsert_commit_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch, applied in batch_id order: rows in, rejected (null id), collapsed (extra
-    rows of a kept id), and kept ids split into inserted (new to the table) and updated.
-
-    An id is inserted by the first batch that holds it, unless the snapshot already has it.
-    """
-    upd = updates(spark, folder)
-    per_batch = upd.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("id").isNull()).alias("rejected")
-    )
-    ids = upd.where(F.col("id").isNotNull()).groupBy("batch_id", "id").agg(F.lit(1).alias("one"))
-    first = ids.groupBy("id").agg(F.min("batch_id").alias("first_batch"))
-    new_ids = first.join(snapshot(spark, folder).select("id"), "id", "left_anti").withColumn("new", F.lit(True))
-    kinds = ids.join(new_ids, "id", "left").select(
-        "batch_id", (F.col("new") & (F.col("batch_id") == F.col("first_batch"))).alias("inserted")
-    )
-    per_kind = kinds.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("kept"), F.count_if(F.coalesce(F.col("inserted"), F.lit(False))).alias("inserted")
-    )
-    out = per_batch.join(per_kind, "batch_id", "left").fillna(0, ["kept", "inserted"])
-    return out.select(
-        "batch_id",
-        F.col("rows_in").cast("bigint"),
-        F.col("rejected").cast("bigint"),
-        (F.col("rows_in") - F.col("rejected") - F.col("kept")).cast("bigint").alias("collapsed"),
-        F.col("inserted").cast("bigint"),
-        (F.col("kept") - F.col("inserted")).cast("bigint").alias("updated"),
-    )
-
-
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each updated id against the stored table: added, changed or unchanged, with
     the names of the changed listing columns in table order (null for added)."""
@@ -279,19 +249,6 @@ WITH {_WINNERS.format(b=2**62)}
 SELECT id, {_COLS}, batch_id AS commit_batch_id FROM w WHERE batch_id > {DEFAULT_BATCH}
 """
 
-UPSERT_COMMIT_STATS_SQL = """
-WITH ids AS (SELECT DISTINCT batch_id, id FROM listing_updates WHERE id IS NOT NULL),
-first AS (SELECT id, min(batch_id) AS fb FROM ids GROUP BY id),
-k AS (SELECT i.batch_id, count(*) AS kept,
-             count(*) FILTER (WHERE i.batch_id = f.fb AND i.id NOT IN (SELECT id FROM listing_snapshot)) AS inserted
-      FROM ids i JOIN first f USING (id) GROUP BY i.batch_id),
-b AS (SELECT batch_id, count(*) AS rows_in, count(*) FILTER (WHERE id IS NULL) AS rejected
-      FROM listing_updates GROUP BY batch_id)
-SELECT b.batch_id, rows_in, rejected, rows_in - rejected - coalesce(kept, 0) AS collapsed,
-       coalesce(inserted, 0) AS inserted, coalesce(kept, 0) - coalesce(inserted, 0) AS updated
-FROM b LEFT JOIN k USING (batch_id)
-"""
-
 NEAR_DUPLICATE_KEYS_SQL = """
 WITH ids AS (SELECT id FROM listing_snapshot UNION ALL SELECT id FROM listing_updates WHERE id IS NOT NULL),
 n AS (SELECT id, CASE WHEN ltrim(regexp_replace(id, '^\\s+|\\s+$', '', 'g'), '0') = ''
@@ -322,3 +279,38 @@ DATA_TYPE_SQL = "\nUNION ALL ".join(
 FROM listing_updates"""
     for c in LISTING_COLUMNS
 )
+
+
+def listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each listing with the period in which it was current.
+
+    The stored row and all updates are placed by their own time, whichever batch brought them. Of
+    several rows of an id and time the one that a merge would keep counts. Versions equal to the one
+    before them are left out, so periods follow each other without gaps and the last one is open.
+    Rows are reduced per id and time first; the versions of one id are then put in order together.
+    """
+    version = F.struct(*VALUE_COLUMNS).alias("version")
+    stored = snapshot(spark, folder).select("id", F.col("last_upd_timestamp").alias("valid_from"), F.lit(0).alias("source"), F.lit(None).cast("bigint").alias("batch_id"), version)
+    incoming = reject_null_keys(updates(spark, folder), ["id"]).select("id", F.col("extracted_at").alias("valid_from"), F.lit(1).alias("source"), "batch_id", version)
+    rows = keyed.pick_per_key(stored.unionByName(incoming), ["id", "valid_from"], ["source", "batch_id", "version"])
+    by_time = Window.partitionBy("id").orderBy("valid_from")
+    first = F.row_number().over(by_time) == 1
+    changed = rows.withColumn("changed", first | ~F.col("version").eqNullSafe(F.lag("version").over(by_time))).where("changed")
+    return changed.select("id", "version.*", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))
+
+
+LISTING_HISTORY_SQL = f"""
+WITH rows AS (
+    SELECT id, last_upd_timestamp AS valid_from, 0 AS source, NULL::BIGINT AS batch_id, {", ".join(VALUE_COLUMNS)} FROM listing_snapshot
+    UNION ALL SELECT id, extracted_at, 1, batch_id, {", ".join(VALUE_COLUMNS)} FROM listing_updates WHERE id IS NOT NULL
+), one_each AS (
+    SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY id, valid_from
+        ORDER BY source DESC, batch_id DESC NULLS LAST, {", ".join(c + " DESC NULLS LAST" for c in VALUE_COLUMNS)}) = 1
+), versions AS (
+    SELECT *, ({", ".join(VALUE_COLUMNS)}) AS version FROM one_each
+), changed AS (
+    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY valid_from) = 1
+        OR version::VARCHAR IS DISTINCT FROM lag(version::VARCHAR) OVER (PARTITION BY id ORDER BY valid_from)
+)
+SELECT id, {", ".join(VALUE_COLUMNS)}, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to FROM changed
+"""

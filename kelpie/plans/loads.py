@@ -224,29 +224,6 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# The load modes a file is loaded in.
-LOAD_MODES = ("append", "upsert", "insert", "overwrite")
-
-
-def job_resume_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """For each landed file and load mode without a successful run: the attempts so far,
-    the last attempt's start and status, and when the file first landed."""
-    files = lines(spark, folder).groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
-    wanted = files.select("file_name", "first_landed_at", F.explode(F.array(*[F.lit(m) for m in LOAD_MODES])).alias("load_mode"))
-    attempts = runs(spark, folder).groupBy("file_name", "load_mode").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max(succeeded(F.col("status"))).alias("done"),
-        F.max(F.struct("started_at", "run_id", "status")).alias("last"),
-    )
-    out = wanted.join(attempts, ["file_name", "load_mode"], "left").where(~F.coalesce(F.col("done"), F.lit(False)))
-    return out.select(
-        "file_name", "load_mode", "first_landed_at",
-        F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.col("last.started_at").alias("last_started_at"),
-        F.col("last.status").alias("last_status"),
-    )
-
-
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """How well the run log and the landed files refer to each other, as two metrics."""
     log = runs(spark, folder).select("file_name")
@@ -296,19 +273,6 @@ def job_dispatch_event(spark: SparkSession, folder: str) -> DataFrame:
     return dispatch_arguments(runs(spark, folder))
 
 
-RESUME_LOADS_SQL = """
-WITH f AS (SELECT file_name, min(landed_at) AS first_landed_at FROM listing_lines GROUP BY file_name),
-m AS (SELECT unnest(['append', 'upsert', 'insert', 'overwrite']) AS load_mode),
-r AS (SELECT file_name, load_mode, count(*) AS attempts,
-             bool_or(coalesce(upper(trim(status)) = 'SUCCEEDED', false)) AS done,
-             arg_max(started_at, (started_at, run_id)) AS last_started_at,
-             arg_max(status, (started_at, run_id)) AS last_status
-      FROM load_runs GROUP BY file_name, load_mode)
-SELECT f.file_name, m.load_mode, first_landed_at, coalesce(attempts, 0) AS attempts, last_started_at, last_status
-FROM f CROSS JOIN m LEFT JOIN r ON r.file_name = f.file_name AND r.load_mode = m.load_mode
-WHERE NOT coalesce(done, false)
-"""
-
 REFERENTIAL_INTEGRITY_SQL = """
 SELECT 'Multicolumn' AS entity, 'load_runs.file_name,listing_lines.file_name' AS instance, 'ReferentialIntegrity' AS name,
        count(*) FILTER (WHERE file_name IN (SELECT file_name FROM listing_lines)) / count(*) AS value

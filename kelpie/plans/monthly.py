@@ -8,6 +8,7 @@ month, running state) work on a table of a few hundred rows, never on the review
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -270,3 +271,59 @@ SELECT * FROM (
   UNION ALL SELECT month, 'Column', 'values insight', 'Compliance', ins / n FROM a
 ) WHERE value IS NOT NULL
 """
+
+
+# Review columns with few distinct values.
+CATEGORICAL_COLUMNS = ("marketplace", "product_category", "star_rating", "insight")
+
+
+def value_drift(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+    """How far the distribution of each column's values moved from one period to the next with rows.
+
+    ``distance`` is the greatest absolute difference between the shares that a value has of the
+    rows of both periods; a value that one of them lacks has share 0 there, and null is a value. Rows
+    are counted where they are read, so only distinct values of a period are shuffled.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    counts = rows.select(period, F.inline(cells)).groupBy(period, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # One row per period.
+    periods = rows.groupBy(period).agg(F.count(F.lit(1)).alias("rows"))
+    in_order = Window.orderBy(period)
+    periods = periods.withColumn("previous", F.lag(period).over(in_order)).withColumn("next", F.lead(period).over(in_order))
+    shares = counts.join(F.broadcast(periods), period).withColumn("share", F.col("n") / F.col("rows"))
+    # Every share counts for its own period, and against the next one.
+    sides = F.array(
+        F.struct(F.col(period).alias("at"), F.col("share").alias("change")), F.struct(F.col("next").alias("at"), (-F.col("share")).alias("change"))
+    )
+    changes = shares.select("column_name", "value", F.inline(sides)).groupBy("column_name", "value", "at").agg(F.sum("change").alias("change"))
+    distances = changes.groupBy("column_name", "at").agg(F.max(F.abs("change")).alias("distance"))
+    known = periods.where("previous is not null").select(F.col(period).alias("at"), "previous")
+    return distances.join(F.broadcast(known), "at").select(F.col("at").alias(period), "column_name", F.col("previous").alias(f"previous_{period}"), "distance")
+
+
+def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the values of each categorical review column moved from one ingest month to the next."""
+    return value_drift(with_month(reviews(spark, folder)), "month", CATEGORICAL_COLUMNS)
+
+
+DISTRIBUTION_DRIFT_SQL = """
+WITH stacked AS (
+    SELECT date_trunc('month', ingested_at)::DATE AS month, unnest([
+        {'c': 'marketplace', 'v': marketplace}, {'c': 'product_category', 'v': product_category},
+        {'c': 'star_rating', 'v': star_rating::VARCHAR}, {'c': 'insight', 'v': insight}]) AS cell
+    FROM reviews
+), cells AS (
+    SELECT month, cell.c AS column_name, cell.v AS value, count(*) AS n FROM stacked GROUP BY ALL
+), shares AS (
+    SELECT month, column_name, value, n / sum(n) OVER (PARTITION BY month, column_name) AS share FROM cells
+), months AS (
+    SELECT month, lag(month) OVER (ORDER BY month) AS previous_month FROM (SELECT DISTINCT month FROM cells)
+), sides AS (
+    SELECT month, column_name, value, share FROM shares
+    UNION ALL SELECT m.month, column_name, value, -share FROM shares JOIN months m ON m.previous_month = shares.month
+), changes AS (
+    SELECT month, column_name, value, abs(sum(share)) AS change FROM sides GROUP BY ALL
+)
+SELECT month, column_name, previous_month, max(change) AS distance
+FROM changes JOIN months USING (month) WHERE previous_month IS NOT NULL GROUP BY ALL
+"""

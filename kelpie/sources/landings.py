@@ -31,7 +31,7 @@ found in two levels so that no task ever holds a whole file, however large or sk
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 LANDING = ("file_name", "landed_at")
@@ -68,6 +68,24 @@ _CLOSED_FROM_INSIDE = f'^{_QUOTED}"{_REST}(?:;{_FIELD})*+\\z'
 _NEXT_FIELD = f';("{_QUOTED}(?:"{_REST}|\\z)|(?!"){_REST})'
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``, in the form of landed lines.
+
+    Large files are read in blocks by many tasks. A line's number is the place of its block in the
+    file plus its own place within the block, which keeps lines in order and the header at 0.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    in_block = Window.partitionBy("file_name", "landed_at", "block").orderBy("place")
+    return lines.select(*LANDING, (F.col("block") + F.row_number().over(in_block) - 1).alias("line_no"), "line")
+
+
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_NEXT_FIELD), 1)
 

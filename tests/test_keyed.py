@@ -53,7 +53,6 @@ def test_ordinals_are_consecutive(spark):
         (L.upsert_greatest_wins, L.UPSERT_GREATEST_WINS_SQL),
         (L.table_as_of_batch, L.TABLE_AS_OF_BATCH_SQL),
         (L.read_changes_since, L.READ_CHANGES_SINCE_SQL),
-        (L.upsert_commit_stats, L.UPSERT_COMMIT_STATS_SQL),
         (L.near_duplicate_keys, L.NEAR_DUPLICATE_KEYS_SQL),
         (L.listing_host_count_check, L.HOST_COUNT_CHECK_SQL),
         (L.update_value_types, L.DATA_TYPE_SQL),

@@ -143,7 +143,6 @@ def test_landing_quality_and_reconciliation(spark, sf0001):
 @pytest.mark.parametrize(
     "fn, sql",
     [
-        (D.job_resume_loads, D.RESUME_LOADS_SQL),
         (D.referential_integrity, D.REFERENTIAL_INTEGRITY_SQL),
         (D.job_dispatch_event, D.DISPATCH_EVENT_SQL),
     ],
