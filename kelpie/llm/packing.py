@@ -14,6 +14,7 @@ is packed. Repeated rows are packed as often as they occur. Other columns are ig
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +31,11 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Text bytes packed together; about two thousand documents of usual length.
 GROUP_BYTES = 6 << 20
+# Words whose ids a worker process keeps, and parts of words that are encoded at once.
+STORED_WORDS = 600_000
+ENCODED_PARTS = 1 << 14
+# Where a full stop or comma ends a word of letters.
+MARKS = [(re.compile(rb"\%b(?<=[a-z].)(?= )" % mark), b" " + mark) for mark in (b".", b",")]
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -51,12 +57,19 @@ class _Words:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[ends] = True
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts = WordStore(self._encode)
 
-    def lowered(self, text: bytes) -> bytes:
-        """``text`` with A-Z in lower case, unless that could make up a special token."""
+    def split(self, text: bytes) -> list[bytes]:
+        """The words of ``text`` with A-Z in lower case, unless that could make up a special token.
+
+        A full stop or comma behind a letter is a word of its own, so that the one before it is
+        found in the store.
+        """
         low = text.lower()
-        return text if any(s in low for s in self.special) else low
+        low = text if any(s in low for s in self.special) else low
+        low = low.replace(b"\n", b" ") + b" "
+        for pattern, apart in MARKS:
+            low = pattern.sub(apart, low)
+        return low.split(b" ")
 
     def _encode(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Runs of letters are joined for speed, since each ends with a marked token."""
@@ -78,16 +91,19 @@ class _Words:
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         cores = [w.rstrip(b".,!?;:%$*#&") for w in words]
-        parts = [p for w, c in zip(words, cores) for p in ((c, w[len(c) :]) if c[-1:].isalpha() else (w, b""))]
-        ids, lengths = self.parts.ids(parts)
-        return ids, lengths[::2] + lengths[1::2]
+        split = [(c, w[len(c) :]) if len(c) < len(w) and c[-1:].isalpha() else (w,) for w, c in zip(words, cores)]
+        parts = [p for word in split for p in word]
+        # The tokenizer's own results are large, so only some parts are encoded at once.
+        found = [self._encode(parts[at : at + ENCODED_PARTS]) for at in range(0, len(parts), ENCODED_PARTS)]
+        ids, lengths = map(np.concatenate, zip(*found))
+        return ids, sums(lengths, np.fromiter(map(len, split), np.int64, len(split)))
 
 
 @lru_cache(maxsize=1)
 def _word_store(definition: str) -> tuple[_Words, WordStore]:
     """One store per worker process, so that later tasks find the words of earlier ones."""
     words_of = _Words(definition)
-    return words_of, WordStore(words_of, 300_000)
+    return words_of, WordStore(words_of, STORED_WORDS)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -104,7 +120,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKE
         words_of, store = _word_store(definition)
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            split = [words_of.lowered(t or b"").replace(b"\n", b" ").split(b" ") for t in texts]
+            split = [words_of.split(t or b"") for t in texts]
             ids, lengths = store.ids([w for words in split for w in words])
             n_ids = sums(lengths, np.fromiter(map(len, split), np.int64, len(split)))
             ends = np.cumsum(n_ids)

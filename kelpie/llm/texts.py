@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    # The worker may wait for its next task for long.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(
@@ -57,8 +59,8 @@ def whole_groups(
 class _Index(dict[str | bytes, int]):
     """Numbers words as they are first looked up and remembers the new ones."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, known: Iterable[tuple[str | bytes, int]] = ()) -> None:
+        super().__init__(known)
         self.new: list = []
 
     def __missing__(self, word: str | bytes) -> int:
@@ -67,22 +69,37 @@ class _Index(dict[str | bytes, int]):
         return number
 
 
+# Longer words are not kept when a store is full.
+LONG_WORD = 32
+
+
 class WordStore:
     """Token ids of words, where every distinct word is encoded once.
 
     ``encode`` takes a list of distinct words and returns all their ids in turn and the
-    number of ids of each. The store is emptied when it holds ``limit`` words, so its
-    memory is bounded.
+    number of ids of each. When the store holds ``limit`` words, or many bytes for that, only the
+    most used half stays, without overlong words. So its memory is bounded, and frequent words are
+    not encoded again.
     """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 200_000):
         self.encode, self.limit = encode, limit
-        self._reset()
-
-    def _reset(self) -> None:
-        self.index = _Index()
+        self.index, self.n_bytes = _Index(), 0
         self.flat, self.used = np.empty(1 << 16, np.int32), 0
-        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.starts, self.lengths, self.uses = (np.empty(0, np.int64) for _ in range(3))
+
+    def _trim(self) -> None:
+        """Forget all but the most used words. Their uses are halved, so that later ones can take over."""
+        words = list(self.index)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        kept = np.sort(np.argsort(np.where(sizes > LONG_WORD, 0, -self.uses), kind="stable")[: self.limit // 2])
+        kept = kept[sizes[kept] <= LONG_WORD]
+        self.n_bytes = int(sizes[kept].sum())
+        self.index = _Index(zip([words[k] for k in kept.tolist()], range(len(kept))))
+        starts, self.lengths, self.uses = self.starts[kept], self.lengths[kept], self.uses[kept] // 2
+        ends = np.cumsum(self.lengths)
+        self.starts, self.used = ends - self.lengths, int(self.lengths.sum())
+        self.flat = self.flat[np.arange(self.used) + np.repeat(starts - self.starts, self.lengths)]
 
     def _add(self, words: list) -> None:
         ids, lengths = self.encode(words)
@@ -91,16 +108,19 @@ class WordStore:
         self.flat[self.used : self.used + len(ids)] = ids
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(lengths), np.int64)])
         self.used += len(ids)
 
     def ids(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words`` in turn, and the number of ids of each word."""
-        if len(self.index) > self.limit:
-            self._reset()
+        if len(self.index) > self.limit or self.n_bytes > LONG_WORD * self.limit:
+            self._trim()
         which = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         if self.index.new:
             self._add(self.index.new)
+            self.n_bytes += sum(map(len, self.index.new))
             self.index.new = []
+        self.uses += np.bincount(which, minlength=len(self.uses))
         lengths = self.lengths[which]
         ends = np.cumsum(lengths)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[which] - ends + lengths, lengths)

@@ -48,3 +48,20 @@ def test_only_characters_cut_by_a_repeat_are_dropped(spark):
     found = {r.doc_id: r for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
     assert {i: r.text for i, r in found.items()} == {1: texts[1], 2: f"{own}1 x", 3: f"{own}2 y", 4: "\ufffd"}
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_clashing_columns_and_empty_tables(spark, tmp_path):
+    rnd = random.Random(5)
+    names = ["score", "spans", "kept", "n_bytes", "fingerprint", "base", "label", "_key"]
+    rows = [(i, " ".join(str(rnd.randrange(10**6)) for _ in range(40)), 0, *(f"{n} {i}" for n in names)) for i in range(20)]
+    docs = spark.createDataFrame([*rows, (20, "x " * 90_000, 0, *names)], f"doc_id long, text string, n_chars long, {', '.join(f'{n} string' for n in names)}")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        kept = {r.doc_id: r for r in found.collect()}
+        assert set(range(20)) <= set(kept) and all(kept[i][3:] == rows[i][3:] for i in range(20))
+    labels.limit(0).write.parquet(f"{tmp_path}/none/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, f"{tmp_path}/none").count() == 21

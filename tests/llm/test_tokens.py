@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kelpie.llm import packing, pieces
+from kelpie.llm.texts import WordStore
 
 # Made up for the test: odd spacing, scripts, marks, special tokens and long words.
 ODD = [
@@ -80,3 +82,18 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert packing.pack_documents(none).count() == 0
     assert pieces.encode_texts(none, pieces.default_model()).count() == 0
+
+
+def test_word_store_forgets_rare_words_only():
+    encoded: Counter = Counter()
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded.update(words)
+        return np.array([int(w) for w in words for _ in range(int(w) % 3)], np.int32), np.array([int(w) % 3 for w in words])
+
+    store, rnd = WordStore(encode, 100), random.Random(4)
+    for _ in range(200):
+        words = [str(rnd.choice((rnd.randrange(20), rnd.randrange(5000)))) for _ in range(60)]
+        ids, lengths = store.ids(words)
+        assert ids.tolist() == [int(w) for w in words for _ in range(int(w) % 3)] and lengths.tolist() == [int(w) % 3 for w in words]
+    assert max(encoded[str(w)] for w in range(20)) < 10 and len(store.index) < 200
