@@ -109,14 +109,12 @@ def learn_weights(labelled: DataFrame) -> np.ndarray:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Follower((1 << WEIGHT_BITS) + 1)
         bias, one = np.array([1 << WEIGHT_BITS], "<i4"), np.ones(1, "<f4")
-        ordered = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: r["order"])
-        examples = [
-            (np.append(np.frombuffer(r["at"], "<i4"), bias), np.append(np.frombuffer(r["value"], "<f4"), one), r["label"]) for r in ordered
-        ]
-        del ordered
+        columns = ("order", "at", "value", "label")
+        examples = [row for b in batches for row in zip(*(b.column(c).to_pylist() for c in columns))]
+        examples.sort(key=lambda row: row[0])
         for _ in range(EPOCHS):
-            for example in examples:
-                model.learn(*example)
+            for _, at, value, label in examples:
+                model.learn(np.append(np.frombuffer(at, "<i4"), bias), np.append(np.frombuffer(value, "<f4"), one), label)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype("<f4").tobytes()])], names=["weights"])
 
     ordered = labelled.select("text", F.col("label").cast("long"), F.xxhash64("text", "label").alias("_order"))
