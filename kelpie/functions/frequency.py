@@ -13,9 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Strings up to this many bytes are compared as they are.
+SHORT_BYTES = 32
+
+
+def short_form(df: DataFrame, column: str) -> Column:
+    """A column whose values are equal where those of ``column`` are, for grouping and counting.
+
+    Long strings are replaced by their SHA-256, so that a shuffle never carries whole texts.
+    """
+    value = F.col(f"`{column}`")
+    if df.schema[column].dataType.typeName() != "string":
+        return value
+    raw = value.cast("binary")
+    return F.when(F.octet_length(raw) <= SHORT_BYTES, raw).otherwise(F.concat(F.lit(b"#"), F.unhex(F.sha2(raw, 256))))
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from kelpie.functions.frequency import stack_columns
+from kelpie.functions.frequency import short_form, stack_columns
 
 INTEGRAL_TYPES = (IntegerType, LongType)
 
@@ -25,7 +25,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     Expand, and mixing ordinary aggregates into that Expand multiplies their inputs too.
     """
     columns = list(columns or df.columns)
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)])
+    wide = df.agg(*[F.count_distinct(short_form(df, c)).alias(f"d{i}") for i, c in enumerate(columns)])
     cells = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("distinct")) for i, c in enumerate(columns)]
     )
@@ -273,7 +273,7 @@ def check_suggestions(df: DataFrame, suggestions: DataFrame) -> DataFrame:
             aggs.append(F.count(c).alias(f"v{k}"))
             checks.append(F.col(f"v{k}") == F.col("rows"))
         elif r["rule"] == "unique":
-            aggs += [F.count(c).alias(f"v{k}"), F.count_distinct(c).alias(f"u{k}")]
+            aggs += [F.count(c).alias(f"v{k}"), F.count_distinct(short_form(df, r["column_name"])).alias(f"u{k}")]
             checks.append((F.col(f"v{k}") == F.col("rows")) & (F.col(f"u{k}") == F.col("rows")))
         elif r["rule"] == "non_negative":
             aggs.append(F.count_if(c < 0).alias(f"v{k}"))

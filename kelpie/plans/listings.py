@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from kelpie.functions import metrics as M
 from kelpie.functions import parsing as P
 from kelpie.operators import keyed
-from kelpie.operators.keyed_table import BucketedKeyedTable, bucket_count, reject_null_keys
+from kelpie.operators.keyed_table import KeyedTable, reject_null_keys
 from kelpie.operators.profiling import data_type_classes
-from kelpie.sources.files import read_table, table_path
+from kelpie.sources.files import read_table
 from kelpie.sources.landings import LISTING_COLUMNS
 from kelpie.workspace import new_area
 
@@ -86,7 +86,7 @@ def upsert_greatest_wins(spark: SparkSession, folder: str) -> DataFrame:
     Candidates are the stored row (its time is last_upd_timestamp) and every update (its
     time is extracted_at). The greatest time wins; on equal times an update beats the
     stored row, then the greater batch, then the greater listing values. The merged table
-    is written as a new version of the keyed table and read back by name.
+    is written as a new version of the keyed table and read back.
     """
     snap = snapshot(spark, folder)
     upd = reject_null_keys(updates(spark, folder), ["id"])
@@ -101,12 +101,8 @@ def upsert_greatest_wins(spark: SparkSession, folder: str) -> DataFrame:
         stored.unionByName(incoming), ["id"], ["t", "source", "batch_id", *VALUE_COLUMNS]
     )
     merged = won.select("id", *VALUE_COLUMNS, F.col("t").alias("last_upd_timestamp"), "batch_id")
-    table = BucketedKeyedTable.create_bucketed(
-        spark, f"listings_merged_{_suffix()}", new_area(spark, "listings-merged"), ["id"], snap.select(
-            "id", *VALUE_COLUMNS, "last_upd_timestamp", F.lit(None).cast("bigint").alias("batch_id")
-        ),
-        bucket_count(spark, table_path(folder, "listing_snapshot")),
-    )
+    before = snap.select("id", *VALUE_COLUMNS, "last_upd_timestamp", F.lit(None).cast("bigint").alias("batch_id"))
+    table = KeyedTable.create(spark, new_area(spark, "listings-merged"), ["id"], before)
     # Only ids whose winner is an update change; the stored row's buckets stay as they are.
     table.upsert(merged.where(F.col("batch_id").isNotNull()))
     return table.read()
@@ -211,12 +207,6 @@ def update_value_types(spark: SparkSession, folder: str) -> DataFrame:
     return data_type_classes(updates(spark, folder), LISTING_COLUMNS)
 
 
-def _suffix() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:10]
-
-
 _TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in VALUE_COLUMNS)
 _COLS = ", ".join(VALUE_COLUMNS)
 

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from kelpie.functions.ordering import with_ordinal
 from kelpie.functions import parsing as P
 from kelpie.operators import keyed
-from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable, bucket_count
+from kelpie.operators.keyed_table import KeyedTable
 from kelpie.operators.writers import append_table, create_table_if_absent, insert_select, overwrite_jdbc, read_jdbc
-from kelpie.sources.files import read_table, table_path
+from kelpie.sources.files import read_table
 from kelpie.sources.landings import LANDING, LISTING_COLUMNS, landing_records, parse_records, scan_landings
 from kelpie.workspace import cut_lineage, new_area
 
@@ -83,14 +83,11 @@ def upsert_load(table: KeyedTable, records: DataFrame, landings: DataFrame) -> N
 
 def job_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store the listing snapshot as a keyed table, load every landing into it by key and
-    read the table back by name."""
+    read the table back."""
     snap = read_table(spark, folder, "listing_snapshot").select(
         *LISTING_COLUMNS, F.col(STAMP).cast("timestamp").alias(STAMP)
     )
-    table = BucketedKeyedTable.create_bucketed(
-        spark, f"listings_keyed_{uuid.uuid4().hex[:10]}", new_area(spark, "listings-keyed"), ["id"], snap,
-        bucket_count(spark, table_path(folder, "listing_snapshot")),
-    )
+    table = KeyedTable.create(spark, new_area(spark, "listings-keyed"), ["id"], snap)
     landed = lines(spark, folder)
     upsert_load(table, parse_records(landing_records(landed)), landed)
     return table.read()
@@ -121,13 +118,17 @@ def warehouse_load(
     """Replace a database table with each landing in turn, in landing order.
 
     Every landing replaces the whole table, so a reader always sees one landing, and after the
-    run the last one. The records are parsed once; the driver holds the names and times of the
-    landings only.
+    run the last one. The records are parsed once and stored apart by landing, so each step reads
+    its own landing only; the driver holds the names and times of the landings.
     """
-    parsed = cut_lineage(records)
-    for landing in landings.select(*LANDING).distinct().orderBy("landed_at", "file_name").collect():
+    spark, part = records.sparkSession, F.xxhash64(*LANDING).alias("_landing")
+    area = new_area(spark, "parsed-landings")
+    parted = records.select("*", part)
+    parted.hint("rebalance", "_landing").write.partitionBy("_landing").parquet(area)
+    stored = spark.read.schema(parted.schema).parquet(area)
+    for landing in landings.select(*LANDING, part).distinct().orderBy("landed_at", "file_name").collect():
         file_name, landed_at = (F.col(c).eqNullSafe(F.lit(landing[c])) for c in LANDING)
-        own = parsed.where(file_name & landed_at)
+        own = stored.where((F.col("_landing") == landing["_landing"]) & file_name & landed_at)
         overwrite_jdbc(own.select(*LISTING_COLUMNS), url, table, properties)
 
 

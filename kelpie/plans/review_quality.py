@@ -213,10 +213,12 @@ def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
     """Review ids on two or more rows: occurrences, distinct versions, first and last arrival.
 
     Versions are counted from a first aggregate over whole rows (one row per distinct
-    version), so a repeated id never needs all of its rows in one task.
+    version), so a repeated id never needs all of its rows in one task. Long texts are
+    compared by digest.
     """
     df = reviews(spark, folder).where(F.col("review_id").isNotNull())
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    same = [frequency.short_form(df, c).alias(f"_{c}") for c in df.columns if c not in ("review_id", "ingested_at")]
+    versions = df.groupBy("review_id", "ingested_at", *same).agg(F.count(F.lit(1)).alias("copies"))
     out = versions.groupBy("review_id").agg(
         F.sum("copies").alias("occurrences"),
         F.count(F.lit(1)).alias("versions"),

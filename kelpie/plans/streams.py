@@ -7,14 +7,12 @@ neither repeat nor skip anything.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.operators.keyed_table import BucketedKeyedTable, bucket_count
+from kelpie.operators.keyed_table import KeyedTable
 from kelpie.plans.listings import VALUE_COLUMNS
-from kelpie.sources.files import read_table, table_path
+from kelpie.sources.files import read_table
 from kelpie.sources.landings import LANDING, LISTING_COLUMNS
 from kelpie.streaming import loads as S
 from kelpie.workspace import new_area
@@ -39,10 +37,7 @@ def stream_upsert_updates(spark: SparkSession, folder: str) -> DataFrame:
     snap = read_table(spark, folder, "listing_snapshot").select(
         *LISTING_COLUMNS, F.col(S.STAMP).cast("timestamp").alias(S.STAMP)
     )
-    table = BucketedKeyedTable.create_bucketed(
-        spark, f"listings_stream_{uuid.uuid4().hex[:10]}", f"{area}/table", ["id"], snap,
-        bucket_count(spark, table_path(folder, "listing_snapshot")),
-    )
+    table = KeyedTable.create(spark, f"{area}/table", ["id"], snap)
     order = ["batch_id", "extracted_at", *VALUE_COLUMNS]
     for _ in range(2):
         S.upsert_batches(_stream(spark, folder, "listing_updates"), table, f"{area}/checkpoint", order)

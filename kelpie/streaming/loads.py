@@ -7,8 +7,8 @@ checkpoint folder under the shared root, and writes each micro-batch idempotentl
   (``stream=<id>/epoch=<number>``) written with ``overwrite``, so a batch re-run after a
   failure replaces its own output and nothing else; readers take the table as the union of
   these folders, and several streams can write to one table;
-- keyed upserts rewrite the touched key buckets and then record the stream's micro-batch in
-  the table's properties; a re-delivered micro-batch at or below it is skipped.
+- keyed upserts rewrite the touched key buckets and record the stream's micro-batch in the
+  same version of the table; a re-delivered micro-batch at or below it is skipped.
 
 A stream's id is that of its checkpoint, so it outlives restarts, and a new checkpoint,
 whose micro-batches count from zero again, is a new stream.
@@ -115,8 +115,7 @@ def upsert_batches(updates: DataFrame, table: KeyedTable, checkpoint: str, order
             return
         rows = reject_null_keys(batch, ["id"])
         won = keyed.pick_per_key(rows, ["id"], order)
-        table.upsert(won.select(*LISTING_COLUMNS, F.current_timestamp().alias(STAMP)))
-        table.mark_applied(*epoch)
+        table.upsert(won.select(*LISTING_COLUMNS, F.current_timestamp().alias(STAMP)), *epoch)
 
     run_until_caught_up(updates, checkpoint, handle)
 

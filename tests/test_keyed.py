@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
 from kelpie.functions.ordering import with_ordinal
 from kelpie.operators import keyed
+from kelpie.operators.keyed_table import KeyedTable
 from kelpie.plans import listings as L
+from kelpie.workspace import new_area
 
 # Invented stored rows and an incoming batch: key id, ordering v, tie-breaker price.
 STORED = [("1", "50", 2), ("2", "60", 2), ("3", "70", 2)]
@@ -140,71 +140,52 @@ def test_listing_quality_report_brute_force(spark, sf001):
     assert got[("Distinctness", "host_name")] == pytest.approx(len(set(hosts)) / len(hosts))
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
-    import uuid
+def contents(table: KeyedTable) -> dict[str, str]:
+    """What the table holds, by key; every key must occur once."""
+    rows = table.read().collect()
+    assert len({r["id"] for r in rows}) == len(rows)
+    return {r["id"]: r["v"] for r in rows}
 
-    from kelpie.operators.keyed_table import BucketedKeyedTable
-    from kelpie.workspace import new_area
 
+def test_upsert_is_one_version_and_rewrites_only_touched_buckets(spark):
     rows = spark.createDataFrame([(str(i), f"v{i}") for i in range(200)], "id string, v string")
-    table = BucketedKeyedTable.create_bucketed(
-        spark, f"bucketed_{uuid.uuid4().hex[:8]}", new_area(spark, "bucketed"), ["id"], rows, 8
-    )
-
-    def locations():
-        out = {}
-        for r in spark.sql(f"SHOW PARTITIONS {table.name}").collect():
-            b = r["partition"].split("=")[1]
-            desc = spark.sql(f"DESCRIBE TABLE EXTENDED {table.name} PARTITION (_bucket={b})").collect()
-            out[b] = [d["data_type"] for d in desc if d["col_name"] == "Location"][0]
-        return out
-
-    before = locations()
+    table = KeyedTable.create(spark, new_area(spark, "buckets"), ["id"], rows, 25)
+    before = table.stored.version()
     table.upsert(spark.createDataFrame([("7", "new"), ("new-key", "x")], "id string, v string"))
-    after = locations()
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert 1 <= len(changed) <= 2
-    got = {r["id"]: r["v"] for r in table.read().collect()}
-    assert len(got) == 201 and got["7"] == "new" and got["new-key"] == "x" and got["8"] == "v8"
-
-
-def test_failed_upsert_leaves_table_readable(spark):
-    import uuid
+    after = table.stored.version()
+    assert after.number == before.number + 1 and len(before.folders) == 8
+    assert len(before.folders) - 2 <= len(set(before.folders) & set(after.folders)) < len(before.folders)
+    assert contents(table) == {**{str(i): f"v{i}" for i in range(200)}, "7": "new", "new-key": "x"}
+    # Nothing to write still is a version, which keeps a stream's progress.
+    table.upsert(rows.limit(0), "stream", 4)
+    assert len(contents(table)) == 201 and table.applied_batch("stream") == 4 and table.applied_batch("other") == -1
 
-    import pytest
-    from pyspark.sql import functions as F
-
-    from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable
-    from kelpie.workspace import new_area
 
+def test_failed_upsert_changes_nothing(spark):
     rows = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, v string")
-    for bucketed in (False, True):
-        name = f"fail_{uuid.uuid4().hex[:8]}"
-        area = new_area(spark, "fail-upsert")
-        if bucketed:
-            table = BucketedKeyedTable.create_bucketed(spark, name, area, ["id"], rows, 4)
-        else:
-            table = KeyedTable.create(spark, name, area, ["id"], rows)
-        broken = spark.createDataFrame([("1", "x")], "id string, v string").withColumn(
-            "v", F.when(F.col("id") == "1", F.raise_error(F.lit("bad row"))).otherwise(F.col("v")).cast("string")
-        )
-        with pytest.raises(Exception):
-            table.upsert(broken)
-        assert sorted(tuple(r) for r in table.read().collect()) == [("1", "a"), ("2", "b")]
-
-
-def test_reopened_table_keeps_its_buckets_and_few_files(spark):
-    from kelpie.operators.keyed_table import BUCKET, BucketedKeyedTable
-    from kelpie.workspace import new_area
-
-    name, area = f"t_{uuid.uuid4().hex[:8]}", new_area(spark, "reopened")
-    rows = spark.range(0, 50, 1, 8).selectExpr("cast(id as string) id", "'old' v")
-    BucketedKeyedTable.create_bucketed(spark, name, area, ["id"], rows, 10)
-    assert len(spark.table(name).inputFiles()) <= 10
-    BucketedKeyedTable.open(spark, name).upsert(rows.where("id < 40").withColumn("v", F.lit("new")))
-    stored = spark.table(name)
-    assert stored.count() == stored.select("id").distinct().count() == 50 and stored.where("v = 'new'").count() == 40
-    assert len(stored.inputFiles()) <= 10 and stored.select(BUCKET).distinct().count() <= 10
+    table = KeyedTable.create(spark, new_area(spark, "fail-upsert"), ["id"], rows)
+    broken = rows.withColumn("v", F.when(F.col("id") == "1", F.raise_error(F.lit("bad row"))).otherwise(F.col("v")).cast("string"))
+    with pytest.raises(Exception, match="bad row"):
+        table.upsert(broken, "stream", 1)
+    assert contents(table) == {"1": "a", "2": "b"} and table.applied_batch("stream") == -1
+
+
+def test_reopened_table_splits_its_buckets_as_it_grows(spark):
+    area = new_area(spark, "reopened")
+    rows = spark.range(0, 1000, 1, 8).selectExpr("cast(id as string) id", "'old' v")
+    KeyedTable.create(spark, area, ["id"], rows.where("id < 50"), 10)
+    assert len(KeyedTable(spark, area).stored.version().folders) == 5
+    for least, n_buckets in ((0, 5), (990, 100), (995, 100)):
+        KeyedTable(spark, area).upsert(rows.where(f"id >= {least}").withColumn("v", F.lit(f"from {least}")))
+        version = KeyedTable(spark, area).stored.version()
+        assert len(version.folders) == n_buckets and len(KeyedTable(spark, area).read().inputFiles()) <= n_buckets
+    expected = {str(i): "from 995" if i >= 995 else "from 990" if i >= 990 else "from 0" for i in range(1000)}
+    assert contents(KeyedTable(spark, area)) == expected
+
+
+def test_keys_must_be_known_and_unique(spark):
+    rows = spark.range(9).selectExpr("cast(id as string) id", "'x' v")
     for wrong in (rows.union(rows), rows.selectExpr("nullif(id, '7') id", "v")):
         with pytest.raises(ValueError):
-            BucketedKeyedTable.create_bucketed(spark, f"{name}_bad", area, ["id"], wrong, 10)
+            KeyedTable.create(spark, new_area(spark, "bad-keys"), ["id"], wrong)
+    assert contents(KeyedTable.create(spark, new_area(spark, "no-rows"), ["id"], rows.limit(0))) == {}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 import pytest
@@ -10,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from kelpie.functions import metrics as M
-from kelpie.operators.keyed_table import BucketedKeyedTable, KeyedTable
+from kelpie.operators.keyed_table import KeyedTable
 from kelpie.plans import review_quality as R
 from kelpie.sources import landings
 from kelpie.sources.landings import LISTING_COLUMNS, scan_landings
@@ -50,20 +49,15 @@ def test_csv_round_trip(spark, records, crlf, chunk_lines):
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(st.tuples(st.sampled_from(["1", "01", " 1", "2", "3", "4"]), st.integers(0, 5)), min_size=1, max_size=12),
-    st.booleans(),
+    st.sampled_from([1, 2, 100]),
 )
-def test_upsert_is_idempotent_and_keys_stay_unique(spark, batch, bucketed):
+def test_upsert_is_idempotent_and_keys_stay_unique(spark, batch, bucket_rows):
     stored = spark.createDataFrame([("1", 100), ("2", 200), ("9", 900)], "id string, v int")
     rows = {}
     for k, v in batch:
         rows[k] = max(rows.get(k, -1), v)
     incoming = spark.createDataFrame(sorted(rows.items()), "id string, v int")
-    name = f"prop_{uuid.uuid4().hex[:8]}"
-    area = new_area(spark, "prop-upsert")
-    if bucketed:
-        table = BucketedKeyedTable.create_bucketed(spark, name, area, ["id"], stored, 4)
-    else:
-        table = KeyedTable.create(spark, name, area, ["id"], stored)
+    table = KeyedTable.create(spark, new_area(spark, "prop-upsert"), ["id"], stored, bucket_rows)
     table.upsert(incoming)
     once = sorted(tuple(r) for r in table.read().collect())
     table.upsert(incoming)

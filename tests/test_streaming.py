@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from kelpie.operators.keyed_table import BucketedKeyedTable
+from kelpie.operators.keyed_table import KeyedTable
 from kelpie.plans import streams as St
 from kelpie.sources.landings import LISTING_COLUMNS, scan_landings
 from kelpie.streaming import loads as S
@@ -53,15 +52,14 @@ def test_redelivered_upsert_batch_is_skipped(spark):
     schema = ", ".join(f"{c} string" for c in LISTING_COLUMNS)
     stored = [{**blank, "id": str(i), "name": "old"} for i in range(50)]
     rows = spark.createDataFrame(stored, schema).withColumn(S.STAMP, F.current_timestamp())
-    name = f"t_{uuid.uuid4().hex[:8]}"
-    BucketedKeyedTable.create_bucketed(spark, name, f"{area}/table", ["id"], rows, 3)
+    KeyedTable.create(spark, f"{area}/table", ["id"], rows, 20)
 
     def run(stream: str, value: str, ids: range) -> dict[str, str]:
         """Upsert from a stream of its own, and the table's names after it."""
         updates = spark.createDataFrame([{**blank, "id": str(i), "name": value} for i in ids], schema).withColumn("batch_id", F.lit(1))
         if not os.path.exists(f"{area}/{stream}".removeprefix("file:")):
             updates.coalesce(1).write.parquet(f"{area}/{stream}/1")
-        table = BucketedKeyedTable.open(spark, name)
+        table = KeyedTable(spark, f"{area}/table")
         S.upsert_batches(S.file_stream(spark, f"{area}/{stream}/*", updates.schema), table, f"{area}/{stream}-ck", ["batch_id"])
         return {r["id"]: r["name"] for r in table.read().collect()}
 
