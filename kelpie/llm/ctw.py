@@ -7,10 +7,11 @@ Krichevsky-Trofimov estimate of the outcomes counted there, and all estimates on
 context are weighted by how well they code the corpus (context tree weighting). A decision that a
 context has not seen is coded as in the context above it.
 
-Slices of the corpus are reduced to their distinct steps, a context and the next byte, which are
-summed over the corpus. Steps whose last ``HEAD`` bytes of context are equal meet in one task,
-which weights the tree below those; only the small tree above them is gathered. The scored steps
-then go back to the slices that hold them.
+Slices of the corpus are reduced to their distinct steps, a context and the next byte. Steps whose last
+``HEAD`` bytes of context are equal meet in one bucket, which sums them over the corpus and weights the
+tree below those bytes; only the small tree above them is gathered. Each slice then gets the values of
+its own steps back, in the order in which it sent them. Sorted steps differ little, so a few bits hold
+each, and no step is ever a row of its own.
 
 Beside the score stands a plain baseline: the log probability of the words by their own smoothed
 frequency.
@@ -27,8 +28,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from kelpie.llm.texts import read_documents, run_hashes, slices, sums, whole_groups
+from kelpie.llm.texts import mixed, read_documents, run_hashes, slices, sums
 from kelpie.workspace import new_area
 
 # Bytes of context. A step, these and the next byte, must fit into a signed 64-bit number.
@@ -40,11 +42,15 @@ SPACES = bytes([32, *range(9, 14)])
 # Words 0, white space 1, ends of texts 2.
 KIND_OF = np.isin(np.arange(256), list(SPACES)).astype(np.int8)
 KIND_OF[TEXT_END[0]] = 2
-SLICE_BYTES = 4 << 20
-GROUP_BYTES = 4 << 20
+# Text that a task counts and scores at once, and text for each bucket of steps.
+SLICE_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
+# Steps that are weighted at once, unless the same bytes of context hold more.
+RUN_STEPS = 1 << 18
+BELOW_HEAD = 8 * (DEPTH + 1 - HEAD)
 
 
-def lowered(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
+def lowered(batch: pa.Table) -> list[bytes]:
     return [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
@@ -80,37 +86,97 @@ def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(data, starts, ends).view(np.int64), np.bincount(text, minlength=len(texts))
 
 
+def compact(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little room: their bytes by place, compressed."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def restored(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``compact`` was given."""
+    places = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return places.reshape(8, size).T.copy().view("<i8").ravel()
+
+
 def cut_slices(docs: DataFrame) -> DataFrame:
-    """``docs`` with the number ``part`` of the slice of texts that each belongs to."""
+    """``docs`` in slices: each a row with its number ``part`` and its compressed ``docs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE_BYTES):
-            part = pa.array(np.full(batch.num_rows, batch.column("row")[0].as_py()))
-            yield pa.RecordBatch.from_arrays([part, *(batch.column(c) for c in ("doc_id", "text", "learn"))], names=["part", "doc_id", "text", "learn"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([batch.column("row")[:1], pa.array([sink.getvalue().to_pybytes()])], names=["part", "docs"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text", "learn")
-    return numbered.mapInArrow(cut, "part long, doc_id long, text string, learn boolean")
+    return numbered.mapInArrow(cut, "part long, docs binary")
 
 
-def count_slices(sliced: DataFrame) -> DataFrame:
-    """Every distinct step and word of each slice, and how often the documents to learn from hold it."""
+def by_bucket(keys: np.ndarray, is_word: bool, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each of the sorted ``keys``, and the order that sorts them by bucket, then key."""
+    bucket = (mixed((keys if is_word else keys >> BELOW_HEAD).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    return bucket, np.argsort(bucket, kind="stable")
+
+
+def count_slices(sliced: DataFrame, buckets: int) -> DataFrame:
+    """The distinct steps and words of each slice by bucket, and how often the documents to learn from hold them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column("part").to_numpy()
-            cuts = [*np.flatnonzero(np.diff(parts, prepend=-1)).tolist(), len(parts)]
-            for a, b in zip(cuts, cuts[1:]):
-                texts, learn = lowered(batch.slice(a, b - a)), batch.column("learn").slice(a, b - a).to_numpy(zero_copy_only=False)
-                for is_word, find in ((False, find_steps), (True, find_words)):
-                    keys, counts = find(texts)
-                    order = np.argsort(keys)
-                    keys, weight = keys[order], np.repeat(learn, counts)[order]
-                    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-                    n = np.add.reduceat(weight.astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
-                    columns = [pa.array(np.full(len(starts), parts[a])), pa.array(np.full(len(starts), is_word)), pa.array(keys[starts]), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["part", "is_word", "key", "c"])
-
-    return sliced.mapInArrow(count, "part long, is_word boolean, key long, c long")
+        for part, docs in ((p, d) for b in batches for p, d in zip(b.column("part"), b.column("docs"))):
+            table = pa.ipc.open_stream(docs.as_buffer()).read_all()
+            texts, learn = lowered(table), table.column("learn").to_numpy()
+            for is_word, find in ((False, find_steps), (True, find_words)):
+                found, counts = find(texts)
+                learned = np.sort(found[np.repeat(learn, counts)])
+                keys = np.unique(found)
+                c = np.searchsorted(learned, keys, "right") - np.searchsorted(learned, keys)
+                bucket, order = by_bucket(keys, is_word, buckets)
+                keys, c, bucket = keys[order], c[order], bucket[order]
+                cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(keys)]
+                rows = [(bucket[a], b - a, compact(np.diff(keys[a:b], prepend=0)), compact(c[a:b])) for a, b in zip(cuts, cuts[1:])]
+                if rows:
+                    columns = [pa.array([part.as_py()] * len(rows)), pa.array([is_word] * len(rows)), *map(pa.array, zip(*rows))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "is_word", "bucket", "size", "keys", "c"])
+
+    return sliced.mapInArrow(count, "part long, is_word boolean, bucket long, size long, keys binary, c binary")
+
+
+def sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all slices, sorted, and the sums of their counts."""
+    found, c = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(found)
+    found, c = found[order], c[order]
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    return found[starts], np.add.reduceat(c, starts)
+
+
+def gather_buckets(counted: DataFrame) -> DataFrame:
+    """One row per bucket: what each slice ``held`` of it, its sums ``keys`` and ``c``, and the ``heads`` of its steps."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        sizes = table.column("size").to_pylist()
+        held = [np.cumsum(restored(k, n)) for k, n in zip(table.column("keys").to_pylist(), sizes)]
+        keys, c = sum_counts(held, [restored(x, n) for x, n in zip(table.column("c").to_pylist(), sizes)])
+        is_word = table.column("is_word")[0].as_py()
+        heads = [] if is_word else [weigh_heads(keys[run], c[run]) for run in whole_heads(keys)]
+        names = ("number", "a", "b", "weighted")
+        row = {
+            "is_word": is_word,
+            "bucket": table.column("bucket")[0].as_py(),
+            "held": [{"part": p, "size": n, "keys": k} for p, n, k in zip(*(table.column(x).to_pylist() for x in ("part", "size", "keys")))],
+            "size": len(keys),
+            "keys": compact(np.diff(keys, prepend=0)),
+            "c": compact(c),
+            "total": int(c.sum()),
+            "known": int((c > 0).sum()),
+            "heads": dict(zip(names, map(np.concatenate, zip(*heads)))) if heads else None,
+        }
+        return pa.Table.from_pylist([row], schema)
+
+    held = pa.list_(pa.struct({"part": pa.int64(), "size": pa.int64(), "keys": pa.binary()}))
+    heads = pa.struct({"number": pa.list_(pa.int64()), "a": pa.list_(pa.int64()), "b": pa.list_(pa.int64()), "weighted": pa.list_(pa.float64())})
+    number, data = pa.int64(), pa.binary()
+    schema = pa.schema({"is_word": pa.bool_(), "bucket": number, "held": held, "size": number, "keys": data, "c": data, "total": number, "known": number, "heads": heads})
+    return counted.groupBy("is_word", "bucket").applyInArrow(gather, from_arrow_schema(schema))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -219,24 +285,32 @@ def code_steps(steps: np.ndarray, c: np.ndarray, heads: tuple[np.ndarray, np.nda
     return total
 
 
-def score_steps(steps: DataFrame) -> DataFrame:
-    """``key`` and ``value``, the log10 probability, of each distinct step with its count ``c``."""
-    headed = steps.select("key", "c", F.shiftright("key", 8 * (DEPTH + 1 - HEAD)).alias("head")).repartition("head").sortWithinPartitions("key")
+def whole_heads(keys: np.ndarray) -> list[slice]:
+    """Cut sorted steps into runs of about ``RUN_STEPS`` that part none with the same last bytes of context."""
+    ends = np.append(np.flatnonzero(np.diff(keys >> BELOW_HEAD)) + 1, len(keys))
+    wanted = np.minimum(np.arange(RUN_STEPS, len(keys) + RUN_STEPS, RUN_STEPS), len(keys))
+    cuts = np.unique(ends[np.searchsorted(ends, wanted)]).tolist()
+    return [slice(a, b) for a, b in zip([0, *cuts], cuts)]
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "head", GROUP_BYTES):
-            columns = weigh_heads(group.column("key").to_numpy(), group.column("c").to_numpy())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["number", "a", "b", "weighted"])
 
-    found = headed.mapInArrow(weigh, "number long, a long, b long, weighted double").toArrow()
-    heads = steps.sparkSession.sparkContext.broadcast(mix_heads(*(c.to_numpy() for c in found.columns)))
+def value_slices(gathered: DataFrame) -> DataFrame:
+    """For each slice and bucket the ``values`` of its keys in order: log10 probabilities of steps, counts of words."""
+    found = gathered.where("not is_word").select("heads.*").toArrow()
+    columns = [c.combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in found.columns]
+    heads = gathered.sparkSession.sparkContext.broadcast(mix_heads(*columns))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "head", GROUP_BYTES):
-            keys = group.column("key").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(code_steps(keys, group.column("c").to_numpy(), heads.value))], names=["key", "value"])
+    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+            keys, values = np.cumsum(restored(row["keys"], row["size"])), restored(row["c"], row["size"])
+            if not row["is_word"]:
+                coded = [code_steps(keys[run], values[run], heads.value) for run in whole_heads(keys)]
+                values = np.concatenate(coded).astype("<f4").view("<i4")
+            for held in row["held"]:
+                own = compact(values[np.searchsorted(keys, np.cumsum(restored(held["keys"], held["size"])))])
+                columns = [[held["part"]], [row["is_word"]], [row["bucket"]], [held["size"]], [own]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["part", "is_word", "bucket", "size", "values"])
 
-    return headed.mapInArrow(score, "key long, value double")
+    return gathered.select("is_word", "bucket", "held", "size", "keys", "c").mapInArrow(value, "part long, is_word boolean, bucket long, size long, values binary")
 
 
 def is_held_out() -> Column:
@@ -253,25 +327,29 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """The byte model's and the word baseline's score of every document, learned from those that ``learn`` marks."""
-    sliced = stored(cut_slices(docs.withColumn("learn", learn)), "sliced-texts")
-    held = stored(count_slices(sliced), "slice-counts")
-    counted = stored(held.groupBy("is_word", "key").agg(F.sum("c").alias("c")), "counts")
-    words = counted.where("is_word")
-    ends = sliced.where("learn").count()
-    n_words, known = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    docs = docs.withColumn("learn", learn)
+    ends, size = docs.agg(F.count_if("learn"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = size // BUCKET_BYTES + 1
+    sliced = stored(cut_slices(docs), "sliced-texts")
+    gathered = stored(gather_buckets(count_slices(sliced, buckets)), "counts")
+    n_words, known = gathered.where("is_word").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known")]).first()
     total, distinct = n_words + ends, known + (ends > 0)
 
-    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        found, is_word = lowered(texts), values.column("is_word").to_numpy()
-        keys, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+    def score(slice_: pa.Table, values: pa.Table) -> pa.Table:
+        texts = pa.ipc.open_stream(slice_.column("docs")[0].as_buffer()).read_all()
+        found, values = lowered(texts), values.sort_by("bucket").to_pylist()
 
-        def look_up(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
-            order = np.argsort(keys[among])
-            return value[among][order][np.searchsorted(keys[among][order], wanted)] if len(wanted) else np.empty(0)
+        def look_up(keys: np.ndarray, is_word: bool) -> np.ndarray:
+            every, place = np.unique(keys, return_inverse=True)
+            value = np.empty(len(every), np.int64)
+            if len(every):
+                value[by_bucket(every, is_word, buckets)[1]] = np.concatenate([restored(v["values"], v["size"]) for v in values if v["is_word"] == is_word])
+            return (value if is_word else value.astype("<i4").view("<f4"))[place]
 
         steps, n_steps = find_steps(found)
+        score = sums(look_up(steps, False).astype(float), n_steps)
         hashes, n_found = find_words(found)
-        c = look_up(hashes, is_word)
+        c = look_up(hashes, True)
         base = sums(np.log10((c + 1) / (total + distinct + 1)), n_found) + np.log10((ends + 1) / (total + distinct + 1))
         columns = {
             "doc_id": texts.column("doc_id"),
@@ -279,15 +357,12 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
             "n_known": sums(c > 0, n_found).astype(np.int64) + (ends > 0),
             "train_tokens": np.full(len(found), total),
             "base_score": base,
-            "score": sums(look_up(steps, ~is_word), n_steps),
+            "score": score,
         }
         return pa.table(columns)
 
-    values = score_steps(counted.where("not is_word")).select(F.lit(False).alias("is_word"), "key", "value")
-    values = values.union(words.select("is_word", "key", F.col("c").cast("double")))
-    back = held.select("part", "is_word", "key").join(values, ["is_word", "key"]).select("part", "is_word", "key", "value")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return sliced.groupBy("part").cogroup(back.groupBy("part")).applyInArrow(score, schema)
+    return sliced.groupBy("part").cogroup(value_slices(gathered).groupBy("part")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
