@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kelpie.llm.texts import mixed, read_documents, run_hashes, slices, sums
+from kelpie.llm.texts import mixed, read_documents, run_hashes, slices
 from kelpie.workspace import new_area
 
 # Bytes of context. A step, these and the next byte, must fit into a signed 64-bit number.
@@ -47,6 +47,8 @@ SLICE_BYTES = 12 << 20
 BUCKET_BYTES = 8 << 20
 # Steps that are weighted at once, unless the same bytes of context hold more.
 RUN_STEPS = 1 << 18
+# Words hashed at once, which takes fifty times the room of their text.
+HASHED_WORDS = 100_000
 BELOW_HEAD = 8 * (DEPTH + 1 - HEAD)
 
 
@@ -64,7 +66,9 @@ def find_steps(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     steps = data[DEPTH:].astype(np.int64)
     for back in range(1, DEPTH + 1):
-        steps |= data[DEPTH - back : len(data) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+        before = data[DEPTH - back : len(data) - back].astype(np.int64)
+        before <<= 8 * (DEPTH + 1 - back)
+        steps |= before
     # Between two texts only the first end is coded.
     coded = np.ones(len(steps), bool)
     ends = np.cumsum(counts + DEPTH - 1) - DEPTH
@@ -83,7 +87,11 @@ def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = starts[inside], ends[inside]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     text = np.searchsorted(np.cumsum(lengths + 1), starts, side="left")
-    return run_hashes(data, starts, ends).view(np.int64), np.bincount(text, minlength=len(texts))
+    hashes = [np.empty(0, np.uint64)]
+    for first in range(0, len(starts), HASHED_WORDS):
+        a, b = starts[first : first + HASHED_WORDS], ends[first : first + HASHED_WORDS]
+        hashes.append(run_hashes(data[a[0] : b[-1]], a - a[0], b - a[0]))
+    return np.concatenate(hashes).view(np.int64), np.bincount(text, minlength=len(texts))
 
 
 def compact(numbers: np.ndarray) -> bytes:
@@ -126,8 +134,10 @@ def count_slices(sliced: DataFrame, buckets: int) -> DataFrame:
             texts, learn = lowered(table), table.column("learn").to_numpy()
             for is_word, find in ((False, find_steps), (True, find_words)):
                 found, counts = find(texts)
-                learned = np.sort(found[np.repeat(learn, counts)])
-                keys = np.unique(found)
+                learned = found[np.repeat(learn, counts)]
+                learned.sort()
+                found.sort()
+                keys = found[first_of_each(found)]
                 c = np.searchsorted(learned, keys, "right") - np.searchsorted(learned, keys)
                 bucket, order = by_bucket(keys, is_word, buckets)
                 keys, c, bucket = keys[order], c[order], bucket[order]
@@ -136,16 +146,22 @@ def count_slices(sliced: DataFrame, buckets: int) -> DataFrame:
                 if rows:
                     columns = [pa.array([part.as_py()] * len(rows)), pa.array([is_word] * len(rows)), *map(pa.array, zip(*rows))]
                     yield pa.RecordBatch.from_arrays(columns, names=["part", "is_word", "bucket", "size", "keys", "c"])
+            pa.default_memory_pool().release_unused()
 
     return sliced.mapInArrow(count, "part long, is_word boolean, bucket long, size long, keys binary, c binary")
 
 
+def first_of_each(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins among sorted ones."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
 def sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of all slices, sorted, and the sums of their counts."""
     found, c = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(found)
     found, c = found[order], c[order]
-    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    starts = first_of_each(found)
     return found[starts], np.add.reduceat(c, starts)
 
 
@@ -339,26 +355,33 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         texts = pa.ipc.open_stream(slice_.column("docs")[0].as_buffer()).read_all()
         found, values = lowered(texts), values.sort_by("bucket").to_pylist()
 
-        def look_up(keys: np.ndarray, is_word: bool) -> np.ndarray:
-            every, place = np.unique(keys, return_inverse=True)
-            value = np.empty(len(every), np.int64)
-            if len(every):
-                value[by_bucket(every, is_word, buckets)[1]] = np.concatenate([restored(v["values"], v["size"]) for v in values if v["is_word"] == is_word])
-            return (value if is_word else value.astype("<i4").view("<f4"))[place]
-
-        steps, n_steps = find_steps(found)
-        score = sums(look_up(steps, False).astype(float), n_steps)
-        hashes, n_found = find_words(found)
-        c = look_up(hashes, True)
-        base = sums(np.log10((c + 1) / (total + distinct + 1)), n_found) + np.log10((ends + 1) / (total + distinct + 1))
+        def look_up(is_word: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The value of each step or word and the text that holds it, sorted by step or word; how many each text has."""
+            keys, counts = (find_words if is_word else find_steps)(found)
+            order = np.argsort(keys)
+            keys = keys[order]
+            starts = first_of_each(keys)
+            value = np.empty(len(starts), np.int64)
+            if len(starts):
+                sent = [restored(v["values"], v["size"]) for v in values if v["is_word"] == is_word]
+                value[by_bucket(keys[starts], is_word, buckets)[1]] = np.concatenate(sent)
+            value = value if is_word else value.astype("<i4").view("<f4")
+            text = np.repeat(np.arange(len(found), dtype=np.int32), counts)[order]
+            return np.repeat(value, np.diff(starts, append=len(keys))), text, counts
+
+        steps, text, _ = look_up(False)
+        score = np.bincount(text, steps, len(found))
+        c, text, n_found = look_up(True)
+        base = np.bincount(text, np.log10((c + 1) / (total + distinct + 1)), len(found)) + np.log10((ends + 1) / (total + distinct + 1))
         columns = {
             "doc_id": texts.column("doc_id"),
             "n_tokens": n_found + 1,
-            "n_known": sums(c > 0, n_found).astype(np.int64) + (ends > 0),
+            "n_known": np.bincount(text[c > 0], minlength=len(found)) + (ends > 0),
             "train_tokens": np.full(len(found), total),
             "base_score": base,
             "score": score,
         }
+        pa.default_memory_pool().release_unused()
         return pa.table(columns)
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
