@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kelpie.llm.texts import mixed, read_documents, run_hashes, slices
+from kelpie.llm.texts import mixed, read_documents, run_hashes, slices, sums
 from kelpie.workspace import new_area
 
 # Bytes of context. A step, these and the next byte, must fit into a signed 64-bit number.
@@ -64,17 +64,15 @@ def find_steps(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     apart = TEXT_END * DEPTH
     data = np.frombuffer(apart + apart.join(texts) + apart, np.uint8)
     counts = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    steps = data[DEPTH:].astype(np.int64)
-    for back in range(1, DEPTH + 1):
-        before = data[DEPTH - back : len(data) - back].astype(np.int64)
-        before <<= 8 * (DEPTH + 1 - back)
-        steps |= before
     # Between two texts only the first end is coded.
-    coded = np.ones(len(steps), bool)
+    coded = np.ones(len(data) - DEPTH, bool)
     ends = np.cumsum(counts + DEPTH - 1) - DEPTH
     for more in range(1, DEPTH):
         coded[ends + more] = False
-    return steps[coded], counts
+    steps = np.zeros((counts.sum(), 8), np.uint8)
+    for back in range(DEPTH + 1):
+        steps[:, DEPTH + 1 - back if back else 0] = data[DEPTH - back : len(data) - back][coded]
+    return steps.view("<i8").ravel(), counts
 
 
 def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +184,7 @@ def gather_buckets(counted: DataFrame) -> DataFrame:
             "known": int((c > 0).sum()),
             "heads": dict(zip(names, map(np.concatenate, zip(*heads)))) if heads else None,
         }
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_pylist([row], schema)
 
     held = pa.list_(pa.struct({"part": pa.int64(), "size": pa.int64(), "keys": pa.binary()}))
@@ -355,30 +354,37 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         texts = pa.ipc.open_stream(slice_.column("docs")[0].as_buffer()).read_all()
         found, values = lowered(texts), values.sort_by("bucket").to_pylist()
 
-        def look_up(is_word: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The value of each step or word and the text that holds it, sorted by step or word; how many each text has."""
+        def look_up(is_word: bool) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+            """For runs of texts: which they are, how many steps or words each has, and the value of each of those."""
             keys, counts = (find_words if is_word else find_steps)(found)
-            order = np.argsort(keys)
-            keys = keys[order]
-            starts = first_of_each(keys)
-            value = np.empty(len(starts), np.int64)
-            if len(starts):
+            every = np.sort(keys)
+            every = every[first_of_each(every)]
+            value = np.empty(len(every), np.int64)
+            if len(every):
                 sent = [restored(v["values"], v["size"]) for v in values if v["is_word"] == is_word]
-                value[by_bucket(keys[starts], is_word, buckets)[1]] = np.concatenate(sent)
+                value[by_bucket(every, is_word, buckets)[1]] = np.concatenate(sent)
             value = value if is_word else value.astype("<i4").view("<f4")
-            text = np.repeat(np.arange(len(found), dtype=np.int32), counts)[order]
-            return np.repeat(value, np.diff(starts, append=len(keys))), text, counts
-
-        steps, text, _ = look_up(False)
-        score = np.bincount(text, steps, len(found))
-        c, text, n_found = look_up(True)
-        base = np.bincount(text, np.log10((c + 1) / (total + distinct + 1)), len(found)) + np.log10((ends + 1) / (total + distinct + 1))
+            ends = np.cumsum(counts)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // RUN_STEPS)) + 1).tolist(), len(counts)]
+            for a, b in zip(cuts, cuts[1:]):
+                part = keys[ends[a] - counts[a] : ends[b - 1]]
+                order = np.argsort(part)
+                each = np.empty(len(part))
+                each[order] = value[np.searchsorted(every, part[order])]
+                yield slice(a, b), counts[a:b], each
+
+        score, base, n_found, n_known = np.zeros((4, len(found)))
+        for run, counts, each in look_up(False):
+            score[run] = sums(each, counts)
+        for run, counts, c in look_up(True):
+            n_found[run], n_known[run] = counts, sums(c > 0, counts)
+            base[run] = sums(np.log10((c + 1) / (total + distinct + 1)), counts)
         columns = {
             "doc_id": texts.column("doc_id"),
-            "n_tokens": n_found + 1,
-            "n_known": np.bincount(text[c > 0], minlength=len(found)) + (ends > 0),
+            "n_tokens": n_found.astype(np.int64) + 1,
+            "n_known": n_known.astype(np.int64) + (ends > 0),
             "train_tokens": np.full(len(found), total),
-            "base_score": base,
+            "base_score": base + np.log10((ends + 1) / (total + distinct + 1)),
             "score": score,
         }
         pa.default_memory_pool().release_unused()
