@@ -43,8 +43,7 @@ SPACES = bytes([32, *range(9, 14)])
 KIND_OF = np.isin(np.arange(256), list(SPACES)).astype(np.int8)
 KIND_OF[TEXT_END[0]] = 2
 # Text that a task counts and scores at once, and text for each bucket of steps.
-SLICE_BYTES = 12 << 20
-BUCKET_BYTES = 8 << 20
+SLICE_BYTES = BUCKET_BYTES = 8 << 20
 # Steps that are weighted at once, unless the same bytes of context hold more.
 RUN_STEPS = 1 << 18
 # Words hashed at once, which takes fifty times the room of their text.
@@ -126,24 +125,26 @@ def by_bucket(keys: np.ndarray, is_word: bool, buckets: int) -> tuple[np.ndarray
 def count_slices(sliced: DataFrame, buckets: int) -> DataFrame:
     """The distinct steps and words of each slice by bucket, and how often the documents to learn from hold them."""
 
+    def rows(texts: list[bytes], learn: np.ndarray, is_word: bool) -> list[tuple]:
+        found, counts = (find_words if is_word else find_steps)(texts)
+        others = np.sort(found[np.repeat(~learn, counts)])
+        found.sort()
+        starts = first_of_each(found)
+        keys = found[starts]
+        c = np.diff(starts, append=len(found)) - np.searchsorted(others, keys, "right") + np.searchsorted(others, keys)
+        bucket, order = by_bucket(keys, is_word, buckets)
+        keys, c, bucket = keys[order], c[order], bucket[order]
+        cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(keys)]
+        return [(is_word, bucket[a], b - a, compact(np.diff(keys[a:b], prepend=0)), compact(c[a:b])) for a, b in zip(cuts, cuts[1:])]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, docs in ((p, d) for b in batches for p, d in zip(b.column("part"), b.column("docs"))):
             table = pa.ipc.open_stream(docs.as_buffer()).read_all()
             texts, learn = lowered(table), table.column("learn").to_numpy()
-            for is_word, find in ((False, find_steps), (True, find_words)):
-                found, counts = find(texts)
-                learned = found[np.repeat(learn, counts)]
-                learned.sort()
-                found.sort()
-                keys = found[first_of_each(found)]
-                c = np.searchsorted(learned, keys, "right") - np.searchsorted(learned, keys)
-                bucket, order = by_bucket(keys, is_word, buckets)
-                keys, c, bucket = keys[order], c[order], bucket[order]
-                cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(keys)]
-                rows = [(bucket[a], b - a, compact(np.diff(keys[a:b], prepend=0)), compact(c[a:b])) for a, b in zip(cuts, cuts[1:])]
-                if rows:
-                    columns = [pa.array([part.as_py()] * len(rows)), pa.array([is_word] * len(rows)), *map(pa.array, zip(*rows))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["part", "is_word", "bucket", "size", "keys", "c"])
+            counted = rows(texts, learn, False) + rows(texts, learn, True)
+            columns = [pa.array([part.as_py()] * len(counted)), *map(pa.array, zip(*counted))]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "is_word", "bucket", "size", "keys", "c"])
+            del table, texts
             pa.default_memory_pool().release_unused()
 
     return sliced.mapInArrow(count, "part long, is_word boolean, bucket long, size long, keys binary, c binary")
