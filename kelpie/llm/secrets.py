@@ -9,7 +9,8 @@ the other candidates are only added if they look live.
 
 Everything runs in built-in functions. Only digests of candidates are shuffled. They are
 reduced to distinct digest, owner and repository before they are counted, so a string that
-fills a third of the corpus costs one row per owner and task.
+fills a third of the corpus costs one row per owner and task. The verdicts on such strings, of which
+there can only be few, are sent to every task; those on all others are joined by digest.
 
 Nulls and odd rows: a null or empty text has no spans; a null owner counts as an owner of its
 own. Repeated rows are searched each, and don't make a string look more widely shared.
@@ -34,6 +35,8 @@ STRICT = {
 MIXED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 MAX_OWNERS = 1
 MAX_REPOSITORIES = 3
+# A string is common if it makes up more than this share of all candidates, so at most a thousand are.
+COMMON_SHARE = 1 / 1000
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -49,10 +52,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Distinct ``owners`` and ``repositories`` of every ``digest``."""
-    held = candidates.select("digest", F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository")).distinct()
-    by_owner = held.groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
-    return by_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    """Distinct ``owners`` and ``repositories`` of every ``digest``, and on how many ``rows`` it is."""
+    named = [F.coalesce(c, F.lit("")).alias(c) for c in ("owner", "repository")]
+    held = candidates.groupBy("digest", *named).agg(F.count("*").alias("rows"))
+    by_owner = held.groupBy("digest", "owner").agg(F.count("*").alias("repositories"), F.sum("rows").alias("rows"))
+    return by_owner.groupBy("digest").agg(F.count("*").alias("owners"), *[F.sum(c).alias(c) for c in ("repositories", "rows")])
+
+
+def judge(candidates: DataFrame) -> DataFrame:
+    """``candidates`` and whether each looks ``live``: held by few owners and repositories."""
+    is_live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
+    owned = cut_lineage(ownership(candidates).select("digest", "rows", is_live.alias("live")))
+    least = (owned.agg(F.sum("rows")).first()[0] or 0) * COMMON_SHARE
+    common = owned.where(F.col("rows") > least).select("digest", F.col("live").alias("common_live"))
+    marked = candidates.join(F.broadcast(common), "digest", "left")
+    rare = marked.where("common_live is null").join(owned.select("digest", "live"), "digest")
+    return marked.where("common_live is not null").withColumn("live", F.col("common_live")).unionByName(rare).drop("common_live")
 
 
 def secret_value(span: Column) -> Column:
@@ -71,8 +86,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
     candidates = found.select("row", "owner", "repository", F.explode(F.concat("base", "maybe")).alias("span"))
     candidates = candidates.withColumn("digest", F.sha2(secret_value(F.col("span")).cast("binary"), 256))
-    is_live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
-    judged = candidates.join(ownership(candidates), "digest").select("row", "span.*", is_live.alias("live"))
+    judged = judge(candidates).select("row", "span.*", "live")
     accepted = judged.where((F.col("kind") != "mixed") | F.col("live"))
     each = accepted.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "value", "before", "live")).alias("every"))
 
