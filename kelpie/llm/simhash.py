@@ -73,6 +73,15 @@ def _with_variants(rows: DataFrame, value: str, flips: list[int]) -> DataFrame:
     return flipped.withColumn("variant", F.col(value).bitwiseXOR(F.col("flip"))).drop("flip", *({value} - {"fingerprint"}))
 
 
+def _meeting(rows: DataFrame, value: str, flips: list[int], held: DataFrame) -> DataFrame:
+    """The variants of ``rows`` that ``held`` has too, with its columns.
+
+    Spark takes the variants to be as small as ``rows``, of which they are many times as many. Merged,
+    they are never gathered by the driver to be sent to all tasks.
+    """
+    return _with_variants(rows, value, flips).hint("merge").join(held, "variant")
+
+
 def near_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (``a``, ``b``) between fingerprints that connect all those within ``distance`` bits.
 
@@ -94,13 +103,13 @@ def near_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     held = half.groupBy(F.col("half").alias("variant")).agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi"))
     flips = [m for n in range(inner + 1) for m in masks(range(1, 33), n)]
     other = (F.col("lo") != F.col("fingerprint")) | (F.col("hi") != F.col("fingerprint"))
-    near = _with_variants(half, "half", flips).join(held, "variant").where(other).select("fingerprint").distinct()
+    near = _meeting(half, "half", flips, held).where(other).select("fingerprint").distinct()
     near = cut_lineage(near)
 
     ball = [m for n in range(inner + 1) for m in masks(range(64), n)]
     ring = [m for side in (low, high) for m in masks(side, inner + 1)] if distance % 2 else []
     least = _with_variants(near, "fingerprint", ball).groupBy("variant").agg(F.min("fingerprint").alias("b"))
-    met = _with_variants(near, "fingerprint", ball + ring).join(least, "variant").where(F.col("b") != F.col("fingerprint"))
+    met = _meeting(near, "fingerprint", ball + ring, least).where(F.col("b") != F.col("fingerprint"))
     checked = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("b"))) <= distance)
     return checked.select(F.col("fingerprint").alias("a"), "b").distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from kelpie.llm import simhash
 from kelpie.llm.components import connected_components
@@ -74,6 +75,16 @@ def test_links_at_each_distance(spark):
         assert (simhash.near_links(pair).count() > 0) == (flip.bit_count() <= 3)
 
 
+def test_variants_are_never_gathered(spark, monkeypatch):
+    steps = []
+    cut = simhash.cut_lineage
+    monkeypatch.setattr(simhash, "cut_lineage", lambda df: steps.append(df) or cut(df))
+    steps.append(simhash.near_links(spark.range(500).select(F.col("id").alias("fingerprint"))))
+    for step in steps:
+        assert step.collect()
+        assert "BroadcastHashJoin" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_ids(spark):
     docs = spark.createDataFrame([(None, "x y z"), (5, "x y z"), (5, "x y z"), (None, "alone here now")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect()) == [(0, 0), (0, 5), (5, 5), (5, 5)]
