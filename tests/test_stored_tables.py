@@ -58,6 +58,14 @@ def test_batches_go_on_after_a_stop_and_keep_other_files(spark, sf001):
     assert rows_of(table.read()) == rows_of(expected)
 
 
+def test_updates_are_picked_once_for_all_batches(spark, monkeypatch):
+    picks = []
+    pick = stored_tables.pick_per_key
+    monkeypatch.setattr(stored_tables, "pick_per_key", lambda *args: picks.append(1) or pick(*args))
+    applied = stored_tables.upsert_commit_stats(spark, data_dir("sf0.001"))
+    assert applied.count() > 1 and len(picks) == 1
+
+
 def test_published_reviews(spark):
     folder = data_dir("odd")
     reviews = read_table(spark, folder, "reviews")
