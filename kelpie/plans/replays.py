@@ -1,4 +1,4 @@
-"""Loading CSV files into named targets, one run at a time, and going on after failures.
+"""Loading CSV files into named targets, in the order of their runs, and going on after failures.
 
 A run takes the path of a CSV file, a target and a load mode: ``append`` and ``insert`` add every
 record, ``overwrite`` replaces the content, and ``upsert`` replaces the stored rows of each id by the
@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +25,26 @@ from kelpie.sources.landings import LANDING, LISTING_COLUMNS, file_lines, landin
 from kelpie.workspace import cut_lineage, new_area
 
 LOAD_MODES = ("append", "upsert", "insert", "overwrite")
-# Targets that are loaded at the same time.
+# Targets that are loaded, and paths that are looked up, at the same time.
 PARALLEL_TARGETS = 4
 
 
+def check_mode(mode: str) -> None:
+    if mode not in LOAD_MODES:
+        raise ValueError(f"unknown load mode {mode!r}; known are {', '.join(LOAD_MODES)}")
+
+
 def load_records(table: StoredTable, records: DataFrame, mode: str, order: list[str], load: str = "", **labels: Column) -> int:
     """Load parsed records into a table, stamped with the load time; returns the rows written.
 
     Later records, by ``order``, win an upsert; records without an id are left out of it. ``labels``
-    are further columns to store with each row. The table's log names the ``load``.
+    are further columns to store with each row, or another load time. The table's log names the ``load``.
     """
-    if mode not in LOAD_MODES:
-        raise ValueError(f"unknown load mode {mode!r}; known are {', '.join(LOAD_MODES)}")
+    check_mode(mode)
     if mode == "upsert":
         records = pick_per_key(records.where("id is not null").select(*LISTING_COLUMNS, *order), ["id"], order)
-    stamped = records.select(*LISTING_COLUMNS, F.current_timestamp().alias(STAMP), *[c.alias(n) for n, c in labels.items()])
+    labels = {STAMP: F.current_timestamp()} | labels
+    stamped = records.select(*LISTING_COLUMNS, *[c.alias(n) for n, c in labels.items()])
     before = table.version().rows if table.latest_number() else 0
     if mode == "overwrite" or not table.latest_number():
         return table.replace(stamped, load=load).rows
@@ -53,6 +59,30 @@ def load_csv(spark: SparkSession, path: str, target: str, mode: str = "append",
     return load_records(StoredTable(spark, target), records, mode, ["line_no"], path, **labels)
 
 
+def load_runs(table: StoredTable, own: Sequence[Row], files: dict[str, list[str]]) -> list[int]:
+    """Load the CSV files of several runs of one load mode in one write; returns the rows that each run wrote.
+
+    The table ends up as if the runs had been loaded one after the other. Each has a load time of its
+    own: that of the write and the run's place in it, in microseconds. ``files`` names the files at
+    each input path.
+    """
+    spark, mode = table.spark, own[0].load_mode
+    turns = [(file, turn, run.run_id) for turn, run in enumerate(own) for file in files[run.input_path]]
+    wanted = spark.createDataFrame(turns, "file_name string, turn int, run_id bigint")
+    records = parse_records(landing_records(file_lines(spark, sorted({run.input_path for run in own}))))
+    records = cut_lineage(records.join(F.broadcast(wanted), "file_name"))
+    # An upsert stores one record of each id.
+    rows = F.count_distinct("id") if mode == "upsert" else F.count(F.lit(1))
+    written = {r.turn: r.rows for r in records.groupBy("turn").agg(rows.alias("rows")).collect()}
+    if mode == "overwrite":
+        # Each run replaces the one before it, so only the last one stays.
+        records = records.where(F.col("turn") == len(own) - 1)
+    load_time = F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.col("turn"))
+    load = f"runs {', '.join(str(run.run_id) for run in own)}"
+    load_records(table, records, mode, ["turn", "run_id", "line_no"], load, **{STAMP: load_time, "run_id": F.col("run_id")})
+    return [written.get(turn, 0) for turn in range(len(own))]
+
+
 def target_folder(root: str, target: str) -> str:
     """A folder for a target of any name: its readable part and a digest."""
     return f"{root}/{re.sub(r'[^A-Za-z0-9]+', '-', target)[-40:].strip('-')}-{hashlib.sha256(target.encode()).hexdigest()[:12]}"
@@ -64,29 +94,58 @@ OUTCOME = "run_id long, target string, load_mode string, input_path string, succ
 def replay_runs(wanted: DataFrame, root: str) -> DataFrame:
     """Run logged loads again, in the order they started, into tables below ``root``; what came of each.
 
-    ``wanted`` has ``run_id``, ``started_at``, ``input_path``, ``target`` and ``load_mode``. A run that
-    fails is reported with its reason, and the next one goes on. Only runs into one target depend on
-    each other, so several targets are loaded at the same time. Stored rows carry the ``run_id`` that
-    last wrote them.
+    ``wanted`` has ``run_id``, ``started_at``, ``input_path``, ``target`` and ``load_mode``. The first run
+    of a target creates it. Later ones reopen it, and those that follow each other with the same load
+    mode are stored in one write. A run that fails changes nothing and is reported with its reason, and
+    the others go on: if a write of several runs fails, each half of them is tried again. Only runs into
+    one target depend on each other, so several targets are loaded at the same time. Stored rows carry
+    the ``run_id`` that last wrote them.
     """
     spark = wanted.sparkSession
-
-    def replay(own: Iterable[Row]) -> list[tuple]:
-        out = []
-        for run in own:
-            done, reason = None, None
-            try:
-                label = F.lit(run.run_id).cast("bigint")
-                done = load_csv(spark, run.input_path, target_folder(root, run.target), run.load_mode, run_id=label)
-            except Exception as error:
-                reason = str(error).split("\n")[0]
-            out.append((run.run_id, run.target, run.load_mode, run.input_path, reason is None, done, reason))
-        return out
+    runs = wanted.orderBy("started_at", "run_id").collect()
+
+    def reason(error: Exception) -> str:
+        return str(error).split("\n")[0]
+
+    def look_up(path: str) -> tuple[list[str], str | None]:
+        try:
+            return spark.read.text(path).inputFiles(), None
+        except Exception as error:
+            return [], reason(error)
+
+    def load(own: list[Row]) -> list[tuple[int | None, str | None]]:
+        """For each of some runs of one target and load mode, the rows written or why it failed."""
+        first = own[0]
+        try:
+            check_mode(first.load_mode)
+            target = target_folder(root, first.target)
+            if len(own) > 1:
+                return [(n, None) for n in load_runs(StoredTable(spark, target), own, files)]
+            label = F.lit(first.run_id).cast("bigint")
+            return [(load_csv(spark, first.input_path, target, first.load_mode, run_id=label), None)]
+        except Exception as error:
+            if len(own) == 1:
+                return [(None, reason(error))]
+        half = len(own) // 2
+        return load(own[:half]) + load(own[half:])
+
+    def replay(own: list[Row]) -> list[tuple]:
+        found = [(run, (None, missing[run.input_path])) for run in own if missing[run.input_path]]
+        own = [run for run in own if not missing[run.input_path]]
+        for part in (own[:1], own[1:]):
+            for _, same in groupby(part, lambda run: run.load_mode):
+                same = list(same)
+                found += zip(same, load(same))
+        return [(r.run_id, r.target, r.load_mode, r.input_path, why is None, n, why) for r, (n, why) in found]
 
     by_target: dict[str, list[Row]] = {}
-    for run in wanted.orderBy("started_at", "run_id").collect():
+    for run in runs:
         by_target.setdefault(run.target, []).append(run)
     with ThreadPoolExecutor(PARALLEL_TARGETS) as pool:
+        paths = list({run.input_path for run in runs})
+        looked_up = dict(zip(paths, pool.map(look_up, paths)))
+        files = {path: found for path, (found, _) in looked_up.items()}
+        missing = {path: why for path, (_, why) in looked_up.items()}
         outcomes = [o for part in pool.map(replay, by_target.values()) for o in part]
     return spark.createDataFrame(outcomes, OUTCOME)
 

@@ -55,6 +55,41 @@ def test_all_modes_a_reopened_target_and_failures(spark, tmp_path):
     assert replays.read_targets(outcomes, root).count() == 5 + 5 + 3
 
 
+def test_runs_in_a_row_are_stored_in_one_write(spark, tmp_path):
+    """Many runs into one target end up as if loaded one by one, in two versions of the table."""
+    (tmp_path / "50% of é").mkdir()
+    rows = [[*((str(i % 4), f"{n}-{i}") for i in range(n, n + 5)), (None, f"{n}")] for n in range(3)]
+    paths = [write_csv(tmp_path / f"50% of é/{n} a.csv", own) for n, own in enumerate(rows)]
+    order = [0, 1, 2, 1, None, 0, 1]
+    runs = [(n, str(tmp_path / "never.csv") if k is None else paths[k], mode, mode, n) for mode in replays.LOAD_MODES for n, k in enumerate(order)]
+    root = new_area(spark, "replays")
+    outcomes = replays.replay_runs(spark.createDataFrame(runs, "run_id long, input_path string, target string, load_mode string, started_at int"), root)
+    written = {(r.target, r.run_id): r.rows_written for r in outcomes.collect()}
+    for mode in replays.LOAD_MODES:
+        expected: list[tuple] = []
+        for n, k in enumerate(order):
+            own = [] if k is None else rows[k]
+            if mode == "upsert":
+                own = [(i, name) for i, name in dict(own).items() if i]
+                expected = [r for r in expected if r[0] not in dict(own)]
+            elif mode == "overwrite" and own:
+                expected = []
+            expected += [(i or "", name, n) for i, name in own]
+            assert written[mode, n] == (len(own) or None)
+        table = StoredTable(spark, replays.target_folder(root, mode))
+        assert stored(table) == sorted(expected) and table.latest_number() == 2
+        stamps = table.read().select("run_id", loads.STAMP).distinct().orderBy("run_id").collect()
+        assert len({r.run_id for r in stamps}) == len(stamps) and stamps == sorted(stamps, key=lambda r: r[1])
+
+
+def test_an_unreadable_file_fails_alone(spark, tmp_path):
+    paths = [write_csv(tmp_path / f"{n}.csv.gz" if n == 2 else tmp_path / f"{n}.csv", [(str(n), "x")]) for n in range(5)]
+    wanted = spark.createDataFrame([(n, p, "t", "append", n) for n, p in enumerate(paths)], "run_id long, input_path string, target string, load_mode string, started_at int")
+    root = new_area(spark, "replays")
+    assert {r.run_id: r.succeeded for r in replays.replay_runs(wanted, root).collect()} == {0: True, 1: True, 2: False, 3: True, 4: True}
+    assert stored(StoredTable(spark, replays.target_folder(root, "t"))) == [(str(n), "x", n) for n in (0, 1, 3, 4)]
+
+
 def test_load_from_the_command_line(spark, tmp_path, capsys):
     path, target = write_csv(tmp_path / "a.csv", [("1", "x")]), new_area(spark, "cli-load")
     for mode in ("append", "upsert", "append"):
