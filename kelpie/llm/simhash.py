@@ -119,17 +119,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
 
     ``component_id`` is the least ``doc_id`` that links reach. The document to keep of a group
     has this id, and its text the digest ``kept_digest``; ``digest`` is the document's own.
+    What is known of every fingerprint is joined by merging, so the driver never gathers it.
     """
     found = cut_lineage(fingerprints(docs, words))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
     distinct = found.groupBy("fingerprint").agg(F.min(order).alias("first"))
     parts = connected_components(near_links(distinct.select("fingerprint"), distance))
-    rooted = distinct.join(parts, distinct["fingerprint"] == parts["node"], "left").select(
+    rooted = distinct.join(parts.hint("merge"), distinct["fingerprint"] == parts["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("first").alias("least"))
-    groups = rooted.join(least, "root").select("fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.digest").alias("kept_digest"))
-    return found.join(groups, "fingerprint").select("doc_id", "digest", "fingerprint", "component_id", "kept_digest")
+    groups = rooted.join(least.hint("merge"), "root").select("fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.digest").alias("kept_digest"))
+    return found.join(groups.hint("merge"), "fingerprint").select("doc_id", "digest", "fingerprint", "component_id", "kept_digest")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -138,7 +139,8 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("kept_digest"))
     kept = groups.where(is_first).select(F.struct("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
     keyed = docs.withColumn("_id", F.struct(F.col("doc_id").cast("long").alias("doc_id"))).withColumn("_digest", F.xxhash64("text"))
-    return keyed.join(kept, ["_id", "_digest"]).dropDuplicates(["_id", "_digest"]).drop("_id", "_digest")
+    # Merging deals the documents by the columns that their repeats are dropped by, so it costs no further shuffle.
+    return keyed.join(kept.hint("merge"), ["_id", "_digest"]).dropDuplicates(["_id", "_digest"]).drop("_id", "_digest")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

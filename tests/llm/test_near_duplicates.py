@@ -85,6 +85,13 @@ def test_variants_are_never_gathered(spark, monkeypatch):
         assert "BroadcastHashJoin" not in step._jdf.queryExecution().executedPlan().toString()
 
 
+def test_kept_documents_are_never_gathered(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text of number "), F.col("id") % 200).alias("text"))
+    kept = simhash.keep_one_of_each(docs)
+    assert 0 < len(kept.collect()) <= 200
+    assert "BroadcastExchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_ids(spark):
     docs = spark.createDataFrame([(None, "x y z"), (5, "x y z"), (5, "x y z"), (None, "alone here now")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect()) == [(0, 0), (0, 5), (5, 5), (5, 5)]
